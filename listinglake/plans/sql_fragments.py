@@ -105,7 +105,7 @@ FEATURES_CTE = (
     SILVER_CTE + ", "
     "priced AS (SELECT *, " + fn(PRICE_LENIENT, "price") + " AS price_lenient FROM silver "
     "WHERE listing_type = 'sale'), "
-    "valid AS (SELECT * EXCLUDE (price, area), price_lenient AS price, "
+    "valid AS (SELECT * EXCLUDE (price, area, bedrooms, bathrooms), price_lenient AS price, "
     + fn(FILL_AREA, "area") + " AS area, " + fn(SIZE_BIN, "size_numeric") + " AS size_bin, "
     + fn(IS_COMPOUND, "location_detail") + " AS is_compound, "
     + fn(COMPOUND_RAW, "location_detail") + " AS compound_raw, "
@@ -136,7 +136,7 @@ SCORED_CTE = (
     "f.size_numeric * g.avg_price_per_m2 AS prediction FROM features f "
     "LEFT JOIN gold_market g ON f.area = g.area WHERE f.size_numeric > 0), "
     "scored AS (SELECT *, CASE WHEN prediction <> 0 THEN "
-    "round((price - prediction) / prediction * 100, 2) END AS fair_value_score FROM predicted)"
+    "round((price - prediction) / prediction * 100, 2) + 0.0 END AS fair_value_score FROM predicted)"
 )
 
 # Observations of adverts that have an id, and their daily (lowest) price.
