@@ -34,6 +34,21 @@ BRONZE = _schema(
     ("landed_at", TimestampType()),
 )
 
+# Bronze rows landed from result pages keep their card position instead of a
+# record id.
+EXTRACTED_BRONZE = _schema(
+    ("page_id", LongType()),
+    ("card_pos", IntegerType()),
+    ("listing_type", StringType()),
+    ("scrape_date", DateType()),
+    ("price", StringType()),
+    ("title", StringType()),
+    ("size", StringType()),
+    ("bedrooms", StringType()),
+    ("bathrooms", StringType()),
+    ("url", StringType()),
+)
+
 SILVER = _schema(
     ("record_id", LongType()),
     ("listing_type", StringType()),
