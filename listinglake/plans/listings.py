@@ -218,3 +218,16 @@ def dedup_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_date",
         "observations",
     )
+
+
+def title_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag every bronze title with a tagger learnt from the labelled titles.
+
+    Titles without letters (or NULL) get no tag; otherwise the tag is one of
+    the training labels.
+    """
+    from listinglake.operators import language_model
+
+    model = language_model.fit_tagger(tables.labelled_titles(spark, data_dir))
+    bronze = tables.bronze_listings(spark, data_dir).select("record_id", "title")
+    return language_model.tag_titles(model, bronze).select("record_id", "title_language")
