@@ -134,17 +134,21 @@ def page_health(pages: DataFrame) -> DataFrame:
     return html_pages.parse_pages(flagged, ["page_id", "target_id", "scrape_date", "status", "empty"])
 
 
-def health_summary(per_page: DataFrame, targets: DataFrame) -> DataFrame:
+def health_counts(per_page: DataFrame) -> DataFrame:
     """Sum page health per target and day."""
     status = F.col("status")
-    health = per_page.groupBy("target_id", "scrape_date").agg(
+    return per_page.groupBy("target_id", "scrape_date").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if(status == 200).alias("ok_pages"),
         F.count_if(status != 200).alias("failed_pages"),
         F.count_if(F.col("empty")).alias("empty_pages"),
         F.coalesce(F.sum("cards"), F.lit(0)).cast("long").alias("cards"),
     )
-    health = with_targets(health, targets, ["listing_type"])
+
+
+def health_summary_from_counts(counts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the target's listing type and the failure rate to health counts."""
+    health = with_targets(counts, targets, ["listing_type"])
     return health.select(
         "target_id",
         "scrape_date",
@@ -160,7 +164,7 @@ def health_summary(per_page: DataFrame, targets: DataFrame) -> DataFrame:
 
 def crawl_health(pages: DataFrame, targets: DataFrame) -> DataFrame:
     """Per target and day: pages, failures, empty pages and cards found."""
-    return health_summary(page_health(pages), targets)
+    return health_summary_from_counts(health_counts(page_health(pages)), targets)
 
 
 def crawl_coverage(pages: DataFrame, targets: DataFrame) -> DataFrame:
