@@ -34,9 +34,17 @@ def _partitioned_writer(df: DataFrame, mode: str):
 
 
 def _cluster_by_partition(df: DataFrame) -> DataFrame:
-    # Sorting by the partition columns lets each task write one file per
-    # partition it holds, instead of keeping a writer open per partition.
-    return df.sortWithinPartitions(*PARTITION_COLUMNS)
+    """Give each write task a contiguous run of (listing_type, scrape_date).
+
+    Without this, rows arrive hash-partitioned by some other key and every
+    task writes a small file into every partition.  Range partitioning on
+    the partition columns plus a row hash keeps files few and large, and
+    still splits a very large day over several tasks.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns if c not in PARTITION_COLUMNS])
+    return df.repartitionByRange(*[F.col(c) for c in PARTITION_COLUMNS], spread).sortWithinPartitions(
+        *PARTITION_COLUMNS
+    )
 
 
 def write_bronze(df: DataFrame, path: str, mode: str = "overwrite") -> None:
