@@ -156,3 +156,81 @@ def merge_current(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
         extra_aggs=[F.min("first_seen").alias("_earliest")],
     )
     return merged.withColumn("first_seen", F.col("_earliest")).select(*CURRENT_COLUMNS)
+
+
+RELIST_KEY = ["listing_type", "area", "size_numeric", "bedrooms_numeric", "bathrooms_numeric"]
+RELIST_PRICE_TOLERANCE = 0.15
+RELIST_MIN_TITLE_OVERLAP = 0.5
+
+
+def _title_words(title: F.Column) -> F.Column:
+    return F.array_distinct(F.split(F.lower(F.trim(title)), r"\s+"))
+
+
+def relisted_adverts(
+    obs: DataFrame,
+    price_tolerance: float = RELIST_PRICE_TOLERANCE,
+    min_title_overlap: float = RELIST_MIN_TITLE_OVERLAP,
+) -> DataFrame:
+    """Adverts that look like an earlier advert of the same home, relisted.
+
+    Adverts are blocked by listing type, area, size and room counts (all
+    known).  Inside a block, adverts are ordered by first day seen, and each
+    is compared with the advert just before it: a link needs the earlier one
+    to have been last seen no later than the later one's first day, a first
+    price within ``price_tolerance`` of the earlier last price, and title word
+    sets overlapping by at least ``min_title_overlap`` (Jaccard).  Chains of
+    relistings link step by step.  The predecessor is found by a global
+    position and an equi-join on position - 1, so no block is ever expanded
+    into pairs and a very large block is still spread over many tasks.
+    """
+    from listinglake.operators.ranking import with_position
+
+    known = obs.filter(
+        F.col("area").isNotNull() & (F.col("area") != "")
+        & F.col("size_numeric").isNotNull()
+        & F.col("bedrooms_numeric").isNotNull()
+        & F.col("bathrooms_numeric").isNotNull()
+    )
+    latest = keep_first(
+        known.select(*ADVERT, *RELIST_KEY[1:], "title", "scrape_date", "record_id"),
+        ADVERT,
+        [latest_first("scrape_date"), F.col("record_id")],
+    ).drop("scrape_date", "record_id")
+    # An advert whose attributes changed belongs to the block of its latest look.
+    adverts = latest.join(listing_lifetimes(obs), ADVERT)
+    order = [F.col(c) for c in RELIST_KEY] + [F.col("first_seen"), F.col("listing_id")]
+    ranked = with_position(adverts, order, "_pos")
+    earlier = ranked.select(
+        *[F.col(c).alias(f"prev_{c}") for c in ("listing_id", "last_seen", "last_price", "title", *RELIST_KEY)],
+        (F.col("_pos") + 1).alias("_pos"),
+    )
+    pairs = ranked.join(earlier, "_pos")
+    same_block = None
+    for c in RELIST_KEY:
+        cond = F.col(c) == F.col(f"prev_{c}")
+        same_block = cond if same_block is None else same_block & cond
+    words, prev_words = _title_words(F.col("title")), _title_words(F.col("prev_title"))
+    overlap = F.size(F.array_intersect(words, prev_words)) / F.size(F.array_union(words, prev_words))
+    change = F.try_divide(F.col("first_price") - F.col("prev_last_price"), F.col("prev_last_price"))
+    linked = pairs.filter(same_block).select(
+        "listing_type",
+        "listing_id",
+        F.col("prev_listing_id").alias("previous_listing_id"),
+        "area",
+        "size_numeric",
+        "bedrooms_numeric",
+        "bathrooms_numeric",
+        F.col("prev_last_seen").alias("previous_last_seen"),
+        "first_seen",
+        F.datediff("first_seen", "prev_last_seen").alias("gap_days"),
+        F.col("prev_last_price").alias("previous_price"),
+        F.col("first_price").alias("price"),
+        (change * 100).alias("price_change_pct"),
+        F.coalesce(overlap, F.lit(0.0)).alias("title_overlap"),
+    )
+    return linked.filter(
+        (F.col("gap_days") >= 0)
+        & (F.abs(F.col("price_change_pct")) <= price_tolerance * 100)
+        & (F.col("title_overlap") >= min_title_overlap)
+    )

@@ -228,3 +228,8 @@ def stratified_listing_sample(
     rows = feat.prepare_features(silver(spark, data_dir))
     sample = sampling.stratified_sample(rows, "area", fraction, seed)
     return sample.select("listing_id", "price", "area", "url")
+
+
+def relisted_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts that look like the same home relisted under a new listing id."""
+    return history.relisted_adverts(_observations(spark, data_dir))
