@@ -53,9 +53,11 @@ def fit_tagger(labelled: DataFrame) -> PipelineModel:
 
 def tag_titles(model: PipelineModel, df: DataFrame, title: str = "title") -> DataFrame:
     """Add ``title_language``: the predicted label, NULL without letters."""
+    from listinglake.operators.partitioning import spread_for_cpu_work
+
     labels = model.stages[0].labels
     has_letters = F.col(title).isNotNull() & (letter_count(title) > 0)
-    rows = df.withColumn("chars", F.when(has_letters, normalized_chars(title)).otherwise(F.array()))
+    rows = spread_for_cpu_work(df).withColumn("chars", F.when(has_letters, normalized_chars(title)).otherwise(F.array()))
     # The label indexer is only needed for training.
     scored = PipelineModel(stages=model.stages[1:]).transform(rows)
     named = IndexToString(inputCol="prediction", outputCol="_predicted", labels=labels).transform(scored)

@@ -257,11 +257,22 @@ def _split_rows(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     """Complete model rows with their side, written once to cut lineage.
 
     The forest makes many passes over its input; reading a checkpoint keeps
-    them from recomputing silver and the feature joins each time.
+    them from recomputing silver and the feature joins each time.  Rows with
+    a NULL numeric feature are counted (and logged) from the same checkpoint.
     """
-    rows = model_rows(spark, data_dir).checkpoint(eager=True)
-    feat.count_dropped(rows, val.complete_rows(rows), "price model: NULL numeric feature")
-    return val.train_test_split(val.complete_rows(rows), seed).checkpoint(eager=True)
+    from listinglake.operators.partitioning import spread_for_cpu_work
+
+    rows = model_rows(spark, data_dir)
+    complete = None
+    for c in val.NUMERIC_FEATURES:
+        known = F.col(c).isNotNull()
+        complete = known if complete is None else complete & known
+    flagged = val.train_test_split(rows.withColumn("_complete", complete), seed)
+    # Tree growing makes many passes; use every core even for a small input.
+    stored = spread_for_cpu_work(flagged).checkpoint(eager=True)
+    dropped = stored.filter(~F.col("_complete")).count()
+    log.info("price model: dropped %d rows with a NULL numeric feature", dropped)
+    return stored.filter(F.col("_complete")).drop("_complete")
 
 
 def fit_and_evaluate(
