@@ -51,18 +51,24 @@ def dedup_snapshot(df: DataFrame, order: Sequence[Column] | None = None) -> Data
 
 
 def parse_fields(df: DataFrame, city: str = "cairo") -> DataFrame:
-    """Add the parsed silver columns to rows holding the raw bronze strings."""
-    slug = LF.location_slug(F.col("url"), city)
-    return (
-        df.withColumn("size_numeric", LF.parse_size("size"))
-        .withColumn("bedrooms_numeric", LF.parse_rooms("bedrooms"))
-        .withColumn("bathrooms_numeric", LF.parse_rooms("bathrooms"))
-        .withColumn("_slug", slug)
-        .withColumn("area", LF.area_of("_slug"))
-        .withColumn("location_detail", LF.location_detail_of("_slug"))
-        .withColumn("title_language", LF.title_language_rule("title"))
-        .drop("_slug")
-    )
+    """Add the parsed silver columns for the raw bronze strings present."""
+    cols = set(df.columns)
+    if "size" in cols:
+        df = df.withColumn("size_numeric", LF.parse_size("size"))
+    for room in ("bedrooms", "bathrooms"):
+        if room in cols:
+            df = df.withColumn(f"{room}_numeric", LF.parse_rooms(room))
+    if "url" in cols:
+        slug = LF.location_slug(F.col("url"), city)
+        df = (
+            df.withColumn("_slug", slug)
+            .withColumn("area", LF.area_of("_slug"))
+            .withColumn("location_detail", LF.location_detail_of("_slug"))
+            .drop("_slug")
+        )
+    if "title" in cols:
+        df = df.withColumn("title_language", LF.title_language_rule("title"))
+    return df
 
 
 def clean_listings(
@@ -70,18 +76,23 @@ def clean_listings(
     run_date: dt.date | str | None = None,
     order: Sequence[Column] | None = None,
     city: str = "cairo",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Bronze rows to silver daily snapshots.
 
     Same-day repeats are removed first (one shuffle, with map-side combining),
     then the surviving rows are parsed with built-in expressions only, so the
     whole job stays in generated code.  ``order`` picks the survivor of a
-    repeat group (default: smallest record_id).
+    repeat group (default: smallest record_id); ``carry`` names extra columns
+    it needs.  Only silver's raw columns travel through the shuffle, and a
+    caller may pass fewer (say, no titles) to get a narrower silver.
     """
     rows = stamp_date(bronze, run_date)
+    keep = set(SILVER_COLUMNS) | set(carry)
+    rows = rows.select(*[c for c in rows.columns if c in keep])
     survivors = dedup_snapshot(rows, order)
     parsed = parse_fields(survivors, city)
-    return parsed.select(*[c for c in SILVER_COLUMNS if c in parsed.columns])
+    return parsed.select(*[c for c in [*SILVER_COLUMNS, *carry] if c in parsed.columns])
 
 
 def location_parts(bronze: DataFrame, city: str = "cairo") -> DataFrame:

@@ -84,8 +84,12 @@ def daily_price_index(obs: DataFrame, base: float = 100.0) -> DataFrame:
     geometric mean of price ratios of adverts priced on both days; a day with
     no matched advert repeats the previous level.
     """
-    priced = daily_prices(obs).filter(F.col("daily_price") > 0).select(
-        *ADVERT, "scrape_date", "daily_price"
+    # Read three times below: computed once and checkpointed.
+    priced = (
+        daily_prices(obs)
+        .filter(F.col("daily_price") > 0)
+        .select(*ADVERT, "scrape_date", "daily_price")
+        .checkpoint(eager=True)
     )
     days = priced.select("listing_type", "scrape_date").distinct()
     days = days.withColumn(

@@ -147,7 +147,9 @@ def ingest_days(
     landed = lake.read_bronze(spark, bronze_dir, EXTRACTED_BRONZE)
     if run_dates is not None:
         landed = landed.filter(F.col("scrape_date").isin([F.lit(d).cast("date") for d in run_dates]))
-    silver = clean.clean_listings(landed, order=[F.col("page_id"), F.col("card_pos")])
+    silver = clean.clean_listings(
+        landed, order=[F.col("page_id"), F.col("card_pos")], carry=["page_id", "card_pos"]
+    )
     silver = silver.select(*INGEST_COLUMNS, "title_language")
     lake.write_silver(silver, silver_dir)
     stored = spark.read.parquet(silver_dir)

@@ -11,23 +11,27 @@ from listinglake import functions as LF
 from listinglake.operators import market, reports
 from listinglake.operators.ranking import keep_first, latest_first
 from listinglake.plans import sql_fragments as Q
-from listinglake.plans.listings import silver
+from listinglake.plans.listings import MARKET_RAW, silver
 from listinglake.sources import lake
 from listinglake.sources.schemas import GOLD_MARKET, GOLD_YIELD
 from listinglake.sources.workspace import new_dir
 
 
-def gold_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_market(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Market overview per area over all sale snapshots (not persisted)."""
-    return market.market_overview(market.sale_rows(silver(spark, data_dir)))
+    rows = rows if rows is not None else silver(spark, data_dir, MARKET_RAW)
+    return market.market_overview(market.sale_rows(rows))
 
 
-def gold_rent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.rent_overview(market.rent_rows(silver(spark, data_dir)))
+def gold_rent(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    rows = rows if rows is not None else silver(spark, data_dir, MARKET_RAW)
+    return market.rent_overview(market.rent_rows(rows))
 
 
 def gold_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.rental_yield(gold_market(spark, data_dir), gold_rent(spark, data_dir))
+    """Market and rent sides from one silver, built once for both."""
+    rows = silver(spark, data_dir, MARKET_RAW, store=True)
+    return market.rental_yield(gold_market(spark, data_dir, rows), gold_rent(spark, data_dir, rows))
 
 
 def build_gold(silver_rows: DataFrame, out_dir: str) -> dict[str, str]:
@@ -72,7 +76,7 @@ BUILD_GOLD_MARKET_SQL = "WITH " + Q.GOLD_CTES + " SELECT * FROM gold_market"
 
 def build_gold_market(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gold job; returns the market table as written."""
-    paths = build_gold(silver(spark, data_dir), out_dir or new_dir(spark, "gold"))
+    paths = build_gold(silver(spark, data_dir, MARKET_RAW), out_dir or new_dir(spark, "gold"))
     return spark.read.schema(GOLD_MARKET).parquet(paths["market"])
 
 
@@ -81,7 +85,7 @@ RENTAL_YIELD_SQL = "WITH " + Q.GOLD_CTES + " SELECT * FROM rental_yield"
 
 def rental_yield(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gold job; returns the rental-yield table as written."""
-    paths = build_gold(silver(spark, data_dir), out_dir or new_dir(spark, "gold"))
+    paths = build_gold(silver(spark, data_dir, MARKET_RAW), out_dir or new_dir(spark, "gold"))
     return spark.read.schema(GOLD_YIELD).parquet(paths["rental_yield"])
 
 
@@ -115,7 +119,7 @@ DAILY_MARKET_TREND_SQL = (
 
 def daily_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market measures per raw area and scrape date."""
-    return market.daily_market_trend(market.sale_rows(silver(spark, data_dir)))
+    return market.daily_market_trend(market.sale_rows(silver(spark, data_dir, MARKET_RAW)))
 
 
 DAILY_YIELD_TREND_SQL = (
@@ -133,7 +137,7 @@ DAILY_YIELD_TREND_SQL = (
 
 def daily_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rental yield per area and day."""
-    return market.daily_yield_trend(silver(spark, data_dir))
+    return market.daily_yield_trend(silver(spark, data_dir, MARKET_RAW, store=True))
 
 
 MISSING_AREA_COUNT_SQL = (
@@ -144,7 +148,7 @@ MISSING_AREA_COUNT_SQL = (
 
 def missing_area_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale snapshots without a readable area, and all sale snapshots."""
-    return market.missing_area_count(market.sale_rows(silver(spark, data_dir)))
+    return market.missing_area_count(market.sale_rows(silver(spark, data_dir, MARKET_RAW)))
 
 
 MARKET_OVERVIEW_UNIQUE_SQL = (
@@ -166,15 +170,19 @@ def market_overview_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     kept.  The survivor per id comes from an aggregate, so a long-lived
     advert's many snapshots collapse on the map side.
     """
-    sale = market.sale_rows(silver(spark, data_dir)).withColumn(
+    sale = market.sale_rows(silver(spark, data_dir, MARKET_RAW)).withColumn(
         "listing_id", LF.listing_id("url")
     )
+    # Rows without an id get a key of their own, so they are all kept; one
+    # survivor pass covers both kinds of row.
     no_id = F.col("listing_id").isNull() | (F.col("listing_id") == "")
+    key = F.when(no_id, F.concat(F.lit("row:"), F.col("record_id").cast("string"))).otherwise(
+        F.concat(F.lit("id:"), F.col("listing_id"))
+    )
     latest = keep_first(
-        sale.filter(~no_id), ["listing_id"], [latest_first("scrape_date"), F.col("record_id")]
+        sale.withColumn("_advert", key), ["_advert"], [latest_first("scrape_date"), F.col("record_id")]
     )
-    kept = latest.unionByName(sale.filter(no_id))
-    return market.market_overview(kept)
+    return market.market_overview(latest.drop("_advert"))
 
 
 def _dashboard_sql(body: str) -> str:
@@ -277,7 +285,7 @@ HOT_AREA_DAILY_SHARE_SQL = (
 
 def hot_area_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's share of a day's sale snapshots."""
-    return market.hot_area_daily_share(market.sale_rows(silver(spark, data_dir)))
+    return market.hot_area_daily_share(market.sale_rows(silver(spark, data_dir, MARKET_RAW)))
 
 
 MARKET_BY_SIZE_BIN_SQL = (
@@ -292,4 +300,4 @@ MARKET_BY_SIZE_BIN_SQL = (
 
 def market_by_size_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale market measures per area and size bin."""
-    return market.market_by_size_bin(market.sale_rows(silver(spark, data_dir)))
+    return market.market_by_size_bin(market.sale_rows(silver(spark, data_dir, MARKET_RAW)))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from listinglake.operators import history, market, quality, sampling, stats
 from listinglake.operators import features as feat
 from listinglake.plans import sql_fragments as Q
-from listinglake.plans.listings import silver
+from listinglake.plans.listings import FEATURE_RAW, MARKET_RAW, silver
 from listinglake.sources import tables
 from listinglake.sources.workspace import new_dir
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.observations(silver(spark, data_dir))
+def _observations(spark: SparkSession, data_dir: str, raw=FEATURE_RAW, store: bool = False) -> DataFrame:
+    return history.observations(silver(spark, data_dir, raw, store))
 
 
 PRICE_CHANGES_SQL = (
@@ -200,12 +200,12 @@ APPROX_AREA_PRICE_QUANTILES_SQL = (
 
 def approx_area_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of price per m² per area."""
-    return stats.approx_price_quantiles(market.sale_rows(silver(spark, data_dir)))
+    return stats.approx_price_quantiles(market.sale_rows(silver(spark, data_dir, MARKET_RAW)))
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct adverts per listing type and area."""
-    return stats.approx_distinct_listings(silver(spark, data_dir))
+    return stats.approx_distinct_listings(silver(spark, data_dir, []))
 
 
 AREA_PRICE_OUTLIERS_SQL = (
@@ -218,18 +218,20 @@ AREA_PRICE_OUTLIERS_SQL = (
 
 def area_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale snapshots priced far from their area's median price per m²."""
-    return stats.price_outliers(market.sale_rows(silver(spark, data_dir)))
+    return stats.price_outliers(market.sale_rows(silver(spark, data_dir, MARKET_RAW, store=True)))
 
 
 def stratified_listing_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
     """A reproducible review sample of model rows, a fixed fraction per area."""
-    rows = feat.prepare_features(silver(spark, data_dir))
+    from listinglake.plans.model import model_rows
+
+    rows = model_rows(spark, data_dir, store=True)
     sample = sampling.stratified_sample(rows, "area", fraction, seed)
     return sample.select("listing_id", "price", "area", "url")
 
 
 def relisted_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts that look like the same home relisted under a new listing id."""
-    return history.relisted_adverts(_observations(spark, data_dir))
+    return history.relisted_adverts(_observations(spark, data_dir, [*FEATURE_RAW, "title"], store=True))

@@ -19,9 +19,30 @@ from listinglake.sources import lake, tables
 from listinglake.sources.workspace import new_dir
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver snapshots computed from the bronze table (not persisted)."""
-    return clean.clean_listings(tables.bronze_listings(spark, data_dir))
+# Raw bronze columns the market jobs and the model jobs read.
+MARKET_RAW = ["price", "size", "url"]
+FEATURE_RAW = ["price", "size", "bedrooms", "bathrooms", "url"]
+SNAPSHOT_COLUMNS = ["record_id", "listing_type", "scrape_date", "url", "price"]
+
+
+def silver(
+    spark: SparkSession,
+    data_dir: str,
+    raw: list[str] | None = None,
+    store: bool = False,
+) -> DataFrame:
+    """Silver snapshots computed from the bronze table.
+
+    ``raw`` limits the raw columns carried (the snapshot key and record_id
+    always are), so a job that needs no titles never shuffles them.  With
+    ``store`` the rows are checkpointed to the shared folder once, for jobs
+    that read silver in several branches; otherwise the plan stays lazy.
+    """
+    bronze = tables.bronze_listings(spark, data_dir)
+    if raw is not None:
+        bronze = bronze.select(*SNAPSHOT_COLUMNS, *[c for c in raw if c not in SNAPSHOT_COLUMNS])
+    rows = clean.clean_listings(bronze)
+    return rows.checkpoint(eager=True) if store else rows
 
 
 # --- per-row field rules -----------------------------------------------------
@@ -153,7 +174,7 @@ SIZE_BINS_SQL = (
 
 def size_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size bin of every silver row (NULL size is 'huge')."""
-    return silver(spark, data_dir).select(
+    return silver(spark, data_dir, ["size"]).select(
         "record_id", "size_numeric", LF.size_bin("size_numeric").alias("size_bin")
     )
 
@@ -167,7 +188,7 @@ COMPOUND_TAGS_SQL = (
 
 def compound_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound flag and compound name of every silver row."""
-    return silver(spark, data_dir).select(
+    return silver(spark, data_dir, []).select(
         "record_id",
         "location_detail",
         LF.is_compound("location_detail").alias("is_compound"),
@@ -193,7 +214,7 @@ def dedup_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     observation (smallest record_id on ties); copies collapse in the map-side
     aggregate, so a long-lived advert costs no more than its distinct prices.
     """
-    sale = silver(spark, data_dir).filter(F.col("listing_type") == "sale")
+    sale = silver(spark, data_dir, []).filter(F.col("listing_type") == "sale")
     rows = sale.select(
         LF.listing_id("url").alias("listing_id"),
         LF.parse_price_lenient("price").alias("price_lenient"),

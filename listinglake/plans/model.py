@@ -15,21 +15,31 @@ from listinglake.operators import market, reports
 from listinglake.operators import valuation as val
 from listinglake.plans import sql_fragments as Q
 from listinglake.plans.gold import gold_market
-from listinglake.plans.listings import silver
+from listinglake.plans.listings import FEATURE_RAW, silver
 from listinglake.sources import lake
 from listinglake.sources.workspace import new_dir
 
 log = logging.getLogger(__name__)
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """prepare_features rows computed from the bronze table."""
-    return feat.prepare_features(silver(spark, data_dir))
+def model_rows(spark: SparkSession, data_dir: str, store: bool = False) -> DataFrame:
+    """prepare_features rows computed from the bronze table.
+
+    Silver is built once (its priced rows feed the bin means, the compound
+    counts and the rows themselves); with ``store`` the model rows are also
+    checkpointed, for jobs that read them in several branches.
+    """
+    rows = feat.prepare_features(silver(spark, data_dir, FEATURE_RAW, store=True))
+    return rows.checkpoint(eager=True) if store else rows
 
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fair-value scores against the size × area-price reference valuation."""
-    predicted = val.stand_in_prediction(model_rows(spark, data_dir), gold_market(spark, data_dir))
+    """Fair-value scores against the size × area-price reference valuation.
+
+    The model rows and the gold market table come from one silver.
+    """
+    rows = silver(spark, data_dir, FEATURE_RAW, store=True)
+    predicted = val.stand_in_prediction(feat.prepare_features(rows), gold_market(spark, data_dir, rows))
     return val.score(predicted)
 
 
@@ -43,7 +53,7 @@ VALID_SALE_PRICES_SQL = (
 
 def valid_sale_prices(spark: SparkSession, data_dir: str, floor: float = feat.PRICE_FLOOR) -> DataFrame:
     """Sale rows the price model may learn from."""
-    return feat.valid_sale_prices(silver(spark, data_dir), floor).select("record_id", "price")
+    return feat.valid_sale_prices(silver(spark, data_dir, []), floor).select("record_id", "price")
 
 
 _SALE_BINNED = (
@@ -58,7 +68,7 @@ ROOM_MEANS_BY_SIZE_BIN_SQL = "WITH " + Q.SILVER_CTE + ", " + _SALE_BINNED + " SE
 
 def room_means_by_size_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rooms per size bin over all sale snapshots."""
-    return feat.room_means(market.sale_rows(silver(spark, data_dir)))
+    return feat.room_means(market.sale_rows(silver(spark, data_dir, FEATURE_RAW)))
 
 
 IMPUTE_ROOMS_SQL = (
@@ -73,7 +83,7 @@ IMPUTE_ROOMS_SQL = (
 
 def impute_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Room counts of sale snapshots with gaps filled by size-bin means."""
-    filled = feat.impute_rooms(market.sale_rows(silver(spark, data_dir)))
+    filled = feat.impute_rooms(market.sale_rows(silver(spark, data_dir, FEATURE_RAW, store=True)))
     return filled.select(
         "record_id",
         "size_bin",
@@ -109,7 +119,7 @@ COMPOUND_CATEGORIES_SQL = (
 
 def compound_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per compound name among priced sale rows and its model category."""
-    return feat.compound_counts(feat.valid_sale_prices(silver(spark, data_dir)))
+    return feat.compound_counts(feat.valid_sale_prices(silver(spark, data_dir, [])))
 
 
 PREPARE_FEATURES_SQL = "WITH " + Q.FEATURES_CTE + " SELECT * FROM features"
@@ -141,7 +151,7 @@ COMPOUND_MARKET_SQL = (
 
 def compound_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price level per compound category among model rows."""
-    return feat.compound_market(model_rows(spark, data_dir))
+    return feat.compound_market(model_rows(spark, data_dir, store=True))
 
 
 CATEGORY_INDEX_SQL = (
@@ -154,7 +164,7 @@ CATEGORY_INDEX_SQL = (
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency index of the model's area and compound categories."""
-    return feat.category_index(model_rows(spark, data_dir))
+    return feat.category_index(model_rows(spark, data_dir, store=True))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +173,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with a NULL size, bedroom or bathroom count cannot be encoded; how
     many were dropped is logged.
     """
-    rows = model_rows(spark, data_dir).checkpoint(eager=True)
+    rows = model_rows(spark, data_dir, store=True)
     feat.count_dropped(rows, val.complete_rows(rows), "assemble_features: NULL numeric feature")
     return val.assemble_features(rows)
 
