@@ -10,15 +10,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def letters_of(text: Column | str) -> Column:
+    """The text's Unicode letters, everything else removed."""
+    return F.regexp_replace(_col(text), r"\P{L}", "")
+
+
 def letter_count(text: Column | str) -> Column:
     """Number of Unicode letters in the text."""
-    return F.length(F.regexp_replace(_col(text), r"\P{L}", ""))
+    return F.length(letters_of(text))
 
 
-def arabic_letter_count(text: Column | str) -> Column:
-    """Number of letters of the Arabic script in the text."""
-    letters = F.regexp_replace(_col(text), r"\P{L}", "")
-    return F.length(F.regexp_replace(letters, r"\P{IsArabic}", ""))
+def language_from_letters(letters: Column | str) -> Column:
+    """'ar' when Arabic-script letters are more than half, 'en' otherwise,
+    NULL without letters; takes the output of ``letters_of``."""
+    c = _col(letters)
+    arabic = F.length(F.regexp_replace(c, r"\P{IsArabic}", ""))
+    return F.when(F.length(c) > 0, F.when(arabic * 2 > F.length(c), "ar").otherwise("en"))
 
 
 def title_language_rule(title: Column | str) -> Column:
@@ -28,6 +35,4 @@ def title_language_rule(title: Column | str) -> Column:
     white space and case play no part, so Arabic written in Latin letters is
     'en' under this rule.
     """
-    letters = letter_count(title)
-    arabic = arabic_letter_count(title)
-    return F.when(letters > 0, F.when(arabic * 2 > letters, "ar").otherwise("en"))
+    return language_from_letters(letters_of(title))

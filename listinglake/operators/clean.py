@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglake import functions as LF
+from listinglake.functions import language
+from listinglake.operators.partitioning import spread_for_cpu_work
 from listinglake.operators.ranking import keep_first
 from listinglake.sources.schemas import SILVER_COLUMNS
 
@@ -45,9 +47,16 @@ def same_day_duplicates(bronze: DataFrame, order: Sequence[Column] | None = None
 def dedup_snapshot(df: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
     """One row per (listing_type, scrape_date, url, price), NULL equal to NULL.
 
-    The survivor is the first row by ``order`` (default: smallest record_id).
+    The survivor is the first row by ``order``.  The default, the smallest
+    record_id, runs as a hash aggregate of key and id (combined on the map
+    side, so a hot group of copies collapses before the shuffle) and a semi
+    join back on record_id, which is the bronze key.  Other orders use
+    ``keep_first``.
     """
-    return keep_first(df, SNAPSHOT_KEY, order or [F.col("record_id")])
+    if order is not None:
+        return keep_first(df, SNAPSHOT_KEY, order)
+    survivors = df.groupBy(*SNAPSHOT_KEY).agg(F.min("record_id").alias("record_id"))
+    return df.join(survivors.select("record_id"), "record_id", "left_semi")
 
 
 def parse_fields(df: DataFrame, city: str = "cairo") -> DataFrame:
@@ -67,7 +76,11 @@ def parse_fields(df: DataFrame, city: str = "cairo") -> DataFrame:
             .drop("_slug")
         )
     if "title" in cols:
-        df = df.withColumn("title_language", LF.title_language_rule("title"))
+        # The letters are extracted once and reused by both counts.
+        letters = language.letters_of("title")
+        df = df.withColumn("_letters", letters).withColumn(
+            "title_language", language.language_from_letters("_letters")
+        ).drop("_letters")
     return df
 
 
@@ -90,7 +103,8 @@ def clean_listings(
     rows = stamp_date(bronze, run_date)
     keep = set(SILVER_COLUMNS) | set(carry)
     rows = rows.select(*[c for c in rows.columns if c in keep])
-    survivors = dedup_snapshot(rows, order)
+    # Decided on the input scan: its partition count is known without a job.
+    survivors = spread_for_cpu_work(dedup_snapshot(rows, order), source=bronze)
     parsed = parse_fields(survivors, city)
     return parsed.select(*[c for c in [*SILVER_COLUMNS, *carry] if c in parsed.columns])
 

@@ -43,7 +43,7 @@ def total_results(count_text: F.Column) -> F.Column:
 def page_counts(pages: DataFrame, targets: DataFrame) -> DataFrame:
     """Total results and pages to crawl, for every good page."""
     keep = ["page_id", "target_id", "listing_type", "scrape_date", "page_num"]
-    facts = html_pages.parse_pages(ok_pages(pages), keep)
+    facts = html_pages.parse_pages(ok_pages(pages), keep, source=pages)
     rows = with_targets(facts, targets, ["listings_per_page"])
     total = total_results(F.col("count_text"))
     per_page = F.col("listings_per_page").cast("long")
@@ -81,7 +81,7 @@ def crawl_manifest(pages: DataFrame, targets: DataFrame, default_max_pages: int
 def split_cards(pages: DataFrame) -> DataFrame:
     """Card, featured-card and advert counts of every good page."""
     keep = ["page_id", "target_id", "scrape_date", "page_num"]
-    facts = html_pages.parse_pages(ok_pages(pages), keep)
+    facts = html_pages.parse_pages(ok_pages(pages), keep, source=pages)
     return facts.select(*keep, "cards", "featured", "adverts")
 
 
@@ -93,7 +93,7 @@ def extract_cards(pages: DataFrame, targets: DataFrame) -> DataFrame:
     numbered = ok_pages(pages).filter(F.col("page_num") >= 1)
     with_base = with_targets(numbered, targets, ["base_url"])
     keep = ["page_id", "listing_type", "scrape_date", "target_id"]
-    return html_pages.card_rows(html_pages.parse_pages(with_base, keep), keep)
+    return html_pages.card_rows(html_pages.parse_pages(with_base, keep, source=pages), keep)
 
 
 EXTRACT_COLUMNS = [
@@ -131,7 +131,9 @@ def page_health(pages: DataFrame) -> DataFrame:
         ((status == 200) & F.col("html").isNull()).alias("empty"),
         F.when(counted, F.col("html")).alias("html"),
     )
-    return html_pages.parse_pages(flagged, ["page_id", "target_id", "scrape_date", "status", "empty"])
+    return html_pages.parse_pages(
+        flagged, ["page_id", "target_id", "scrape_date", "status", "empty"], source=pages
+    )
 
 
 def health_counts(per_page: DataFrame) -> DataFrame:

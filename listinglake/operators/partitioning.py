@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_for_cpu_work(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread_for_cpu_work(
+    df: DataFrame, source: DataFrame | None = None, min_partitions: int | None = None
+) -> DataFrame:
     """Spread rows over at least as many partitions as the cluster has cores.
 
     A few large input files scan as a few tasks; work that costs much more
-    CPU than it costs to move a row (HTML parsing, n-gram features) would
-    then run on a few cores.  When a batch input already has enough
-    partitions, as a large table does, nothing changes and no shuffle is
-    added.  Streaming inputs are left as they are.
+    CPU than it costs to move a row (HTML parsing, n-gram features, regex
+    parsing of long texts) would then run on a few cores.  The decision is
+    taken on ``source`` (default ``df``), which must be a scan or a
+    checkpoint so that counting its partitions runs no job.  When the input
+    already has enough partitions, as a large table does, nothing changes
+    and no shuffle is added.  Streaming inputs are left as they are.
     """
     if df.isStreaming:
         return df
+    source = df if source is None else source
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if source.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

@@ -278,11 +278,11 @@ def _split_rows(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
         known = F.col(c).isNotNull()
         complete = known if complete is None else complete & known
     flagged = val.train_test_split(rows.withColumn("_complete", complete), seed)
-    # Tree growing makes many passes; use every core even for a small input.
-    stored = spread_for_cpu_work(flagged).checkpoint(eager=True)
+    stored = flagged.checkpoint(eager=True)
     dropped = stored.filter(~F.col("_complete")).count()
     log.info("price model: dropped %d rows with a NULL numeric feature", dropped)
-    return stored.filter(F.col("_complete")).drop("_complete")
+    # Tree growing makes many passes; use every core even for a small input.
+    return spread_for_cpu_work(stored.filter(F.col("_complete")).drop("_complete"), source=stored)
 
 
 def fit_and_evaluate(
