@@ -34,17 +34,15 @@ def _partitioned_writer(df: DataFrame, mode: str):
 
 
 def _cluster_by_partition(df: DataFrame) -> DataFrame:
-    """Give each write task a contiguous run of (listing_type, scrape_date).
+    """Give each write task the rows of few (listing_type, scrape_date) values.
 
     Without this, rows arrive hash-partitioned by some other key and every
-    task writes a small file into every partition.  Range partitioning on
-    the partition columns plus a row hash keeps files few and large, and
-    still splits a very large day over several tasks.
+    task writes a small file into every partition.  The rebalance hint
+    shuffles by the partition columns and lets adaptive execution split a
+    partition that is too large (a very big day) and merge small ones, so
+    files stay few and of a reasonable size without a sampling pass.
     """
-    spread = F.xxhash64(*[F.col(c) for c in df.columns if c not in PARTITION_COLUMNS])
-    return df.repartitionByRange(*[F.col(c) for c in PARTITION_COLUMNS], spread).sortWithinPartitions(
-        *PARTITION_COLUMNS
-    )
+    return df.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS)
 
 
 def write_bronze(df: DataFrame, path: str, mode: str = "overwrite") -> None:
