@@ -151,7 +151,9 @@ def validate_bronze(spark: SparkSession, data_dir: str, quarantine_dir: str | No
     by listing type and day like bronze.
     """
     quarantine_dir = quarantine_dir or new_dir(spark, "quarantine")
-    flagged = quality.validation_flags(tables.bronze_listings(spark, data_dir)).checkpoint(eager=True)
+    # Flags are cheap expressions: the returned rows rescan bronze rather
+    # than storing every flagged row a second time.
+    flagged = quality.validation_flags(tables.bronze_listings(spark, data_dir))
     (
         flagged.filter(~F.col("is_valid"))
         .write.mode("overwrite")

@@ -320,7 +320,9 @@ def value_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Valuation job: fit, score every complete model row, export the scores.
 
     Encoders and forest see only the training side; all rows are scored.
-    The held-out RMSE and R² are logged and written next to the export.
+    The held-out RMSE and R² are logged and written next to the export.  The
+    scores grow with the listings, so they are exported as a folder of CSV
+    part files (each with a header), written in parallel.
     """
     out_dir = out_dir or new_dir(spark, "valuation")
     model, rows, metrics = fit_and_evaluate(spark, data_dir)
@@ -330,6 +332,7 @@ def value_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     lake.export_csv(
         scored.select("url", "area", "price", "prediction", "fair_value_score"),
         f"{out_dir}/fair_value_csv",
+        single_file=False,
     )
     spark.createDataFrame(
         [(int(metrics["rows"]), metrics["rmse"], metrics["r2"])],

@@ -109,15 +109,17 @@ def write_gold(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Replace a one-file CSV export with a header row.
+def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Replace a CSV export with a header row.
 
-    Gold tables hold one row per area, so a single writer task is cheap; the
-    export is meant for dashboards that read one file.
+    With ``single_file`` the rows pass through one writer task: meant for
+    per-area gold tables, whose size is bounded by the number of areas, read
+    by dashboards as one file.  Tables that grow with the listings are
+    exported as a folder of part files, each with its header.
     """
+    out = df.repartition(1) if single_file else df
     (
-        df.repartition(1)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", True)
         .option("emptyValue", '""')
         .option("nullValue", "")

@@ -197,6 +197,9 @@ def test_stratified_sample_sizes(spark):
     assert sample.count() == sample.distinct().count()
     again = sampling.stratified_sample(df.repartition(9), "area", 0.05, seed=7)
     assert sorted(sample.collect()) == sorted(again.collect())
+    # Tiny strata and a fraction so small that a cut may keep nothing.
+    tiny = sampling.stratified_sample(df, "area", 0.0001, seed=3)
+    assert {r["area"]: r["count"] for r in tiny.groupBy("area").count().collect()} == {a: 1 for a in sizes}
 
 
 def test_price_history(spark):
