@@ -238,3 +238,60 @@ def relisted_adverts(
         & (F.abs(F.col("price_change_pct")) <= price_tolerance * 100)
         & (F.col("title_overlap") >= min_title_overlap)
     )
+
+
+def advert_areas(obs: DataFrame) -> DataFrame:
+    """Each advert's area at its latest observation, NULL or '' as 'unknown'."""
+    latest = keep_first(
+        obs.select(*ADVERT, "area", "scrape_date", "record_id"),
+        ADVERT,
+        [latest_first("scrape_date"), F.col("record_id")],
+    )
+    return latest.select(*ADVERT, LF.fill_area("area").alias("area"))
+
+
+def time_on_market(obs: DataFrame) -> DataFrame:
+    """Per listing type and area: adverts gone and still listed, and how long
+    the gone ones stayed.
+
+    An advert has ended when it was last seen before the last observation
+    day of its listing type.  Days on market count both ends (first to last
+    day seen).  The advert's area is the one at its latest observation.
+    """
+    life = listing_lifetimes(obs).join(advert_areas(obs), ADVERT)
+    # One row per listing type.
+    last_day = obs.groupBy("listing_type").agg(F.max("scrape_date").alias("_last_day"))
+    rows = life.join(F.broadcast(last_day), "listing_type")
+    ended = F.col("last_seen") < F.col("_last_day")
+    days = F.datediff("last_seen", "first_seen") + 1
+    return rows.groupBy("listing_type", "area").agg(
+        F.count_if(ended).alias("ended_adverts"),
+        F.count_if(~ended).alias("active_adverts"),
+        F.avg(F.when(ended, days)).alias("avg_days_on_market"),
+        F.max(F.when(ended, days)).alias("max_days_on_market"),
+    )
+
+
+def price_cut_share(obs: DataFrame) -> DataFrame:
+    """Per area and week (Monday start): sale adverts seen that week, those
+    with a price cut that week, and the cut share.
+
+    A cut is a price_changes row with a negative change; the advert's area
+    is the one at its latest observation.
+    """
+    sale = obs.filter(F.col("listing_type") == "sale")
+    week = F.date_trunc("week", F.col("scrape_date")).cast("date")
+    seen = sale.select(*ADVERT, week.alias("week_start")).distinct()
+    cuts = (
+        price_changes(sale)
+        .filter(F.col("change_pct") < 0)
+        .select(*ADVERT, week.alias("week_start"))
+        .distinct()
+        .withColumn("_cut", F.lit(True))
+    )
+    weekly = seen.join(cuts, [*ADVERT, "week_start"], "left").join(advert_areas(sale), ADVERT)
+    return weekly.groupBy("area", "week_start").agg(
+        F.count(F.lit(1)).alias("active_adverts"),
+        F.count_if(F.col("_cut")).alias("cut_adverts"),
+        (F.count_if(F.col("_cut")) / F.count(F.lit(1))).alias("cut_share"),
+    )

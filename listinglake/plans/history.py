@@ -237,3 +237,50 @@ def stratified_listing_sample(
 def relisted_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts that look like the same home relisted under a new listing id."""
     return history.relisted_adverts(_observations(spark, data_dir, [*FEATURE_RAW, "title"], store=True))
+
+
+_ADVERT_AREAS_CTE = (
+    "obs_all AS (SELECT listing_type, " + Q.fn(Q.LISTING_ID, "url") + " AS listing_id, scrape_date, "
+    "record_id, area, " + Q.fn(Q.PRICE_LENIENT, "price") + " AS price_lenient FROM silver), "
+    "obs2 AS (SELECT * FROM obs_all WHERE listing_id IS NOT NULL AND listing_id <> ''), "
+    "areas AS (SELECT listing_type, listing_id, " + Q.fn(Q.FILL_AREA, "area") + " AS area FROM obs2 "
+    "QUALIFY row_number() OVER (PARTITION BY listing_type, listing_id ORDER BY scrape_date DESC, "
+    "record_id) = 1)"
+)
+
+TIME_ON_MARKET_BY_AREA_SQL = (
+    "WITH " + Q.DAILY_PRICES_CTE + ", " + _ADVERT_AREAS_CTE + ", "
+    "life AS (SELECT listing_type, listing_id, min(scrape_date) AS first_seen, "
+    "max(scrape_date) AS last_seen FROM daily GROUP BY ALL), "
+    "last_day AS (SELECT listing_type, max(scrape_date) AS d FROM daily GROUP BY ALL), "
+    "j AS (SELECT l.*, a.area, l.last_seen < d.d AS ended, l.last_seen - l.first_seen + 1 AS days "
+    "FROM life l JOIN areas a USING (listing_type, listing_id) JOIN last_day d USING (listing_type)) "
+    "SELECT listing_type, area, count(*) FILTER (WHERE ended) AS ended_adverts, "
+    "count(*) FILTER (WHERE NOT ended) AS active_adverts, "
+    "avg(days) FILTER (WHERE ended) AS avg_days_on_market, "
+    "CAST(max(days) FILTER (WHERE ended) AS INTEGER) AS max_days_on_market FROM j GROUP BY ALL"
+)
+
+
+def time_on_market_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long adverts stay listed, per listing type and area."""
+    return history.time_on_market(_observations(spark, data_dir, store=True))
+
+
+PRICE_CUT_SHARE_SQL = (
+    "WITH " + Q.DAILY_PRICES_CTE + ", " + _ADVERT_AREAS_CTE + ", "
+    "sale AS (SELECT * FROM daily WHERE listing_type = 'sale'), "
+    "p AS (SELECT listing_id, scrape_date, daily_price, lag(daily_price) OVER (PARTITION BY "
+    "listing_id ORDER BY scrape_date) AS old FROM sale WHERE daily_price IS NOT NULL), "
+    "cuts AS (SELECT DISTINCT listing_id, CAST(date_trunc('week', scrape_date) AS DATE) AS w "
+    "FROM p WHERE old IS NOT NULL AND daily_price <> old AND (daily_price - old) / NULLIF(old, 0) < 0), "
+    "seen AS (SELECT DISTINCT listing_id, CAST(date_trunc('week', scrape_date) AS DATE) AS w FROM sale) "
+    "SELECT a.area, s.w AS week_start, count(*) AS active_adverts, count(c.listing_id) AS cut_adverts, "
+    "count(c.listing_id) / count(*) AS cut_share FROM seen s LEFT JOIN cuts c USING (listing_id, w) "
+    "JOIN areas a ON a.listing_type = 'sale' AND a.listing_id = s.listing_id GROUP BY a.area, s.w"
+)
+
+
+def price_cut_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of active sale adverts cut each week, per area."""
+    return history.price_cut_share(_observations(spark, data_dir, store=True))
