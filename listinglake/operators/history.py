@@ -181,7 +181,8 @@ def relisted_adverts(
     Adverts are blocked by listing type, area, size and room counts (all
     known).  Inside a block, adverts are ordered by first day seen, and each
     is compared with the advert just before it: a link needs the earlier one
-    to have been last seen no later than the later one's first day, a first
+    to have been last seen before the later one's first day (two adverts
+    listed on the same day are concurrent, not a relisting), a first
     price within ``price_tolerance`` of the earlier last price, and title word
     sets overlapping by at least ``min_title_overlap`` (Jaccard).  Chains of
     relistings link step by step.  The predecessor is found by a global
@@ -234,7 +235,7 @@ def relisted_adverts(
         F.coalesce(overlap, F.lit(0.0)).alias("title_overlap"),
     )
     return linked.filter(
-        (F.col("gap_days") >= 0)
+        (F.col("gap_days") > 0)
         & (F.abs(F.col("price_change_pct")) <= price_tolerance * 100)
         & (F.col("title_overlap") >= min_title_overlap)
     )

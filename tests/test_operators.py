@@ -245,3 +245,53 @@ def test_current_state_merge_order_free(spark):
         rows = out.collect()
         assert len(rows) == 1
         assert (rows[0]["record_id"], rows[0]["first_seen"]) == (8, D1)
+
+
+def test_relisted_adverts_rule(spark):
+    ddl = (
+        "listing_type string, listing_id string, scrape_date date, record_id long, price_lenient double, "
+        "area string, size_numeric int, bedrooms_numeric int, bathrooms_numeric int, title string"
+    )
+    d = [dt.date(2026, 3, day) for day in range(1, 29)]
+    # Adverts made up for the test: 1 is relisted as 2, then as 3 at too high a
+    # price; 4 overlaps 3; 5 sits in another block; 6 has a different title.
+    rows = []
+
+    def seen(lid, days, price, title, size=100, area="a-b-c"):
+        for i, day in enumerate(days):
+            rows.append(("sale", lid, d[day], int(lid) * 100 + i, price, area, size, 2, 1, title))
+
+    seen("1", [0, 1, 2], 1000.0, "nice flat near park")
+    seen("2", [5, 6], 1050.0, "nice flat near the park")
+    seen("3", [9, 10], 2000.0, "nice flat near the park")
+    seen("4", [10, 11], 2000.0, "nice flat near the park")
+    seen("5", [20], 1000.0, "nice flat near park", size=90)
+    seen("6", [25], 2000.0, "villa with pool")
+    obs = spark.createDataFrame(rows, ddl)
+    links = {(r["previous_listing_id"], r["listing_id"]): r for r in history.relisted_adverts(obs).collect()}
+    assert set(links) == {("1", "2")}
+    assert links[("1", "2")]["gap_days"] == 3
+    assert math.isclose(links[("1", "2")]["price_change_pct"], 5.0)
+
+
+def test_assembled_vector_layout(spark):
+    from conftest import scale_dir
+    from listinglake.plans import model as model_plans
+
+    rows = model_plans.model_rows(spark, scale_dir("sf0.001"), store=True)
+    index = {(r["feature"], r["value"]): r["idx"] for r in features.category_index(rows).collect()}
+    areas = sum(1 for f, _ in index if f == "area")
+    compounds = sum(1 for f, _ in index if f == "compound_final")
+    assembled = valuation.assemble_features(rows).join(
+        rows.select("listing_id", "price", "area", "compound_final", "is_compound", "size_numeric"),
+        ["listing_id", "price"],
+    )
+    for r in assembled.collect():
+        vec = r["features"]
+        assert len(vec) == 4 + areas + compounds
+        assert vec[0] == r["size_numeric"]
+        area_part = vec[3 : 3 + areas]
+        assert area_part[index[("area", r["area"])]] == 1.0 and sum(area_part) == 1.0
+        assert vec[3 + areas] == r["is_compound"]
+        compound_part = vec[4 + areas :]
+        assert compound_part[index[("compound_final", r["compound_final"])]] == 1.0
