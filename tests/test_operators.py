@@ -295,3 +295,37 @@ def test_assembled_vector_layout(spark):
         assert vec[3 + areas] == r["is_compound"]
         compound_part = vec[4 + areas :]
         assert compound_part[index[("compound_final", r["compound_final"])]] == 1.0
+
+
+def test_snapshot_dedup_properties(spark):
+    from conftest import scale_dir
+    from listinglake.operators.clean import SNAPSHOT_KEY, dedup_snapshot
+    from listinglake.sources import tables
+
+    bronze = tables.bronze_listings(spark, scale_dir("odd"))
+    once = dedup_snapshot(bronze)
+    keys = lambda df: {tuple(r) for r in df.select("record_id", *SNAPSHOT_KEY).collect()}
+    first = keys(once)
+    assert keys(dedup_snapshot(once)) == first
+    assert keys(dedup_snapshot(bronze.repartition(13))) == first
+    # Brute force: the smallest record_id of each key, NULL equal to NULL.
+    pdf = bronze.select("record_id", *SNAPSHOT_KEY).toPandas().astype(object)
+    pdf = pdf.where(pdf.notna(), "<null>")
+    expected = pdf.groupby(SNAPSHOT_KEY, dropna=False)["record_id"].min()
+    assert {r[0] for r in first} == set(int(v) for v in expected.values)
+
+
+def test_imputation_keeps_rows_and_known_values(spark):
+    from conftest import scale_dir
+    from listinglake.plans import listings
+
+    sale = market.sale_rows(listings.silver(spark, scale_dir("odd"), listings.FEATURE_RAW))
+    filled = features.impute_rooms(sale)
+    assert filled.count() == sale.count()
+    for room in ("bedrooms", "bathrooms"):
+        changed = filled.filter(
+            F.col(f"{room}_numeric").isNotNull() & (F.col(room) != F.col(f"{room}_numeric").cast("double"))
+        )
+        assert changed.count() == 0
+        flags = filled.filter(F.col(f"{room}_is_predicted") != F.col(f"{room}_numeric").isNull())
+        assert flags.count() == 0
