@@ -20,7 +20,7 @@ from listinglake.sources.schemas import RESULT_PAGES, SEARCH_TARGETS
 BASE = "https://listings.example"
 
 # A page made up for the test, shaped like a stored results page.
-FIXTURE_PAGE = """<p class="results-total">1,234 results</p>
+SAMPLE_PAGE = """<p class="results-total">1,234 results</p>
 <article class="listing-card featured">
   <a name="top"></a>
   <a href="/en/listing/102-for-sale-cairo-maadi/"><h2 title="Flat &amp; garden">Flat</h2></a>
@@ -35,8 +35,8 @@ FIXTURE_PAGE = """<p class="results-total">1,234 results</p>
 <article class="advert"><data value="1"></data></article>"""
 
 
-def test_fixture_page():
-    facts = page_facts(FIXTURE_PAGE, BASE)
+def test_sample_page():
+    facts = page_facts(SAMPLE_PAGE, BASE)
     assert facts["count_text"] == "1,234 results"
     assert (facts["cards"], facts["featured"], facts["adverts"]) == (2, 1, 1)
     first, empty = facts["card_rows"]
