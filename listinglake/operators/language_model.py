@@ -51,13 +51,17 @@ def fit_tagger(labelled: DataFrame) -> PipelineModel:
     return tagger_pipeline().fit(rows.withColumn("chars", normalized_chars("title")))
 
 
-def tag_titles(model: PipelineModel, df: DataFrame, title: str = "title") -> DataFrame:
-    """Add ``title_language``: the predicted label, NULL without letters."""
+def tag_titles(model: PipelineModel, df: DataFrame, title: str = "title", spread: bool = True) -> DataFrame:
+    """Add ``title_language``: the predicted label, NULL without letters.
+
+    ``df`` should be a scan when ``spread`` is on (see
+    ``spread_for_cpu_work``).
+    """
     from listinglake.operators.partitioning import spread_for_cpu_work
 
     labels = model.stages[0].labels
     has_letters = F.col(title).isNotNull() & (letter_count(title) > 0)
-    rows = spread_for_cpu_work(df).withColumn("chars", F.when(has_letters, normalized_chars(title)).otherwise(F.array()))
+    rows = (spread_for_cpu_work(df) if spread else df).withColumn("chars", F.when(has_letters, normalized_chars(title)).otherwise(F.array()))
     # The label indexer is only needed for training.
     scored = PipelineModel(stages=model.stages[1:]).transform(rows)
     named = IndexToString(inputCol="prediction", outputCol="_predicted", labels=labels).transform(scored)
@@ -66,6 +70,20 @@ def tag_titles(model: PipelineModel, df: DataFrame, title: str = "title") -> Dat
     )
 
 
+def tag_distinct_titles(model: PipelineModel, df: DataFrame, title: str = "title") -> DataFrame:
+    """Like ``tag_titles``, but each distinct title is featurised once.
+
+    Titles repeat heavily (an advert keeps its title for as long as it is
+    listed), and n-gram features cost far more than moving a row, so the
+    distinct titles are tagged and joined back.  NULL titles never match and
+    stay untagged; a very common title is a skewed join key, which adaptive
+    execution splits.
+    """
+    distinct = df.select(title).where(F.col(title).isNotNull()).distinct()
+    tagged = tag_titles(model, distinct, title, spread=False)
+    return df.join(tagged, title, "left").select(*df.columns, "title_language")
+
+
 def holdout_accuracy(labelled: DataFrame, holdout: Column) -> float:
     """Share of held-out labelled rows tagged with their own label."""
     model = fit_tagger(labelled.filter(~holdout))

@@ -251,4 +251,4 @@ def title_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = language_model.fit_tagger(tables.labelled_titles(spark, data_dir))
     bronze = tables.bronze_listings(spark, data_dir).select("record_id", "title")
-    return language_model.tag_titles(model, bronze).select("record_id", "title_language")
+    return language_model.tag_distinct_titles(model, bronze).select("record_id", "title_language")
