@@ -14,14 +14,15 @@ def spread_for_cpu_work(
     CPU than it costs to move a row (HTML parsing, n-gram features, regex
     parsing of long texts) would then run on a few cores.  The decision is
     taken on ``source`` (default ``df``), which must be a scan or a
-    checkpoint so that counting its partitions runs no job.  When the input
-    already has enough partitions, as a large table does, nothing changes
-    and no shuffle is added.  Streaming inputs are left as they are.
+    checkpoint so that counting its partitions runs no job.  Rows are only
+    moved when the input would keep fewer than half of the cores busy; a
+    large table, with many more partitions than cores, is left as it is and
+    gets no extra shuffle.  Streaming inputs are left as they are.
     """
     if df.isStreaming:
         return df
     source = df if source is None else source
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() >= target:
+    if 2 * source.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

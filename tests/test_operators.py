@@ -329,3 +329,37 @@ def test_imputation_keeps_rows_and_known_values(spark):
         assert changed.count() == 0
         flags = filled.filter(F.col(f"{room}_is_predicted") != F.col(f"{room}_numeric").isNull())
         assert flags.count() == 0
+
+
+def test_approximate_statistics_within_tolerance(spark):
+    from conftest import scale_dir
+    from listinglake.operators import stats
+    from listinglake.plans import listings
+
+    silver = listings.silver(spark, scale_dir("odd"), listings.MARKET_RAW, store=True)
+    approx = {
+        (r["listing_type"], r["area"]): r["distinct_listings"]
+        for r in stats.approx_distinct_listings(silver).collect()
+    }
+    exact_rows = (
+        market.with_filled_area(silver)
+        .withColumn("lid", F.regexp_extract("url", r"listing/([0-9]+)-", 1))
+        .filter(F.col("lid") != "")
+        .groupBy("listing_type", "area")
+        .agg(F.countDistinct("lid").alias("n"))
+        .collect()
+    )
+    exact = {(r["listing_type"], r["area"]): r["n"] for r in exact_rows}
+    assert set(approx) == set(exact)
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= max(2, 0.05 * n)
+    quantiles = stats.approx_price_quantiles(market.sale_rows(silver)).collect()
+    ratios = stats.price_per_m2(market.sale_rows(silver)).select("area", "ratio").toPandas()
+    for r in quantiles:
+        values = sorted(ratios[ratios.area == r["area"]].ratio)
+        assert r["rows"] == len(values)
+        for p, got in ((0.5, r["p50"]), (0.9, r["p90"])):
+            target = math.ceil(p * len(values))
+            slack = max(1, math.ceil(0.01 * len(values)))
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= slack
