@@ -170,15 +170,18 @@ def crawl_health(pages: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def crawl_coverage(pages: DataFrame, targets: DataFrame) -> DataFrame:
-    """Planned pages never fetched successfully, with the last stored status."""
+    """Planned pages never fetched successfully, with the last stored status.
+
+    One aggregate over the stored pages gives, per (target, day, page
+    number), whether any fetch succeeded and the status of the latest one.
+    """
     planned = crawl_manifest(pages, targets)
-    stored = pages.select("target_id", "scrape_date", "page_num", "status", "fetched_at", "page_id")
-    fetched_ok = stored.filter(F.col("status") == 200).select("target_id", "scrape_date", "page_num").distinct()
-    missing = planned.join(fetched_ok, ["target_id", "scrape_date", "page_num"], "left_anti")
-    last = stored.groupBy("target_id", "scrape_date", "page_num").agg(
-        F.max(F.struct("fetched_at", "page_id", "status")).alias("_last")
+    key = ["target_id", "scrape_date", "page_num"]
+    stored = pages.groupBy(*key).agg(
+        F.max((F.col("status") == 200).cast("int")).alias("_ok"),
+        F.max(F.struct("fetched_at", "page_id", "status")).alias("_last"),
     )
-    joined = missing.join(last, ["target_id", "scrape_date", "page_num"], "left")
+    joined = planned.join(stored, key, "left").filter(F.coalesce(F.col("_ok"), F.lit(0)) == 0)
     return joined.select(
         "landing_page_id",
         "page_num",
