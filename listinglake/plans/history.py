@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.operators import history, market, quality, sampling, stats
-from listinglake.operators import features as feat
 from listinglake.plans import sql_fragments as Q
 from listinglake.plans.listings import FEATURE_RAW, MARKET_RAW, silver
 from listinglake.sources import tables
