@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: bronze to silver and gold, card extraction,
+landing and crawl monitors, and scoring of new listings."""
