@@ -112,16 +112,21 @@ def upsert_current_listings(
 def current_listings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Current-state table of adverts, merged from silver one day at a time.
 
-    Days are merged in date order; the last day is then merged a second
-    time, which leaves the table unchanged because the merge is idempotent.
+    The observations are stored once, partitioned by day, so each day's merge
+    reads only that day's partition.  Days are merged in date order; the
+    last day is then merged a second time, which leaves the table unchanged
+    because the merge is idempotent.
     """
     table_dir = table_dir or new_dir(spark, "current_listings")
-    obs = _observations(spark, data_dir).checkpoint(eager=True)
-    days = [r["scrape_date"] for r in obs.select("scrape_date").distinct().orderBy("scrape_date").collect()]
+    obs_dir = f"{table_dir}/_observations"
+    obs = _observations(spark, data_dir).select(*history.CURRENT_COLUMNS[:-1])
+    obs.hint("rebalance", "scrape_date").write.partitionBy("scrape_date").parquet(obs_dir)
+    stored = spark.read.parquet(obs_dir)
+    days = [r["scrape_date"] for r in stored.select("scrape_date").distinct().orderBy("scrape_date").collect()]
     version = -1
     for day in days + days[-1:]:
         version = upsert_current_listings(
-            spark, table_dir, obs.filter(F.col("scrape_date") == F.lit(day)), version + 1
+            spark, table_dir, stored.filter(F.col("scrape_date") == F.lit(day)), version + 1
         )
     return _read_version(spark, table_dir, version)
 
