@@ -50,8 +50,10 @@ def dedup_snapshot(df: DataFrame, order: Sequence[Column] | None = None) -> Data
     The survivor is the first row by ``order``.  The default, the smallest
     record_id, runs as a hash aggregate of key and id (combined on the map
     side, so a hot group of copies collapses before the shuffle) and a semi
-    join back on record_id, which is the bronze key.  Other orders use
-    ``keep_first``.
+    join back on record_id; it needs record_id to be unique in ``df``, as it
+    is in bronze.  Rows that may repeat a record_id (say, stored silver plus
+    a replayed batch) need an explicit ``order``, which uses ``keep_first``
+    on whole rows.
     """
     if order is not None:
         return keep_first(df, SNAPSHOT_KEY, order)

@@ -61,7 +61,9 @@ def merge_into_silver(batch: DataFrame, batch_id: int, silver_dir: str, staging_
         return parts
     stored = _read_or_none(spark, silver_dir, SILVER)
     rows = cleaned if stored is None else _in_partitions(stored, parts).unionByName(cleaned)
-    merged = clean.dedup_snapshot(rows.select(*SILVER_COLUMNS))
+    # Stored rows and a replayed batch can hold the same record_id twice, so
+    # the survivor is chosen on whole rows, not by a join on record_id.
+    merged = clean.dedup_snapshot(rows.select(*SILVER_COLUMNS), order=[F.col("record_id")])
     # Stage first: the merged rows are read from the partitions being replaced.
     stage = f"{staging_dir}/batch={batch_id}"
     merged.write.mode("overwrite").parquet(stage)
