@@ -119,7 +119,7 @@ def test_render_and_extract_round_trip(spark):
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_page_jobs_match_plain_parse(spark, sf):
-    folder = scale_dir("sf0.001").replace("sf0.001", sf)
+    folder = scale_dir(sf)
     pages = pd.read_parquet(f"{folder}/result_pages.parquet")
     targets = pd.read_parquet(f"{folder}/search_targets.parquet").set_index("target_id")
     good = pages[(pages.status == 200) & pages.html.notna()]
