@@ -157,3 +157,14 @@ def test_cleaning_and_gold_run_without_python(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(listings.parse_size(spark, scale_dir(SF)))
     assert "ReadSchema: struct<record_id:bigint,size:string>" in plan
+
+
+def test_validate_bronze_writes_the_quarantine(spark):
+    folder = fresh_dir()
+    flags = history.validate_bronze(spark, scale_dir("odd"), folder)
+    invalid = flags.filter(~F.col("is_valid"))
+    quarantined = spark.read.parquet(folder)
+    assert quarantined.count() == invalid.count() > 0
+    assert quarantined.filter(F.col("is_valid")).count() == 0
+    assert {"bad_type", "no_url", "no_area", "bad_price"} <= set(quarantined.columns)
+    assert rows(quarantined.select("record_id")) == rows(invalid.select("record_id"))

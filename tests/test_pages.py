@@ -142,3 +142,30 @@ def test_page_jobs_match_plain_parse(spark, sf):
     total = health.agg(F.sum("pages"), F.sum("cards")).first()
     numbered_cards = sum(v[0] for k, v in expected_split.items() if int(good.set_index("page_id").loc[k, "page_num"]) >= 1)
     assert (total[0], total[1]) == (len(pages), numbered_cards)
+
+
+def test_page_counts_from_count_paragraphs(spark):
+    # Pages made up for the test: Arabic-Indic digits, no paragraph, a zero count.
+    htmls = [
+        '<p class="results-total">١٢٣ results</p>',
+        '<p class="results-total">12,345 results</p>',
+        "<p>no count here</p>",
+        '<p class="results-total">0 results</p>',
+        '<p class="results-total">many results</p>',
+    ]
+    pages = [(i + 1, 1, "sale", dt.date(2026, 3, 1), 0, "u", 200, None, h) for i, h in enumerate(htmls)]
+    pages.append((9, 1, "sale", dt.date(2026, 3, 1), 0, "u", 500, None, htmls[0]))
+    pages_df = spark.createDataFrame(pages, RESULT_PAGES)
+    targets = spark.createDataFrame(
+        [(1, "sale", "apartment", "cairo", BASE, "/en/for-sale/", 20, None, 2.0)], SEARCH_TARGETS
+    )
+    got = {r["page_id"]: (r["total_results"], r["page_count"]) for r in crawl.page_counts(pages_df, targets).collect()}
+    assert got == {1: (123, 7), 2: (12345, 618), 3: (None, None), 4: (0, 0), 5: (None, None)}
+    manifest = crawl.crawl_manifest(pages_df, targets).collect()
+    # A NULL page cap means 30 pages; failed, empty and count-less pages plan nothing.
+    assert sorted({r["landing_page_id"] for r in manifest}) == [1, 2]
+    assert sum(1 for r in manifest if r["landing_page_id"] == 1) == 7
+    assert sum(1 for r in manifest if r["landing_page_id"] == 2) == 30
+    assert {r["page_url"] for r in manifest if r["landing_page_id"] == 1 and r["page_num"] == 3} == {
+        BASE + "/en/for-sale/?page=3"
+    }
