@@ -168,3 +168,24 @@ def test_validate_bronze_writes_the_quarantine(spark):
     assert quarantined.filter(F.col("is_valid")).count() == 0
     assert {"bad_type", "no_url", "no_area", "bad_price"} <= set(quarantined.columns)
     assert rows(quarantined.select("record_id")) == rows(invalid.select("record_id"))
+
+
+def test_ingest_day_keeps_first_card_per_snapshot_key(spark):
+    folder = fresh_dir()
+    pages = tables.result_pages(spark, scale_dir("odd"))
+    day = sorted(r[0] for r in pages.select("scrape_date").distinct().collect())[1]
+    got = crawl_plans.ingest_day(spark, scale_dir("odd"), day, folder)
+    cards = crawl.extract_listings(
+        pages.filter(F.col("scrape_date") == F.lit(day)), tables.search_targets(spark, scale_dir("odd"))
+    ).toPandas()
+    cards = cards.astype(object).where(cards.notna(), None)
+    keys = ["listing_type", "url", "price"]
+    first = (
+        cards.assign(_k=cards[keys].apply(lambda r: tuple(r), axis=1))
+        .sort_values(["page_id", "card_pos"])
+        .drop_duplicates("_k")
+    )
+    want = [(r.listing_type, r.url, r.price, r.title) for r in first.itertuples()]
+    have = [(r["listing_type"], r["url"], r["price"], r["title"]) for r in got.collect()]
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    assert sorted(have, key=key) == sorted(want, key=key)
