@@ -62,3 +62,13 @@ def test_title_tagger_output(spark):
     )
     tags = {r["record_id"]: r["title_language"] for r in language_model.tag_titles(model_, df).collect()}
     assert tags[1] == tags[2] and tags[3] == tags[4]
+
+
+def test_cross_validation_picks_and_refits_the_best(spark):
+    grid = model.cross_validate_price_model(spark, scale_dir(SF)).collect()
+    assert {(r["num_trees"], r["max_depth"]) for r in grid} == {(t, d) for t in (20, 50) for d in (5, 10, 15)}
+    best = [r for r in grid if r["is_best"]]
+    assert len(best) == 1
+    assert best[0]["cv_rmse"] == min(r["cv_rmse"] for r in grid)
+    assert best[0]["test_r2"] > 0
+    assert all(r["test_rmse"] is None for r in grid if not r["is_best"])
