@@ -27,16 +27,18 @@ class LanguageModel:
     logs: np.ndarray  # log-probability of each n-gram slot in each language
 
 
-def _word_slots(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_slots(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The slot of the n-gram at each byte, the offsets of words, and the words of each text.
 
-    An n-gram starts one byte before its word and may reach into the next.
+    An n-gram starts up to one byte before its word and ends with the space after it.
     """
     low = LOWER[texts.data]
     low = np.concatenate([np.full(1, 32, np.uint8), low, np.full(GRAM, 32, np.uint8)]).astype(np.uint64)
-    grams = np.zeros(len(texts.data), np.uint64)
-    for k in range(GRAM):
-        grams |= low[k : k + len(grams)] << np.uint64(8 * k)
+    grams = low[: len(texts.data)].copy()
+    within = np.ones(len(grams), bool)
+    for k in range(1, GRAM):
+        grams |= np.where(within, low[k : k + len(grams)], 0) << np.uint64(8 * k)
+        within &= low[k : k + len(grams)] > 32
     starts, _, at = texts.words()
     return (mixed(grams) >> np.uint64(64 - SLOT_BITS)).astype(np.int32), np.append(starts, len(grams)), at
 
@@ -47,7 +49,7 @@ def _count_batches(languages: list[str], batches: Iterator[pa.RecordBatch]) -> I
     for batch in batches:
         which = np.array([number.get(x, -1) for x in batch.column("lang").to_pylist()])
         for texts in slices(batch.column("text")):
-            slots, _, _ = _word_slots(texts)
+            slots, _, _ = word_slots(texts)
             of = np.repeat(which[texts.first : texts.first + texts.count], np.diff(texts.offsets))
             for i in np.unique(of[of >= 0]):
                 counts[i] += np.bincount(slots[of == i], minlength=_SIZE)
@@ -92,7 +94,7 @@ def mixtures(texts: Texts, logs: np.ndarray, penalty: float) -> np.ndarray:
     first one, two and so on are compared by their log-likelihood less
     ``penalty`` times the logarithm of the number of words for each language.
     """
-    slots, starts, at = _word_slots(texts)
+    slots, starts, at = word_slots(texts)
     if len(starts) < 2:
         return np.zeros((texts.count, logs.shape[1]))
     words = np.add.reduceat(logs[slots[starts[0] :]], starts[:-1] - starts[0], axis=0)

@@ -17,7 +17,7 @@ from listinglake.llm.tables import stored
 from listinglake.llm.text import slices, worker_state
 from listinglake.operators.ranking import with_position
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 # Up to here, letters are ASCII or precomposed Latin: lower-casing and normal form are simple.
 LATIN_END = "\u0250"
 PUNCTUATION = frozenset(".,;:!?")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.llm import exact_dedup, language_mix, packing, quality, simhash
+from listinglake.llm import exact_dedup, language_mix, lattice, mixing, packing, quality, simhash, toxicity, vectors, wrappers
 from listinglake.llm.tables import fold, read
 
 HELD_OUT = fold("doc_id", 4) == 2
@@ -45,3 +45,37 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     model = language_mix.fit(docs.where(~HELD_OUT).select("doc_id", "lang", "text"))
     return language_mix.identify_languages(docs, model, ["doc_id"]).withColumn("held_out", HELD_OUT)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from three quarters of the labelled ones."""
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.fit(docs, read(spark, data_dir, "labels").where(~HELD_OUT))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.withColumn("held_out", HELD_OUT).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings that are nearly the same."""
+    return vectors.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.extract_main_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """One sampled subword segmentation of every document, decoded again to prove that nothing is lost."""
+    pieces = lattice.load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read(spark, data_dir, "documents")
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    encoded = lattice.encode(docs.withColumn("digest", digest), pieces, ["doc_id", "digest"])
+    decoded = lattice.decode(encoded, pieces)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.xxhash64("decoded") == F.col("digest")).alias("lossless"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model of nine tenths of them."""
+    held_out = fold("doc_id", 10) == 0
+    return mixing.score_texts(read(spark, data_dir, "documents"), ~held_out).withColumn("held_out", held_out)

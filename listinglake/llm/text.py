@@ -56,6 +56,7 @@ class Texts:
     def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int):
         self.data, self.offsets, self.first = data, offsets, first
         self.count = len(offsets) - 1
+        self._prefixes: dict[bool, np.ndarray] = {}
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end byte of every word, and the offsets of each text's words."""
@@ -74,10 +75,13 @@ class Texts:
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
         """64-bit hashes of byte spans; equal bytes give equal hashes anywhere."""
         power, inverse = _powers(len(self.data) + 1)
-        codes = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-        codes = codes[LOWER] if lower else codes
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(codes[self.data] * power[: len(self.data)], out=total[1:])
+        if lower not in self._prefixes:
+            codes = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+            codes = codes[LOWER] if lower else codes
+            total = np.zeros(len(self.data) + 1, np.uint64)
+            np.cumsum(codes[self.data] * power[: len(self.data)], out=total[1:])
+            self._prefixes[lower] = total
+        total = self._prefixes[lower]
         return mixed((total[ends] - total[starts]) * inverse[starts])
 
 
