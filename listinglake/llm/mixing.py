@@ -225,7 +225,8 @@ def fit_mixer(sample: pa.Array, words: np.ndarray, counts: np.ndarray, masses: n
     for texts in slices(sample):
         tokens, at = tokens_of(texts)
         style = styles_of(texts, styles)
-        seen += [(n, b, c) for _, n, b, c in _decisions(tokens, at, _lookup(words, counts, tokens), style)]
+        for _, n, b, c in _decisions(tokens, at, _lookup(words, counts, tokens), style):
+            seen.append((n.astype(np.int8), b.astype(np.int8), *(x.astype(np.int32) for x in _slots(n, c))))
         starts, ends, _ = texts.words()
         _, first = np.unique(texts.span_hashes(starts, ends), return_index=True)
         spelt.append((texts, starts[first], ends[first], style[tokens != END][first]))
@@ -243,10 +244,9 @@ def fit_mixer(sample: pa.Array, words: np.ndarray, counts: np.ndarray, masses: n
     singles = (pairs.sum(1) + 0.5) / (pairs.sum((1, 2)) + 0.5 * size)[:, None]
     pairs = (pairs + 5 * singles[:, None]) / (pairs.sum(2, keepdims=True) + 5)
     spelling = np.log((triples + 2 * pairs[:, None]) / (triples.sum(3, keepdims=True) + 2)).astype(np.float32)
-    node, bit = (np.concatenate([s[k] for s in seen] or [np.zeros(0, np.int64)]) for k in (0, 1))
-    contexts = [np.concatenate([s[2][i] for s in seen] or [np.zeros(0, np.int64)]) for i in range(PREDICTORS)]
-    slots = _slots(node, contexts)
-    filling = mixed(np.arange(len(node), dtype=np.uint64) // np.uint64(512)) % np.uint64(3) > 0
+    node, bit, *slots = (np.concatenate([np.zeros(0, np.int8), *(s[k] for s in seen)]) for k in range(2 + PREDICTORS))
+    del seen
+    filling = np.repeat(mixed(np.arange(len(node) // 512 + 1, dtype=np.uint64)) % np.uint64(3) > 0, 512)[: len(node)]
     ones = (np.bincount(node[filling], bit[filling], 64) + 0.5) / (np.bincount(node[filling], minlength=64) + 1)
     tables = np.zeros((PREDICTORS, 1 << TABLE_BITS), np.float32)
     for i, slot in enumerate(slots):
@@ -260,7 +260,7 @@ def fit_mixer(sample: pa.Array, words: np.ndarray, counts: np.ndarray, masses: n
     told = np.ones((64, LEVELS)) * 20
     refined *= told
     learning = np.flatnonzero(~filling)
-    inputs = np.column_stack([tables[i][slots[i][learning]] for i in range(PREDICTORS)])
+    inputs = np.column_stack([tables[i][slots[i][learning].astype(np.int64)] for i in range(PREDICTORS)])
     for a in range(0, len(learning), 512):
         n, x, y = node[learning[a : a + 512]], inputs[a : a + 512], bit[learning[a : a + 512]]
         odds = (weights[n] * x).sum(1)
@@ -316,7 +316,7 @@ def _scores(mixer: Mixer, total: int, kinds: int, texts: pa.Table, counts: pa.Ta
     return pa.table([texts["id"], *whole, pa.array(rows[:, 3]), pa.array(rows[:, 4])], names=["id", "n_tokens", "n_known", "n_bytes", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, training: Column, most: int = 1500, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, most: int = 600, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10-probability of every whole text under a model of the ``training`` rows.
 
     Word counts cover the whole corpus and are never gathered in one place:
