@@ -47,9 +47,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and place it in sequences of 2,048 tokens."""
+    """Tokenise what is left, with 16-bit token ids, and place it in sequences of 2,048 tokens."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer_file))
+    return packing.pack(packing.token_pieces(docs, tokenizer_file, id_bytes=2))
 
 
 STAGES = [

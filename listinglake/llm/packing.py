@@ -68,7 +68,7 @@ class WordTokens(dict):
         return [b"".join(map(self.__getitem__, t.split())) for t in texts]
 
 
-def _piece_batches(definition: str, end_id: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_batches(definition: str, end_id: int, size: int, id_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     state, key = worker_state(), ("tokens", hash(definition))
     if key not in state:
         state[key] = WordTokens(definition)
@@ -80,12 +80,15 @@ def _piece_batches(definition: str, end_id: int, size: int, batches: Iterator[pa
             rows, starts, pieces, totals = [], [], [], []
             for i, ids in enumerate(tokens.ids([data[a:b] for a, b in zip(edges, edges[1:])])):
                 ids += end
-                at = range(0, len(ids), 4 * size)
+                total = len(ids) // 4
+                if id_bytes != 4:
+                    ids = np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}").tobytes()
+                at = range(0, len(ids), id_bytes * size)
                 rows += [part.first + i] * len(at)
-                starts += [x // 4 for x in at]
-                pieces += [ids[x : x + 4 * size] for x in at]
-                totals += [len(ids) // 4] * len(at)
-            lengths = pa.array([len(p) // 4 for p in pieces], pa.int64())
+                starts += [x // id_bytes for x in at]
+                pieces += [ids[x : x + id_bytes * size] for x in at]
+                totals += [total] * len(at)
+            lengths = pa.array([len(p) // id_bytes for p in pieces], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), lengths, pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())],
                 names=["id", "start", "length", "ids", "doc_tokens"],
@@ -93,19 +96,26 @@ def _piece_batches(definition: str, end_id: int, size: int, batches: Iterator[pa
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    size: int = 2048,
+    end_id: int = 1,
+    id_bytes: int = 4,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Tokenised documents, cut where they exceed ``size`` tokens.
 
     Every document ends with ``end_id``; one with NULL or empty text is that
     id alone.  Returns per piece: the document's id, ``start`` (its tokens
-    before the piece), ``length``, ``ids`` (little-endian unsigned 32-bit
-    token ids) and ``doc_tokens``.  The tokenizer's file is read here and sent
+    before the piece), ``length``, ``ids`` (token ids as
+    little-endian unsigned numbers of ``id_bytes`` bytes; two are enough for a
+    vocabulary below 65,536) and ``doc_tokens``.  The tokenizer's file is read here and sent
     to the tasks.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    run = partial(_piece_batches, Path(tokenizer_file).read_text(), end_id, size)
+    run = partial(_piece_batches, Path(tokenizer_file).read_text(), end_id, size, id_bytes)
     rows = source.mapInArrow(run, f"id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint")
     return rows.withColumnRenamed("id", id_col)
 
