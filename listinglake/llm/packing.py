@@ -17,7 +17,7 @@ from listinglake.llm.tables import stored
 from listinglake.llm.text import slices, worker_state
 from listinglake.operators.ranking import with_position
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 200_000
 # Up to here, letters are ASCII or precomposed Latin: lower-casing and normal form are simple.
 LATIN_END = "\u0250"
 PUNCTUATION = frozenset(".,;:!?")
@@ -74,25 +74,29 @@ def _piece_batches(definition: str, end_id: int, size: int, id_bytes: int, batch
         state[key] = WordTokens(definition)
     tokens = state[key]
     end = np.array([end_id], "<u4").tobytes()
-    for batch in batches:
-        for part in slices(batch.column(1)):
-            edges, data = part.offsets.tolist(), part.data.tobytes()
-            rows, starts, pieces, totals = [], [], [], []
-            for i, ids in enumerate(tokens.ids([data[a:b] for a, b in zip(edges, edges[1:])])):
-                ids += end
-                total = len(ids) // 4
-                if id_bytes != 4:
-                    ids = np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}").tobytes()
-                at = range(0, len(ids), id_bytes * size)
-                rows += [part.first + i] * len(at)
-                starts += [x // id_bytes for x in at]
-                pieces += [ids[x : x + id_bytes * size] for x in at]
-                totals += [total] * len(at)
-            lengths = pa.array([len(p) // id_bytes for p in pieces], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), lengths, pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())],
-                names=["id", "start", "length", "ids", "doc_tokens"],
-            )
+    try:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                edges, data = part.offsets.tolist(), part.data.tobytes()
+                rows, starts, pieces, totals = [], [], [], []
+                for i, ids in enumerate(tokens.ids([data[a:b] for a, b in zip(edges, edges[1:])])):
+                    ids += end
+                    total = len(ids) // 4
+                    if id_bytes != 4:
+                        ids = np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}").tobytes()
+                    at = range(0, len(ids), id_bytes * size)
+                    rows += [part.first + i] * len(at)
+                    starts += [x // id_bytes for x in at]
+                    pieces += [ids[x : x + id_bytes * size] for x in at]
+                    totals += [total] * len(at)
+                lengths = pa.array([len(p) // id_bytes for p in pieces], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), lengths, pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())],
+                    names=["id", "start", "length", "ids", "doc_tokens"],
+                )
+    finally:  # the worker lives on; its memory is for the next task
+        tokens.clear()
+        tokens.pieces.clear()
 
 
 def token_pieces(
