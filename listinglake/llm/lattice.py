@@ -15,7 +15,7 @@ from listinglake.llm.text import Texts, mixed, slices, worker_state
 
 BYTE_LOG = -25.0  # single bytes are used where no piece fits
 SPACE = 32
-SLICE = 4 << 20  # bytes; larger slices share more lattices
+SLICE = 1 << 20  # bytes; larger slices share more lattices, but leave the processor cache
 
 
 @dataclass
@@ -64,6 +64,8 @@ class _Index:
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], ids[order]
         self.lengths = np.unique(ends - starts)
+        self.single = np.zeros(256, bool)  # bytes that are a piece
+        self.single[[pieces.texts[i][0] for i in ids if len(pieces.texts[i]) == 1]] = True
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[hashes >> np.uint64(44)] = True
 
@@ -96,16 +98,18 @@ def _segmented(data: np.ndarray, starts: np.ndarray, seeds: np.ndarray, pieces:
     node_unit = np.repeat(np.arange(len(size)), size)
     depth = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + 1
     end_byte, node = begin[node_unit] + depth, base[node_unit] + depth
-    edges = [(node, node - 1, pieces.bytes_[data[end_byte - 1]], np.full(len(node), BYTE_LOG), depth)]
+    # A single byte is an edge of its own where no piece is that byte.
+    lone = np.flatnonzero(~index.single[data[end_byte - 1]])
+    edges = [(node[lone], np.ones(len(lone), np.int64), pieces.bytes_[data[end_byte[lone] - 1]], np.full(len(lone), BYTE_LOG), depth[lone])]
     for length in index.lengths:
         fits = np.flatnonzero(depth >= length)
         hit, ids = index.find(text.span_hashes(end_byte[fits] - length, end_byte[fits], lower=False))
         hit = fits[hit]
-        edges.append((node[hit], node[hit] - length, ids, pieces.logs[ids], depth[hit]))
-    to, source, piece, log, level = (np.concatenate(x) for x in zip(*edges))
-    order = np.lexsort((to, level))
-    to, source, piece, log = to[order], source[order], piece[order], log[order]
+        edges.append((node[hit], np.full(len(hit), length), ids, pieces.logs[ids], depth[hit]))
+    to, length, piece, log, level = (np.concatenate(x) for x in zip(*edges))
     total = np.zeros(int((size + 1).sum()))
+    order = np.argsort((level * len(total) + to) * 64 + length)  # shallow nodes first; no two edges are alike
+    to, source, piece, log = to[order], (to - length)[order], piece[order], log[order]
     levels = np.append(0, np.cumsum(np.bincount(level)[1:])) if len(level) else np.zeros(1, int)
     for a, b in zip(levels[:-1], levels[1:]):
         value = total[source[a:b]] + log[a:b]
@@ -113,11 +117,10 @@ def _segmented(data: np.ndarray, starts: np.ndarray, seeds: np.ndarray, pieces:
         top = np.maximum.reduceat(value, new)
         spread = np.repeat(top, np.diff(np.append(new, b - a)))
         total[to[a:b][new]] = top + np.log(np.add.reduceat(np.exp(value - spread), new))
-    order = np.argsort(to, kind="stable")
-    to, source, piece, log = to[order], source[order], piece[order], log[order]
     share = np.cumsum(np.exp(total[source] + log - total[to]))
-    after = np.cumsum(np.bincount(to, minlength=len(total)))  # edges into each node and those before it
-    last, before = after - 1, np.append(0.0, share)[np.append(0, after[:-1])]
+    new = np.flatnonzero(np.append(True, to[1:] != to[:-1])) if len(to) else np.zeros(0, int)
+    last, before = np.zeros(len(total), np.int64), np.zeros(len(total))
+    last[to[new]], before[to[new]] = np.append(new[1:], len(to)) - 1, np.append(0.0, share)[new]
     at, stop = base[unit] + size[unit], base[unit]
     live, steps = np.argsort(unit, kind="stable"), []  # equal units side by side, for the memory's sake
     while len(live):
@@ -143,7 +146,7 @@ def _encode_batches(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterat
     index = state["piece index"]
     for batch in batches:
         keys = batch.column("_key").to_numpy().view(np.uint64)
-        lists = []
+        kept = batch.drop_columns(["_key", "_text"])
         for texts in slices(batch.column("_text"), SLICE):
             # A space before each text, as the vocabulary expects; it also keeps texts apart.
             data = np.insert(texts.data, texts.offsets[:-1], SPACE)
@@ -156,10 +159,9 @@ def _encode_batches(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterat
             per_text = np.bincount(text, counts, texts.count).astype(np.int64)
             ids = ids[~np.repeat(empty, per_text)]
             per_text[empty] = 0
-            lists.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_text)), pa.int32()), pa.array(ids)))
-        columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in ("_key", "_text")}
-        columns["piece_ids"] = pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
-        yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_text)), pa.int32()), pa.array(ids))
+            own = kept.slice(texts.first, texts.count)
+            yield pa.RecordBatch.from_arrays([*own.columns, lists], names=[*own.schema.names, "piece_ids"])
 
 
 def encode(docs: DataFrame, pieces: Pieces, keep: list[str], key_col: str = "doc_id", text_col: str = "text", seed: int = 0) -> DataFrame:
@@ -176,8 +178,8 @@ def encode(docs: DataFrame, pieces: Pieces, keep: list[str], key_col: str = "doc
 def _decode_batches(texts: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("piece_ids")
-        flat, edges = ids.flatten().to_pylist(), (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
-        text = [b"".join(map(texts.__getitem__, flat[a:b]))[1:].decode() for a, b in zip(edges, edges[1:])]
+        flat, edges = ids.flatten().to_numpy(), (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
+        text = [b"".join(map(texts.__getitem__, flat[a:b].tolist()))[1:].decode() for a, b in zip(edges, edges[1:])]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.string())], names=[*batch.schema.names, "decoded"])
 
 
