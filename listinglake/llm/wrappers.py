@@ -203,9 +203,11 @@ def main_text(html: str, root: str) -> str:
         elif tag not in INLINE:
             end_block()
         if kind == "open" and tag not in VOID:
-            names = [s[0] for s in stack]
-            if tag in CLOSED_BY_NEXT and tag in names[-4:]:
-                del stack[len(names) - 1 - names[::-1].index(tag) :]
+            # A block ends the paragraph it follows, an item the item before it.
+            block = max((k for k, s in enumerate(stack) if s[0] not in INLINE), default=None)
+            last = None if block is None or tag in INLINE else stack[block][0]
+            if last == "p" or last == tag in CLOSED_BY_NEXT:
+                del stack[block:]
                 _, within, hidden = stack[-1] if stack else ("", inside is None, False)
             starts = inside is not None and inside[i]
             outer = tag == "header" and not within
