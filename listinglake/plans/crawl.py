@@ -134,16 +134,15 @@ def ingest_days(
 ) -> DataFrame:
     """Stored pages of the given days (all days if None) into bronze and silver.
 
-    Both layers are written with dynamic partition overwrite, so rerunning a
-    day, or running it after a failed attempt, replaces exactly that day's
-    partitions.  Returns the silver rows of those days.
+    Rerunning a day, or running it after a failed attempt, replaces exactly
+    that day in both layers.  Returns the silver rows of those days.
     """
     pages = _pages(spark, data_dir)
     if run_dates is not None:
         pages = pages.filter(F.col("scrape_date").isin([F.lit(d).cast("date") for d in run_dates]))
     bronze_dir, silver_dir = f"{lake_dir}/bronze", f"{lake_dir}/silver"
     extracted = crawl.extract_listings(pages, _targets(spark, data_dir))
-    lake.write_bronze(extracted.select(*EXTRACTED_BRONZE.fieldNames()), bronze_dir)
+    lake.write_bronze(extracted.select(*EXTRACTED_BRONZE.fieldNames()), bronze_dir, run_dates)
     landed = lake.read_bronze(spark, bronze_dir, EXTRACTED_BRONZE)
     if run_dates is not None:
         landed = landed.filter(F.col("scrape_date").isin([F.lit(d).cast("date") for d in run_dates]))
@@ -151,7 +150,7 @@ def ingest_days(
         landed, order=[F.col("page_id"), F.col("card_pos")], carry=["page_id", "card_pos"]
     )
     silver = silver.select(*INGEST_COLUMNS, "title_language")
-    lake.write_silver(silver, silver_dir)
+    lake.write_silver(silver, silver_dir, run_dates)
     stored = spark.read.parquet(silver_dir)
     if run_dates is not None:
         stored = stored.filter(F.col("scrape_date").isin([F.lit(d).cast("date") for d in run_dates]))

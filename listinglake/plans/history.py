@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listinglake.operators import history, market, quality, sampling, stats
 from listinglake.plans import sql_fragments as Q
 from listinglake.plans.listings import FEATURE_RAW, MARKET_RAW, silver
-from listinglake.sources import tables
+from listinglake.sources import lake, tables
 from listinglake.sources.workspace import new_dir
 
 
@@ -90,45 +90,30 @@ CURRENT_LISTINGS_SQL = (
 )
 
 
-def _read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/version={version:06d}")
+def upsert_current_listings(spark: SparkSession, table_dir: str, incoming: DataFrame) -> DataFrame:
+    """Merge observations into the stored current-state table and return it.
 
-
-def upsert_current_listings(
-    spark: SparkSession, table_dir: str, incoming: DataFrame, version: int
-) -> int:
-    """Merge one batch of observations into the stored current-state table.
-
-    Each merge writes a new version folder next to the previous ones, so a
-    failed merge leaves the last good version readable and nothing is
-    overwritten in place.  Returns the version written.
+    Each merge writes a version next to the earlier ones, so a failed merge
+    leaves the last good version readable.  The merge does not depend on
+    order and a replay changes nothing, so late days need no special care.
     """
-    state = _read_version(spark, table_dir, version - 1) if version > 0 else None
-    merged = history.merge_current(state, history.as_current_rows(incoming))
-    merged.write.mode("overwrite").parquet(f"{table_dir}/version={version:06d}")
-    return version
+    stored = lake.read_or_none(spark, f"{table_dir}/_versions", "version long")
+    version = 0 if stored is None else stored.count()
+    state = spark.read.parquet(f"{table_dir}/version={version - 1:06d}") if version else None
+    path = f"{table_dir}/version={version:06d}"
+    history.merge_current(state, history.as_current_rows(incoming)).write.mode("overwrite").parquet(path)
+    # A version counts once it is complete.
+    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table_dir}/_versions")
+    return spark.read.parquet(path)
 
 
 def current_listings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Current-state table of adverts, merged from silver one day at a time.
+    """Current-state table of adverts, brought up to date in one merge.
 
-    The observations are stored once, partitioned by day, so each day's merge
-    reads only that day's partition.  Days are merged in date order; the
-    last day is then merged a second time, which leaves the table unchanged
-    because the merge is idempotent.
+    Run again on the same folder, it adds what is new and keeps the rest.
     """
     table_dir = table_dir or new_dir(spark, "current_listings")
-    obs_dir = f"{table_dir}/_observations"
-    obs = _observations(spark, data_dir).select(*history.CURRENT_COLUMNS[:-1])
-    obs.hint("rebalance", "scrape_date").write.partitionBy("scrape_date").parquet(obs_dir)
-    stored = spark.read.parquet(obs_dir)
-    days = [r["scrape_date"] for r in stored.select("scrape_date").distinct().orderBy("scrape_date").collect()]
-    version = -1
-    for day in days + days[-1:]:
-        version = upsert_current_listings(
-            spark, table_dir, stored.filter(F.col("scrape_date") == F.lit(day)), version + 1
-        )
-    return _read_version(spark, table_dir, version)
+    return upsert_current_listings(spark, table_dir, _observations(spark, data_dir))
 
 
 # --- bronze quality ----------------------------------------------------------
@@ -158,13 +143,7 @@ def validate_bronze(spark: SparkSession, data_dir: str, quarantine_dir: str | No
     # Flags are cheap expressions: the returned rows rescan bronze rather
     # than storing every flagged row a second time.
     flagged = quality.validation_flags(tables.bronze_listings(spark, data_dir))
-    (
-        flagged.filter(~F.col("is_valid"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("listing_type", "scrape_date")
-        .parquet(quarantine_dir)
-    )
+    lake.replace_days(flagged.filter(~F.col("is_valid")), quarantine_dir, "parquet")
     return flagged.select("record_id", *quality.FLAG_COLUMNS, "is_valid")
 
 

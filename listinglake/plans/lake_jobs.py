@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,16 +71,15 @@ BACKFILL_SILVER_SQL = (
 
 def completed_days(spark: SparkSession, progress_dir: str) -> set[dt.date]:
     """Days a backfill has already written as a whole."""
-    try:
-        done = spark.read.schema("scrape_date date, rows long").parquet(progress_dir)
-    except AnalysisException:
+    done = lake.read_or_none(spark, progress_dir, "scrape_date date, rows long")
+    if done is None:
         return set()
     return {r["scrape_date"] for r in done.select("scrape_date").distinct().collect()}
 
 
 def _backfill_day(spark, bronze, day, silver_dir, progress_dir) -> dt.date:
     day_rows = bronze.filter(F.col("scrape_date") == F.lit(day))
-    lake.write_silver(clean.clean_listings(day_rows), silver_dir)
+    lake.write_silver(clean.clean_listings(day_rows), silver_dir, [day])
     # The marker of a day is written only after its silver partitions are
     # committed, each day in a folder of its own.
     marker = spark.createDataFrame([(0,)], "rows long")
@@ -98,7 +96,10 @@ def backfill_silver_days(
     progress_dir: str,
     parallel_days: int = 4,
 ) -> list[dt.date]:
-    """Rebuild silver day by day, skipping days a previous run completed.
+    """Rebuild silver day by day; a run that was stopped goes on where it stood.
+
+    Progress belongs to one run.  Once all its days are written the run is
+    closed, and the next one rebuilds every day, late rows included.
 
     Each day is one write with dynamic partition overwrite, so a day is
     replaced as a whole or not at all; only after that commit is the day
@@ -108,13 +109,18 @@ def backfill_silver_days(
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    done = completed_days(spark, progress_dir)
+    closed = lake.read_or_none(spark, f"{progress_dir}/closed", "run long")
+    run = 0 if closed is None else closed.count()
+    run_dir = f"{progress_dir}/run={run}"
+    done = completed_days(spark, run_dir)
     todo = [d for d in days if d not in done]
     with ThreadPoolExecutor(max_workers=max(1, parallel_days)) as pool:
         futures = [
-            pool.submit(_backfill_day, spark, bronze, day, silver_dir, progress_dir) for day in todo
+            pool.submit(_backfill_day, spark, bronze, day, silver_dir, run_dir) for day in todo
         ]
-        return [f.result() for f in futures]
+        written = [f.result() for f in futures]
+    spark.createDataFrame([(run,)], "run long").write.mode("append").parquet(f"{progress_dir}/closed")
+    return written
 
 
 def backfill_silver(
@@ -136,3 +142,25 @@ def backfill_silver(
     silver_dir, progress_dir = f"{lake_dir}/silver", f"{lake_dir}/_progress"
     backfill_silver_days(spark, bronze, days, silver_dir, progress_dir)
     return lake.read_silver(spark, silver_dir, None, start_date, end_date).select(*BACKFILL_COLUMNS)
+
+
+def clean_landed_day(
+    spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None, lake_dir: str | None = None
+) -> DataFrame:
+    """The daily clean job: one run date's landed files, sale and rent, into that day of silver.
+
+    Without a date the latest one in bronze is taken, and without a lake
+    folder bronze is landed first.  Damaged lines are logged and left out.
+    """
+    bronze = tables.bronze_listings(spark, data_dir)
+    if run_date is None:
+        run_date = bronze.agg(F.max("scrape_date")).collect()[0][0]
+    if lake_dir is None:
+        lake_dir = new_dir(spark, "lake")
+        day = bronze.filter(F.col("scrape_date") == F.lit(run_date).cast("date"))
+        lake.write_bronze(day, f"{lake_dir}/bronze", [run_date])
+    landed, damaged = lake.read_bronze_day(spark, f"{lake_dir}/bronze", run_date)
+    for r in damaged.groupBy(*lake.PARTITION_COLUMNS).count().collect():
+        log.warning("clean: %d damaged lines in %s, %s", r["count"], r["listing_type"], r["scrape_date"])
+    lake.write_silver(clean.clean_listings(landed), f"{lake_dir}/silver", [run_date])
+    return lake.read_silver(spark, f"{lake_dir}/silver", None, run_date, run_date)

@@ -5,19 +5,23 @@
 * Silver: Parquet, partitioned the same way.
 * Gold: small Parquet tables, replaced whole, plus one-file CSV exports.
 
-Day-level writes use dynamic partition overwrite, so rerunning a day
-replaces exactly that day's partitions and never appends it twice.
+Day-level writes replace whole days: rerunning a day never appends it twice,
+and rows that are gone from its input are gone from the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listinglake.sources.schemas import BRONZE, SILVER
+from listinglake.sources.workspace import checkpointed, new_dir
 
 PARTITION_COLUMNS = ["listing_type", "scrape_date"]
 
@@ -25,12 +29,62 @@ PARTITION_COLUMNS = ["listing_type", "scrape_date"]
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _partitioned_writer(df: DataFrame, mode: str):
-    writer = df.write.partitionBy(*PARTITION_COLUMNS)
-    if mode == "overwrite":
-        # Only the partitions present in ``df`` are replaced.
-        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.mode(mode)
+def read_or_none(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """A Parquet table, or None if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _stored_partitions(spark: SparkSession, path: str, file_format: str) -> set[tuple]:
+    """The (listing_type, scrape_date) values that a table has rows of."""
+    try:
+        table = spark.read.schema("listing_type string, scrape_date date").format(file_format).load(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {tuple(r) for r in table.select(*PARTITION_COLUMNS).distinct().collect()}
+
+
+def replace_days(df: DataFrame, path: str, file_format: str, days: Sequence[dt.date | str] | None = None, **options) -> None:
+    """Replace whole days of a table partitioned by type and day: those of ``df`` and ``days``.
+
+    A dynamic overwrite touches only partitions that the new rows have.  A
+    partition of a replaced day that has no rows any more is therefore
+    overwritten with an empty one.  On a rerun the rows are staged first, so
+    that they are computed once.
+    """
+    spark = df.sparkSession
+    before = _stored_partitions(spark, path, file_format)
+    if before:
+        stage = new_dir(spark, "stage")
+        df.write.parquet(stage)
+        df = spark.read.schema(df.schema).parquet(stage)
+        new = {tuple(r) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}
+        replaced = {str(day) for _, day in new} | {str(day) for day in days or ()}
+        before = {p for p in before - new if str(p[1]) in replaced}
+    write_partitions(df, path, file_format, **options)
+    empty = df.drop(*PARTITION_COLUMNS).limit(0)
+    for listing_type, day in sorted(before, key=str):
+        folder = f"{path}/listing_type={quote(str(listing_type))}/scrape_date={day}"
+        empty.write.mode("overwrite").format(file_format).save(folder)
+
+
+def write_partitions(df: DataFrame, path: str, file_format: str, **options) -> None:
+    """Replace exactly the partitions that ``df`` has rows of."""
+    (
+        _cluster_by_partition(df)
+        .write.partitionBy(*PARTITION_COLUMNS)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**options)
+        .format(file_format)
+        .save(path)
+    )
 
 
 def _cluster_by_partition(df: DataFrame) -> DataFrame:
@@ -45,38 +99,47 @@ def _cluster_by_partition(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS)
 
 
-def write_bronze(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Land bronze rows as JSON Lines per listing type and day.
+def write_bronze(df: DataFrame, path: str, days: Sequence[dt.date | str] | None = None) -> None:
+    """Land bronze rows as JSON Lines per listing type and day (see ``replace_days``).
 
     Non-ASCII text is written as is; NULL fields are omitted and read back as
     NULL.
     """
-    (
-        _partitioned_writer(_cluster_by_partition(df), mode)
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .option("encoding", "UTF-8")
-        .json(path)
-    )
+    replace_days(df, path, "json", days, timestampFormat=JSON_TIMESTAMP_FORMAT, encoding="UTF-8")
 
 
 def read_bronze(spark: SparkSession, path: str, schema: StructType = BRONZE) -> DataFrame:
-    """Read landed bronze with its explicit schema (no inference pass)."""
+    """Read landed bronze with its explicit schema (no inference pass).
+
+    The library wrote these files, so a damaged line is an error; see
+    ``read_bronze_day`` for a way to skip and report such lines.
+    """
     return (
         spark.read.schema(schema)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .json(path)
         .select(*schema.fieldNames())
     )
 
 
-def write_silver(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write cleaned rows into the date-partitioned silver table.
+def read_bronze_day(spark: SparkSession, path: str, day: dt.date | str, schema: StructType = BRONZE) -> tuple[DataFrame, DataFrame]:
+    """One day's landed rows, and the damaged lines among its files."""
+    rows = (
+        spark.read.schema(StructType(schema.fields).add("_damaged", "string"))
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .option("columnNameOfCorruptRecord", "_damaged")
+        .json(path)
+        .filter(F.col("scrape_date") == F.lit(day).cast("date"))
+    )
+    rows = checkpointed(rows)  # parsed once for both
+    good = rows.filter(F.col("_damaged").isNull()).select(*schema.fieldNames())
+    return good, rows.filter(F.col("_damaged").isNotNull()).select(*PARTITION_COLUMNS, "_damaged")
 
-    ``overwrite`` replaces only the (listing_type, scrape_date) partitions in
-    ``df``; ``append`` adds files.
-    """
-    _partitioned_writer(_cluster_by_partition(df), mode).parquet(path)
+
+def write_silver(df: DataFrame, path: str, days: Sequence[dt.date | str] | None = None) -> None:
+    """Write cleaned rows into the date-partitioned silver table (see ``replace_days``)."""
+    replace_days(df, path, "parquet", days)
 
 
 def read_silver(
@@ -121,6 +184,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("nullValue", "")
         .csv(path)

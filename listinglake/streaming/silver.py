@@ -17,7 +17,8 @@ sums, so only the touched days are re-aggregated.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,42 +33,41 @@ PARTIALS_DDL = (
 )
 
 
-def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _touched(batch: DataFrame) -> list[tuple]:
     """(listing_type, scrape_date) partitions of a batch: types x days, small."""
     return [tuple(r) for r in batch.select("listing_type", "scrape_date").distinct().collect()]
 
 
 def _in_partitions(df: DataFrame, parts: list[tuple]) -> DataFrame:
-    cond = None
-    for listing_type, day in parts:
-        one = (F.col("listing_type") == listing_type) & (F.col("scrape_date") == F.lit(day))
-        cond = one if cond is None else cond | one
-    return df.filter(cond)
+    wanted = df.sparkSession.createDataFrame(parts, "listing_type string, scrape_date date")
+    days = sorted({day for _, day in parts if day is not None})
+    return df.filter(F.col("scrape_date").isin(days)).join(F.broadcast(wanted), lake.PARTITION_COLUMNS, "left_semi")
 
 
 def merge_into_silver(batch: DataFrame, batch_id: int, silver_dir: str, staging_dir: str) -> list[tuple]:
     """Merge one micro-batch of bronze rows into silver; return touched partitions."""
     spark = batch.sparkSession
+    stage = f"{staging_dir}/batch={batch_id}"
+    staged = lake.read_or_none(spark, stage, SILVER)
+    if staged is not None:
+        # A stage is written whole or not at all.  If this batch has one, the
+        # run may have stopped while replacing partitions: publish it again
+        # instead of merging with partitions that may be missing.
+        lake.write_partitions(staged.select(*SILVER_COLUMNS), silver_dir, "parquet")
+        return _touched(staged)
     cleaned = clean.clean_listings(batch)
     parts = _touched(cleaned)
     if not parts:
         return parts
-    stored = _read_or_none(spark, silver_dir, SILVER)
+    stored = lake.read_or_none(spark, silver_dir, SILVER)
     rows = cleaned if stored is None else _in_partitions(stored, parts).unionByName(cleaned)
     # Stored rows and a replayed batch can hold the same record_id twice, so
     # the survivor is chosen on whole rows, not by a join on record_id.
     merged = clean.dedup_snapshot(rows.select(*SILVER_COLUMNS), order=[F.col("record_id")])
     # Stage first: the merged rows are read from the partitions being replaced.
-    stage = f"{staging_dir}/batch={batch_id}"
     merged.write.mode("overwrite").parquet(stage)
-    lake.write_silver(spark.read.schema(SILVER).parquet(stage).select(*SILVER_COLUMNS), silver_dir)
+    staged = spark.read.schema(SILVER).parquet(stage).select(*SILVER_COLUMNS)
+    lake.write_partitions(staged, silver_dir, "parquet")
     return parts
 
 
@@ -127,7 +127,7 @@ class SilverSink:
             return
         spark = batch.sparkSession
         touched = _in_partitions(spark.read.schema(SILVER).parquet(self.silver_dir), parts)
-        lake.write_silver(market_partials(touched), self.partials_dir)
+        lake.write_partitions(market_partials(touched), self.partials_dir, "parquet")
         if self.gold_dir is not None:
             partials = spark.read.schema(PARTIALS_DDL).parquet(self.partials_dir)
             lake.write_gold(gold_from_partials(partials), self.gold_dir)
@@ -142,7 +142,12 @@ def start_silver_stream(
     gold_dir: str | None = None,
     available_now: bool = True,
 ):
-    """Start the bronze-to-silver stream; progress is kept in ``checkpoint_dir``."""
+    """Start the bronze-to-silver stream; progress is kept in ``checkpoint_dir``.
+
+    Batch numbers are those of the checkpoint, so each checkpoint has its own
+    stages.
+    """
+    staging_dir = f"{staging_dir}/{md5(checkpoint_dir.encode()).hexdigest()[:12]}"
     writer = bronze_stream.writeStream.foreachBatch(
         SilverSink(silver_dir, staging_dir, partials_dir, gold_dir)
     ).option("checkpointLocation", checkpoint_dir)

@@ -5,23 +5,12 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
 import pytest
 
-TABLES = ["bronze_listings", "result_pages", "search_targets", "labelled_titles"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
+from table_checks import TABLES, scale_dir
 
 @pytest.fixture(scope="session")
 def spark():
@@ -59,50 +48,3 @@ def duck():
         return cons[sf]
 
     return get
-
-
-def _normal(v):
-    if v is None:
-        return None
-    try:
-        import pandas as pd
-
-        if v is pd.NaT or (not isinstance(v, (list, tuple)) and pd.isna(v)):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "to_pydatetime"):
-        v = v.to_pydatetime()
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        if v.time() == dt.time(0):
-            return v.date().isoformat()
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, bool) or type(v).__name__ == "bool_":
-        return bool(v)
-    if isinstance(v, float) or type(v).__name__.startswith("float"):
-        f = float(v)
-        return None if math.isnan(f) else float(f"{f:.9g}")
-    if type(v).__name__.startswith("int"):
-        return float(int(v))
-    if isinstance(v, int):
-        return float(v)
-    return v
-
-
-def rows_of(pdf) -> list[tuple]:
-    out = [tuple(_normal(v) for v in row) for row in pdf.astype(object).itertuples(index=False)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, duck_df):
-    got = spark_df.toPandas()
-    want = duck_df
-    assert list(got.columns) == list(want.columns)
-    a, b = rows_of(got), rows_of(want)
-    assert len(a) == len(b), f"{len(a)} rows vs {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

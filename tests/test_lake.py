@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from table_checks import scale_dir
 from listinglake.operators import clean, crawl
 from listinglake.operators import history as history_ops
 from listinglake.plans import crawl as crawl_plans
@@ -39,13 +39,15 @@ def test_land_bronze_round_trip_and_rerun(spark):
     assert first == rows(src, BRONZE.fieldNames())
     again = rows(lake_jobs.land_bronze(spark, scale_dir(SF), folder), BRONZE.fieldNames())
     assert again == first
-    # Rewriting one listing type and day replaces only that partition.
+    # Rewriting a day replaces it whole, also where a listing type has no rows left.
     day = src.select(F.min("scrape_date")).first()[0]
-    part = (F.col("scrape_date") == day) & (F.col("listing_type") == "sale")
-    lake.write_bronze(src.filter(part).limit(1), folder)
+    of_day = F.col("scrape_date") == day
+    lake.write_bronze(src.filter(of_day & (F.col("listing_type") == "sale")).limit(1), folder)
     after = lake.read_bronze(spark, folder)
-    assert after.filter(part).count() == 1
-    assert after.filter(~part).count() == src.filter(~part).count()
+    assert [r["listing_type"] for r in after.filter(of_day).collect()] == ["sale"]
+    assert after.filter(~of_day).count() == src.filter(~of_day).count()
+    lake.write_bronze(src.limit(0), folder, [day])
+    assert lake.read_bronze(spark, folder).filter(of_day).count() == 0
 
 
 def test_clean_listings_rerun_replaces_days(spark):
@@ -73,7 +75,7 @@ def test_ingest_day_rerun_and_other_days(spark):
     assert rows(crawl_plans.ingest_day(spark, scale_dir(SF), dt.date(1999, 1, 1), folder)) == []
 
 
-def test_backfill_resumes_and_leaves_other_days(spark):
+def test_backfill_resumes_and_leaves_other_days(spark, monkeypatch):
     folder = fresh_dir()
     bronze = tables.bronze_listings(spark, scale_dir(SF))
     days = sorted(r[0] for r in bronze.select("scrape_date").distinct().collect())
@@ -83,9 +85,22 @@ def test_backfill_resumes_and_leaves_other_days(spark):
     outside = days[0]
     marker = clean.clean_listings(bronze.filter(F.col("scrape_date") == outside)).limit(1)
     lake.write_silver(marker, f"{folder}/silver")
-    # A run stopped after three days, then a full run.
-    lake_jobs.backfill_silver_days(spark, bronze, in_range[:3], f"{folder}/silver", f"{folder}/_progress")
-    assert lake_jobs.completed_days(spark, f"{folder}/_progress") == set(in_range[:3])
+    # A run that stops at the fourth day goes on there.
+    write_day, written = lake_jobs._backfill_day, []
+
+    def stopping(spark, bronze, day, *folders):
+        if len(written) == 3:
+            raise RuntimeError("stopped")
+        written.append(day)
+        return write_day(spark, bronze, day, *folders)
+
+    monkeypatch.setattr(lake_jobs, "_backfill_day", stopping)
+    args = spark, bronze, in_range, f"{folder}/silver", f"{folder}/_progress"
+    with pytest.raises(RuntimeError):
+        lake_jobs.backfill_silver_days(*args, parallel_days=1)
+    monkeypatch.setattr(lake_jobs, "_backfill_day", write_day)
+    assert lake_jobs.backfill_silver_days(*args) == in_range[3:]
+    # The next run starts anew, so that late rows are picked up.
     got = lake_jobs.backfill_silver(spark, scale_dir(SF), start, end, folder)
     want = clean.clean_listings(bronze).filter(F.col("scrape_date").between(start, end))
     assert rows(got) == rows(want, lake_jobs.BACKFILL_COLUMNS)
@@ -189,3 +204,23 @@ def test_ingest_day_keeps_first_card_per_snapshot_key(spark):
     have = [(r["listing_type"], r["url"], r["price"], r["title"]) for r in got.collect()]
     key = lambda t: tuple((x is None, str(x)) for x in t)
     assert sorted(have, key=key) == sorted(want, key=key)
+
+
+def test_landed_day_becomes_silver_and_damaged_lines_do_not(spark):
+    folder = fresh_dir()
+    src = tables.bronze_listings(spark, scale_dir(SF))
+    day = src.select(F.max("scrape_date")).first()[0]
+    lake.write_bronze(src.filter(F.col("scrape_date") == day), f"{folder}/bronze")
+    # A line damaged on purpose.
+    with open(f"{folder}/bronze/listing_type=sale/scrape_date={day}/part-damaged.json", "w") as landed:
+        landed.write('{"record_id": 12, "price": \n')
+    got = lake_jobs.clean_landed_day(spark, scale_dir(SF), day, folder)
+    want = clean.clean_listings(src.filter(F.col("scrape_date") == day))
+    assert rows(got, lake_jobs.BACKFILL_COLUMNS) == rows(want, lake_jobs.BACKFILL_COLUMNS)
+
+
+def test_csv_export_keeps_spaces(spark):
+    folder = fresh_dir()
+    lake.export_csv(spark.createDataFrame([("maadi",), ("maadi ",), (" maadi",)], "area string"), folder)
+    back = lake.read_export(spark, folder, spark.createDataFrame([], "area string").schema)
+    assert sorted(r["area"] for r in back.collect()) == [" maadi", "maadi", "maadi "]

@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from table_checks import scale_dir
 from listinglake.operators import language_model
 from listinglake.plans import listings, model
 from listinglake.sources import tables

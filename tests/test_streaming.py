@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from table_checks import scale_dir
 from listinglake.operators import clean
 from listinglake.sources import tables
 from listinglake.sources.schemas import GOLD_MARKET, SILVER
