@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from listinglake.operators.joins import join_small
 from listinglake.sources import pages as html_pages
+from listinglake.sources.pages import PageLayout
 
 DEFAULT_MAX_PAGES = 30
 ARABIC_INDIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
@@ -40,10 +41,10 @@ def total_results(count_text: F.Column) -> F.Column:
     return F.when(digits != "", digits.try_cast("long"))
 
 
-def page_counts(pages: DataFrame, targets: DataFrame) -> DataFrame:
+def page_counts(pages: DataFrame, targets: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
     """Total results and pages to crawl, for every good page."""
     keep = ["page_id", "target_id", "listing_type", "scrape_date", "page_num"]
-    facts = html_pages.parse_pages(ok_pages(pages), keep, source=pages)
+    facts = html_pages.parse_pages(ok_pages(pages), keep, source=pages, layout=layout)
     rows = with_targets(facts, targets, ["listings_per_page"])
     total = total_results(F.col("count_text"))
     per_page = F.col("listings_per_page").cast("long")
@@ -78,14 +79,14 @@ def crawl_manifest(pages: DataFrame, targets: DataFrame, default_max_pages: int
     )
 
 
-def split_cards(pages: DataFrame) -> DataFrame:
+def split_cards(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
     """Card, featured-card and advert counts of every good page."""
     keep = ["page_id", "target_id", "scrape_date", "page_num"]
-    facts = html_pages.parse_pages(ok_pages(pages), keep, source=pages)
+    facts = html_pages.parse_pages(ok_pages(pages), keep, source=pages, layout=layout)
     return facts.select(*keep, "cards", "featured", "adverts")
 
 
-def extract_cards(pages: DataFrame, targets: DataFrame) -> DataFrame:
+def extract_cards(pages: DataFrame, targets: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
     """One row per listing card of good numbered pages, with raw fields.
 
     Links are resolved against the page's search target's base URL.
@@ -93,7 +94,7 @@ def extract_cards(pages: DataFrame, targets: DataFrame) -> DataFrame:
     numbered = ok_pages(pages).filter(F.col("page_num") >= 1)
     with_base = with_targets(numbered, targets, ["base_url"])
     keep = ["page_id", "listing_type", "scrape_date", "target_id"]
-    return html_pages.card_rows(html_pages.parse_pages(with_base, keep, source=pages), keep)
+    return html_pages.card_rows(html_pages.parse_pages(with_base, keep, source=pages, layout=layout), keep)
 
 
 EXTRACT_COLUMNS = [
@@ -110,9 +111,9 @@ EXTRACT_COLUMNS = [
 ]
 
 
-def extract_listings(pages: DataFrame, targets: DataFrame) -> DataFrame:
+def extract_listings(pages: DataFrame, targets: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
     """Bronze listing rows parsed from stored result pages."""
-    return extract_cards(pages, targets).select(*EXTRACT_COLUMNS)
+    return extract_cards(pages, targets, layout).select(*EXTRACT_COLUMNS)
 
 
 def page_health(pages: DataFrame) -> DataFrame:

@@ -9,11 +9,14 @@ observation days, whatever the data volume.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake import functions as LF
 from listinglake.operators.ranking import keep_first, latest_first
+from listinglake.sources.workspace import checkpointed
 
 ADVERT = ["listing_type", "listing_id"]
 
@@ -85,12 +88,8 @@ def daily_price_index(obs: DataFrame, base: float = 100.0) -> DataFrame:
     no matched advert repeats the previous level.
     """
     # Read three times below: computed once and checkpointed.
-    priced = (
-        daily_prices(obs)
-        .filter(F.col("daily_price") > 0)
-        .select(*ADVERT, "scrape_date", "daily_price")
-        .checkpoint(eager=True)
-    )
+    positive = daily_prices(obs).filter(F.col("daily_price") > 0)
+    priced = checkpointed(positive.select(*ADVERT, "scrape_date", "daily_price"))
     days = priced.select("listing_type", "scrape_date").distinct()
     days = days.withColumn(
         "prev_date",
@@ -179,18 +178,18 @@ def relisted_adverts(
     """Adverts that look like an earlier advert of the same home, relisted.
 
     Adverts are blocked by listing type, area, size and room counts (all
-    known).  Inside a block, adverts are ordered by first day seen, and each
-    is compared with the advert just before it: a link needs the earlier one
-    to have been last seen before the later one's first day (two adverts
-    listed on the same day are concurrent, not a relisting), a first
-    price within ``price_tolerance`` of the earlier last price, and title word
-    sets overlapping by at least ``min_title_overlap`` (Jaccard).  Chains of
-    relistings link step by step.  The predecessor is found by a global
-    position and an equi-join on position - 1, so no block is ever expanded
-    into pairs and a very large block is still spread over many tasks.
+    known).  A link needs an earlier advert of the block that was last seen
+    before the later one's first day (two adverts listed on the same day are
+    concurrent, not a relisting), a first price within ``price_tolerance`` of
+    the earlier last price, and title word sets overlapping by at least
+    ``min_title_overlap`` (Jaccard).  Of several such adverts the one last
+    seen latest is linked, then the one with the smallest listing id.
+
+    Blocks are never expanded into pairs.  Titles that overlap enough share a
+    word among the first few of each in one fixed order, and prices that are
+    close enough lie in the same or neighbouring bands, so adverts meet only
+    on block, word and price band.
     """
-    from listinglake.operators.ranking import with_position
-
     known = obs.filter(
         F.col("area").isNotNull() & (F.col("area") != "")
         & F.col("size_numeric").isNotNull()
@@ -204,21 +203,29 @@ def relisted_adverts(
     ).drop("scrape_date", "record_id")
     # An advert whose attributes changed belongs to the block of its latest look.
     adverts = latest.join(listing_lifetimes(obs), ADVERT)
-    order = [F.col(c) for c in RELIST_KEY] + [F.col("first_seen"), F.col("listing_id")]
-    ranked = with_position(adverts, order, "_pos")
-    earlier = ranked.select(
-        *[F.col(c).alias(f"prev_{c}") for c in ("listing_id", "last_seen", "last_price", "title", *RELIST_KEY)],
-        (F.col("_pos") + 1).alias("_pos"),
+    words = F.filter(_title_words(F.col("title")), lambda w: w != "")
+    # Long words first: they are rarer.  A set of n words that overlaps another
+    # by a share of t has one of its first n - ceil(t * n) + 1 words in common.
+    ordered = F.array_sort(F.transform(words, lambda w: F.struct((-F.length(w)).alias("rank"), w.alias("word"))))
+    leading = (F.size(words) - F.ceil(F.size(words) * F.lit(min_title_overlap)) + 1).cast("int")
+    adverts = adverts.withColumn("_words", words).withColumn("_leading", F.slice(ordered, 1, F.greatest(leading, F.lit(1))))
+    width = math.log((1 + price_tolerance) / (1 - price_tolerance))
+
+    def band(price: str) -> F.Column:
+        return F.floor(F.ln(F.when(F.col(price) > 0, F.col(price))) / width)
+
+    later = adverts.withColumn("_word", F.explode("_leading.word")).withColumn("_band", band("first_price"))
+    near = F.array(*[band("last_price") + k for k in (-1, 0, 1)])
+    earlier = adverts.withColumn("_word", F.explode("_leading.word")).withColumn("_band", F.explode(near))
+    keys = [*RELIST_KEY, "_word", "_band"]
+    earlier = earlier.select(
+        *keys, *[F.col(c).alias(f"prev_{c}") for c in ("listing_id", "last_seen", "last_price", "_words")]
     )
-    pairs = ranked.join(earlier, "_pos")
-    same_block = None
-    for c in RELIST_KEY:
-        cond = F.col(c) == F.col(f"prev_{c}")
-        same_block = cond if same_block is None else same_block & cond
-    words, prev_words = _title_words(F.col("title")), _title_words(F.col("prev_title"))
-    overlap = F.size(F.array_intersect(words, prev_words)) / F.size(F.array_union(words, prev_words))
+    pairs = later.join(earlier, keys).filter(F.col("first_seen") > F.col("prev_last_seen"))
+    shared = F.size(F.array_intersect("_words", "prev__words"))
+    overlap = shared / F.size(F.array_union("_words", "prev__words"))
     change = F.try_divide(F.col("first_price") - F.col("prev_last_price"), F.col("prev_last_price"))
-    linked = pairs.filter(same_block).select(
+    linked = pairs.select(
         "listing_type",
         "listing_id",
         F.col("prev_listing_id").alias("previous_listing_id"),
@@ -234,11 +241,10 @@ def relisted_adverts(
         (change * 100).alias("price_change_pct"),
         F.coalesce(overlap, F.lit(0.0)).alias("title_overlap"),
     )
-    return linked.filter(
-        (F.col("gap_days") > 0)
-        & (F.abs(F.col("price_change_pct")) <= price_tolerance * 100)
-        & (F.col("title_overlap") >= min_title_overlap)
+    found = linked.filter(
+        (F.abs(F.col("price_change_pct")) <= price_tolerance * 100) & (F.col("title_overlap") >= min_title_overlap)
     )
+    return keep_first(found, ADVERT, [F.col("gap_days"), F.col("previous_listing_id")]).select(*linked.columns)
 
 
 def advert_areas(obs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ HASH_FEATURES = 1 << 18
 def normalized_chars(title: Column | str) -> Column:
     """Characters of the lower-cased, trimmed title with single spaces, padded."""
     c = F.col(title) if isinstance(title, str) else title
-    squeezed = F.regexp_replace(F.lower(F.trim(c)), r"\s+", " ")
+    squeezed = F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
     return F.split(F.concat(F.lit(" "), squeezed, F.lit(" ")), "")
 
 

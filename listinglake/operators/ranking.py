@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listinglake.sources.workspace import shared_dir
+from listinglake.sources.workspace import checkpointed
 
 
 def latest_first(date_col: Column | str) -> Column:
@@ -60,8 +60,7 @@ def with_position(
     contents are fixed, then each row gets the row count of all earlier
     partitions plus its index inside its own partition.
     """
-    shared_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*order))
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id()
     )
@@ -73,7 +72,7 @@ def with_position(
     )
     # One row per partition of the sorted data: a bounded broadcast.
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    position = (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("int")
+    position = F.col("_offset") + F.col("_row") - F.col("_first_row") + 1
     return numbered.withColumn(name, position).drop(
         "_part", "_row", "_n", "_first_row", "_offset"
     )

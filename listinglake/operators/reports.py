@@ -77,7 +77,7 @@ def market_table(market: DataFrame, n: int = 5) -> DataFrame:
     kept = enough_listings(market, n)
     order = [F.col("listing_count").desc(), F.col("area").asc()]
     return with_position(kept, order).select(
-        "position",
+        F.col("position").cast("int").alias("position"),
         "area",
         "listing_count",
         _whole("avg_price").alias("avg_price"),
@@ -90,7 +90,7 @@ def yield_table(yields: DataFrame, n: int = 5) -> DataFrame:
     kept = enough_listings(yields, n)
     order = [F.col("rental_yield_percent").desc_nulls_last(), F.col("area").asc()]
     return with_position(kept, order).select(
-        "position",
+        F.col("position").cast("int").alias("position"),
         "area",
         "listing_count",
         _whole("avg_price").alias("avg_price"),
@@ -108,7 +108,7 @@ def deal_finder(scored: DataFrame, pct: float = 20) -> DataFrame:
     """Deals, best first, with whole-number price and prediction."""
     order = [F.col("fair_value_score").asc(), F.col("listing_id").asc(), F.col("price").asc()]
     return with_position(deals(scored, pct), order).select(
-        "position",
+        F.col("position").cast("int").alias("position"),
         "listing_id",
         "area",
         _whole("price").alias("price"),

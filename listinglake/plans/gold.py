@@ -14,7 +14,7 @@ from listinglake.plans import sql_fragments as Q
 from listinglake.plans.listings import MARKET_RAW, silver
 from listinglake.sources import lake
 from listinglake.sources.schemas import GOLD_MARKET, GOLD_YIELD
-from listinglake.sources.workspace import new_dir
+from listinglake.sources.workspace import checkpointed, new_dir
 
 
 def gold_market(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
@@ -29,9 +29,28 @@ def gold_rent(spark: SparkSession, data_dir: str, rows: DataFrame | None = None)
 
 
 def gold_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market and rent sides from one silver, built once for both."""
-    rows = silver(spark, data_dir, MARKET_RAW, store=True)
-    return market.rental_yield(gold_market(spark, data_dir, rows), gold_rent(spark, data_dir, rows))
+    """Market and rent sides from one aggregate over silver, a row per type and area."""
+    sale, rent = _sides(checkpointed(measures_by_area(silver(spark, data_dir, MARKET_RAW))))
+    return market.rental_yield(sale, rent)
+
+
+def measures_by_area(silver_rows: DataFrame) -> DataFrame:
+    """Sale and rent measures per area in one pass over silver."""
+    is_sale = F.col("listing_type") == "sale"
+    keyed = silver_rows.filter(F.col("listing_type").isin("sale", "rent")).withColumn(
+        "area", F.when(is_sale, LF.fill_area("area")).otherwise(F.col("area"))
+    )
+    return keyed.groupBy("listing_type", "area").agg(*market.market_measures())
+
+
+def _sides(by_area: DataFrame) -> tuple[DataFrame, DataFrame]:
+    sale = by_area.filter(F.col("listing_type") == "sale").select(*GOLD_MARKET.fieldNames())
+    rent = by_area.filter(F.col("listing_type") == "rent").select(
+        "area",
+        F.col("listing_count").alias("rent_listing_count"),
+        F.col("avg_price").alias("avg_monthly_rent"),
+    )
+    return sale, rent
 
 
 def build_gold(silver_rows: DataFrame, out_dir: str) -> dict[str, str]:
@@ -49,20 +68,8 @@ def build_gold(silver_rows: DataFrame, out_dir: str) -> dict[str, str]:
         "market_csv": f"{out_dir}/exports/market_csv",
         "rental_yield_csv": f"{out_dir}/exports/rental_yield_csv",
     }
-    is_sale = F.col("listing_type") == "sale"
-    keyed = silver_rows.filter(F.col("listing_type").isin("sale", "rent")).withColumn(
-        "area", F.when(is_sale, LF.fill_area("area")).otherwise(F.col("area"))
-    )
-    by_area = keyed.groupBy("listing_type", "area").agg(*market.market_measures())
-    lake.write_gold(by_area, paths["by_area"])
-
-    stored = spark.read.parquet(paths["by_area"])
-    sale = stored.filter(is_sale).select(*GOLD_MARKET.fieldNames())
-    rent = stored.filter(F.col("listing_type") == "rent").select(
-        "area",
-        F.col("listing_count").alias("rent_listing_count"),
-        F.col("avg_price").alias("avg_monthly_rent"),
-    )
+    lake.write_gold(measures_by_area(silver_rows), paths["by_area"])
+    sale, rent = _sides(spark.read.parquet(paths["by_area"]))
     lake.write_gold(sale, paths["market"])
     lake.export_csv(spark.read.parquet(paths["market"]), paths["market_csv"])
     yields = market.rental_yield(spark.read.parquet(paths["market"]), rent)

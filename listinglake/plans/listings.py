@@ -16,7 +16,7 @@ from listinglake.operators import clean
 from listinglake.operators.ranking import keep_first, latest_first
 from listinglake.plans import sql_fragments as Q
 from listinglake.sources import lake, tables
-from listinglake.sources.workspace import new_dir
+from listinglake.sources.workspace import checkpointed, new_dir
 
 
 # Raw bronze columns the market jobs and the model jobs read.
@@ -42,7 +42,7 @@ def silver(
     if raw is not None:
         bronze = bronze.select(*SNAPSHOT_COLUMNS, *[c for c in raw if c not in SNAPSHOT_COLUMNS])
     rows = clean.clean_listings(bronze)
-    return rows.checkpoint(eager=True) if store else rows
+    return checkpointed(rows) if store else rows
 
 
 # --- per-row field rules -----------------------------------------------------

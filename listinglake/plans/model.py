@@ -17,7 +17,7 @@ from listinglake.plans import sql_fragments as Q
 from listinglake.plans.gold import gold_market
 from listinglake.plans.listings import FEATURE_RAW, silver
 from listinglake.sources import lake
-from listinglake.sources.workspace import new_dir
+from listinglake.sources.workspace import checkpointed, new_dir
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def model_rows(spark: SparkSession, data_dir: str, store: bool = False) -> DataF
     checkpointed, for jobs that read them in several branches.
     """
     rows = feat.prepare_features(silver(spark, data_dir, FEATURE_RAW, store=True))
-    return rows.checkpoint(eager=True) if store else rows
+    return checkpointed(rows) if store else rows
 
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +263,9 @@ def area_mispricing(spark: SparkSession, data_dir: str, pct: float = 20) -> Data
 
 # --- the price forest -----------------------------------------------------------
 
+FOREST_PARTITIONS = 64
+
+
 def _split_rows(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     """Complete model rows with their side, written once to cut lineage.
 
@@ -270,19 +273,19 @@ def _split_rows(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     them from recomputing silver and the feature joins each time.  Rows with
     a NULL numeric feature are counted (and logged) from the same checkpoint.
     """
-    from listinglake.operators.partitioning import spread_for_cpu_work
-
     rows = model_rows(spark, data_dir)
     complete = None
     for c in val.NUMERIC_FEATURES:
         known = F.col(c).isNotNull()
         complete = known if complete is None else complete & known
     flagged = val.train_test_split(rows.withColumn("_complete", complete), seed)
-    stored = flagged.checkpoint(eager=True)
+    stored = checkpointed(flagged)
     dropped = stored.filter(~F.col("_complete")).count()
     log.info("price model: dropped %d rows with a NULL numeric feature", dropped)
-    # Tree growing makes many passes; use every core even for a small input.
-    return spread_for_cpu_work(stored.filter(F.col("_complete")).drop("_complete"), source=stored)
+    # Bagging follows partitions, so their number and order are fixed: the same
+    # rows give the same forest on any cluster.
+    complete_rows = stored.filter(F.col("_complete")).drop("_complete")
+    return complete_rows.repartition(FOREST_PARTITIONS, "listing_id", "price").sortWithinPartitions("listing_id", "price")
 
 
 def fit_and_evaluate(
@@ -328,7 +331,7 @@ def value_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     model, rows, metrics = fit_and_evaluate(spark, data_dir)
     log.info("price model held-out rmse=%s r2=%s", metrics["rmse"], metrics["r2"])
     scored = val.score(model.transform(rows))
-    scored = scored.checkpoint(eager=True)
+    scored = checkpointed(scored)
     lake.export_csv(
         scored.select("url", "area", "price", "prediction", "fair_value_score"),
         f"{out_dir}/fair_value_csv",

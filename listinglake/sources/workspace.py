@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +32,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder once and cut its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/listinglake/{name}-{uuid.uuid4().hex[:12]}"

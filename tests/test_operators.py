@@ -267,15 +267,19 @@ def test_relisted_adverts_rule(spark):
     seen("4", [10, 11], 2000.0, "nice flat near the park")
     seen("5", [20], 1000.0, "nice flat near park", size=90)
     seen("6", [25], 2000.0, "villa with pool")
+    # Unrelated adverts between 7 and its relisting 9 in one block.
+    seen("7", [0, 1], 500.0, "ground floor garden", size=70)
+    seen("8", [3, 4], 900.0, "roof terrace", size=70)
+    seen("9", [8], 480.0, "garden ground floor", size=70)
     obs = spark.createDataFrame(rows, ddl)
     links = {(r["previous_listing_id"], r["listing_id"]): r for r in history.relisted_adverts(obs).collect()}
-    assert set(links) == {("1", "2")}
+    assert set(links) == {("1", "2"), ("7", "9")}
     assert links[("1", "2")]["gap_days"] == 3
     assert math.isclose(links[("1", "2")]["price_change_pct"], 5.0)
 
 
 def test_assembled_vector_layout(spark):
-    from conftest import scale_dir
+    from table_checks import scale_dir
     from listinglake.plans import model as model_plans
 
     rows = model_plans.model_rows(spark, scale_dir("sf0.001"), store=True)
@@ -298,7 +302,7 @@ def test_assembled_vector_layout(spark):
 
 
 def test_snapshot_dedup_properties(spark):
-    from conftest import scale_dir
+    from table_checks import scale_dir
     from listinglake.operators.clean import SNAPSHOT_KEY, dedup_snapshot
     from listinglake.sources import tables
 
@@ -316,7 +320,7 @@ def test_snapshot_dedup_properties(spark):
 
 
 def test_imputation_keeps_rows_and_known_values(spark):
-    from conftest import scale_dir
+    from table_checks import scale_dir
     from listinglake.plans import listings
 
     sale = market.sale_rows(listings.silver(spark, scale_dir("odd"), listings.FEATURE_RAW))
@@ -332,7 +336,7 @@ def test_imputation_keeps_rows_and_known_values(spark):
 
 
 def test_approximate_statistics_within_tolerance(spark):
-    from conftest import scale_dir
+    from table_checks import scale_dir
     from listinglake.operators import stats
     from listinglake.plans import listings
 

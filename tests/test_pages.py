@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from table_checks import scale_dir
 from listinglake.operators import crawl
 from listinglake.plans import crawl as crawl_plans
 from listinglake.sources.pages import page_facts
@@ -169,3 +169,9 @@ def test_page_counts_from_count_paragraphs(spark):
     assert {r["page_url"] for r in manifest if r["landing_page_id"] == 1 and r["page_num"] == 3} == {
         BASE + "/en/for-sale/?page=3"
     }
+
+
+def test_text_pieces_are_stripped_one_by_one():
+    item = '<li><i class="size-icon"></i><span>150 <!-- x --> m² </u> net</span></li>'
+    facts = page_facts(f'<article class="listing-card"><ul>{item}</ul></article>', BASE)
+    assert facts["card_rows"][0]["size"] == "150m²net"
