@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.llm import exact_dedup, language_mix, lattice, mixing, packing, quality, simhash, toxicity, vectors, wrappers
 from listinglake.llm.tables import fold, read
 
-HELD_OUT = fold("doc_id", 4) == 2
+
+def held_out() -> Column:
+    """The quarter of the documents that no classifier learns from."""
+    return fold("doc_id", 4) == 2
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,25 +37,25 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | N
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected quality grade of every document, and its chance of the best one."""
     docs = read(spark, data_dir, "documents")
-    ratings = read(spark, data_dir, "labels").where(~HELD_OUT).withColumn("grade", F.col("quality").cast("double"))
+    ratings = read(spark, data_dir, "labels").where(~held_out()).withColumn("grade", F.col("quality").cast("double"))
     model = quality.fit_on_ratings(docs, ratings)
     graded = quality.grade_documents(docs, model, model.grades[-1], ["doc_id"])
-    return graded.withColumn("held_out", HELD_OUT)
+    return graded.withColumn("held_out", held_out())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages of every document, learnt from three quarters of the labelled ones."""
     docs = read(spark, data_dir, "documents")
-    model = language_mix.fit(docs.where(~HELD_OUT).select("doc_id", "lang", "text"))
-    return language_mix.identify_languages(docs, model, ["doc_id"]).withColumn("held_out", HELD_OUT)
+    model = language_mix.fit(docs.where(~held_out()).select("doc_id", "lang", "text"))
+    return language_mix.identify_languages(docs, model, ["doc_id"]).withColumn("held_out", held_out())
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from three quarters of the labelled ones."""
     docs = read(spark, data_dir, "documents")
-    model = toxicity.fit(docs, read(spark, data_dir, "labels").where(~HELD_OUT))
+    model = toxicity.fit(docs, read(spark, data_dir, "labels").where(~held_out()))
     scored = toxicity.score_toxicity(docs, model)
-    return scored.withColumn("held_out", HELD_OUT).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("held_out", held_out()).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +80,5 @@ def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a language model of nine tenths of them."""
-    held_out = fold("doc_id", 10) == 0
-    return mixing.score_texts(read(spark, data_dir, "documents"), ~held_out).withColumn("held_out", held_out)
+    unseen = fold("doc_id", 10) == 0
+    return mixing.score_texts(read(spark, data_dir, "documents"), ~unseen).withColumn("held_out", unseen)
