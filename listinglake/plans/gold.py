@@ -1,5 +1,8 @@
 """Gold jobs: market overview, rents and rental yield per area, and the
 dashboard queries over them.
+
+Given the folder of a finished gold job (``gold_dir``), a dashboard query reads
+its stored tables instead of going back to bronze.
 """
 
 from __future__ import annotations
@@ -53,6 +56,31 @@ def _sides(by_area: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sale, rent
 
 
+def stored_market(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """The market table that ``build_gold`` left in ``gold_dir``; without a folder, one made from bronze."""
+    if gold_dir is None:
+        return gold_market(spark, data_dir)
+    return spark.read.schema(GOLD_MARKET).parquet(gold_paths(gold_dir)["market"])
+
+
+def stored_yield(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """The yield table that ``build_gold`` left in ``gold_dir``; without a folder, one made from bronze."""
+    if gold_dir is None:
+        return gold_yield(spark, data_dir)
+    return spark.read.schema(GOLD_YIELD).parquet(gold_paths(gold_dir)["rental_yield"])
+
+
+def gold_paths(out_dir: str) -> dict[str, str]:
+    """Where ``build_gold`` puts its tables and exports."""
+    return {
+        "by_area": f"{out_dir}/gold/by_type_and_area",
+        "market": f"{out_dir}/gold/market",
+        "rental_yield": f"{out_dir}/gold/rental_yield",
+        "market_csv": f"{out_dir}/exports/market_csv",
+        "rental_yield_csv": f"{out_dir}/exports/rental_yield_csv",
+    }
+
+
 def build_gold(silver_rows: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the gold market and yield tables and their one-file CSV exports.
 
@@ -61,13 +89,7 @@ def build_gold(silver_rows: DataFrame, out_dir: str) -> dict[str, str]:
     join are then derived from that per-area table, never from silver again.
     """
     spark = silver_rows.sparkSession
-    paths = {
-        "by_area": f"{out_dir}/gold/by_type_and_area",
-        "market": f"{out_dir}/gold/market",
-        "rental_yield": f"{out_dir}/gold/rental_yield",
-        "market_csv": f"{out_dir}/exports/market_csv",
-        "rental_yield_csv": f"{out_dir}/exports/rental_yield_csv",
-    }
+    paths = gold_paths(out_dir)
     lake.write_gold(measures_by_area(silver_rows), paths["by_area"])
     sale, rent = _sides(spark.read.parquet(paths["by_area"]))
     lake.write_gold(sale, paths["market"])
@@ -204,9 +226,9 @@ MARKET_KPIS_SQL = _dashboard_sql(
 )
 
 
-def market_kpis(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def market_kpis(spark: SparkSession, data_dir: str, n: int = 5, gold_dir: str | None = None) -> DataFrame:
     """Headline figures of the market dashboard."""
-    return reports.market_kpis(gold_market(spark, data_dir), n)
+    return reports.market_kpis(stored_market(spark, data_dir, gold_dir), n)
 
 
 YIELD_KPIS_SQL = _dashboard_sql(
@@ -215,9 +237,9 @@ YIELD_KPIS_SQL = _dashboard_sql(
 )
 
 
-def yield_kpis(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def yield_kpis(spark: SparkSession, data_dir: str, n: int = 5, gold_dir: str | None = None) -> DataFrame:
     """Headline figures of the rental-yield dashboard."""
-    return reports.yield_kpis(gold_yield(spark, data_dir), n)
+    return reports.yield_kpis(stored_yield(spark, data_dir, gold_dir), n)
 
 
 PRICIEST_AREA_SQL = _dashboard_sql(
@@ -226,9 +248,9 @@ PRICIEST_AREA_SQL = _dashboard_sql(
 )
 
 
-def priciest_area(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def priciest_area(spark: SparkSession, data_dir: str, n: int = 5, gold_dir: str | None = None) -> DataFrame:
     """The area with the highest mean price per m²."""
-    return reports.priciest_area(gold_market(spark, data_dir), n)
+    return reports.priciest_area(stored_market(spark, data_dir, gold_dir), n)
 
 
 TOP_AREAS_BY_PRICE_SQL = _dashboard_sql(
@@ -238,9 +260,9 @@ TOP_AREAS_BY_PRICE_SQL = _dashboard_sql(
 )
 
 
-def top_areas_by_price(spark: SparkSession, data_dir: str, k: int = 15, n: int = 5) -> DataFrame:
+def top_areas_by_price(spark: SparkSession, data_dir: str, k: int = 15, n: int = 5, gold_dir: str | None = None) -> DataFrame:
     """Top areas by mean price per m²."""
-    return reports.top_areas_by_price(gold_market(spark, data_dir), k, n)
+    return reports.top_areas_by_price(stored_market(spark, data_dir, gold_dir), k, n)
 
 
 TOP_AREAS_BY_YIELD_SQL = _dashboard_sql(
@@ -250,9 +272,9 @@ TOP_AREAS_BY_YIELD_SQL = _dashboard_sql(
 )
 
 
-def top_areas_by_yield(spark: SparkSession, data_dir: str, k: int = 15, n: int = 5) -> DataFrame:
+def top_areas_by_yield(spark: SparkSession, data_dir: str, k: int = 15, n: int = 5, gold_dir: str | None = None) -> DataFrame:
     """Which areas give the best gross rental yield?"""
-    return reports.top_areas_by_yield(gold_yield(spark, data_dir), k, n)
+    return reports.top_areas_by_yield(stored_yield(spark, data_dir, gold_dir), k, n)
 
 
 MARKET_TABLE_SQL = _dashboard_sql(
@@ -262,9 +284,9 @@ MARKET_TABLE_SQL = _dashboard_sql(
 )
 
 
-def market_table(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def market_table(spark: SparkSession, data_dir: str, n: int = 5, gold_dir: str | None = None) -> DataFrame:
     """The market dashboard's table, busiest areas first."""
-    return reports.market_table(gold_market(spark, data_dir), n)
+    return reports.market_table(stored_market(spark, data_dir, gold_dir), n)
 
 
 YIELD_TABLE_SQL = _dashboard_sql(
@@ -276,9 +298,9 @@ YIELD_TABLE_SQL = _dashboard_sql(
 )
 
 
-def yield_table(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def yield_table(spark: SparkSession, data_dir: str, n: int = 5, gold_dir: str | None = None) -> DataFrame:
     """The rental-yield dashboard's table, best yield first."""
-    return reports.yield_table(gold_yield(spark, data_dir), n)
+    return reports.yield_table(stored_yield(spark, data_dir, gold_dir), n)
 
 
 HOT_AREA_DAILY_SHARE_SQL = (

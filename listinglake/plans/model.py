@@ -345,6 +345,11 @@ def value_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return scored
 
 
+def forest_deals(spark: SparkSession, data_dir: str, pct: float = 20) -> DataFrame:
+    """Listings at least ``pct`` percent below what the trained forest says they are worth."""
+    return reports.deal_finder(value_listings(spark, data_dir), pct)
+
+
 def cross_validate_price_model(
     spark: SparkSession,
     data_dir: str,

@@ -142,6 +142,31 @@ def write_silver(df: DataFrame, path: str, days: Sequence[dt.date | str] | None
     replace_days(df, path, "parquet", days)
 
 
+def _check_stored_types(
+    spark: SparkSession, path: str, listing_type: str | None, start: dt.date | str | None, end: dt.date | str | None, schema: StructType
+) -> None:
+    """Raise TypeError if a file in range stores a column with another type than declared.
+
+    Parquet scans widen numbers silently, so the types come from the files'
+    footers, which Spark reads in parallel.
+    """
+    days = "*"
+    if start is not None and end is not None:
+        first, last = (dt.date.fromisoformat(str(day)) for day in (start, end))
+        days = "{" + ",".join(str(first + dt.timedelta(n)) for n in range((last - first).days + 1)) + "}"
+    kind = "*" if listing_type is None else quote(listing_type)
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(f"{path}/listing_type={kind}/scrape_date={days}").schema
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return  # nothing stored in range
+    declared = {field.name: field.dataType for field in schema}
+    changed = [f"{f.name} {f.dataType.simpleString()}" for f in stored if declared.get(f.name, f.dataType) != f.dataType]
+    if changed:
+        raise TypeError(f"{path} stores columns with other types than declared: {', '.join(changed)}")
+
+
 def read_silver(
     spark: SparkSession,
     path: str,
@@ -155,8 +180,9 @@ def read_silver(
     The filters are on partition columns, so only the partitions in range are
     listed and read.  Days written before a column was added read it as NULL
     (the declared schema is the union); a column whose stored type differs
-    from the declared one makes the scan fail instead of casting silently.
+    from the declared one is an error, also where Spark could widen it.
     """
+    _check_stored_types(spark, path, listing_type, start_date, end_date, schema)
     df = spark.read.schema(schema).parquet(path)
     if listing_type is not None:
         df = df.filter(F.col("listing_type") == listing_type)

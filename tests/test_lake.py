@@ -132,6 +132,28 @@ def test_silver_type_change_is_an_error(spark):
         lake.read_silver(spark, folder).collect()
 
 
+def test_silver_narrower_number_is_an_error(spark):
+    folder = fresh_dir()
+    silver = listings.silver(spark, scale_dir(SF))
+    days = sorted(r[0] for r in silver.select("scrape_date").distinct().collect())[:2]
+    lake.write_silver(silver.filter(F.col("scrape_date") == days[0]), folder)
+    lake.write_silver(silver.filter(F.col("scrape_date") == days[1]).withColumn("record_id", F.col("record_id").cast("int")), folder)
+    assert lake.read_silver(spark, folder, "sale", days[0], days[0]).count() > 0
+    with pytest.raises(TypeError, match="record_id int"):
+        lake.read_silver(spark, folder, None, days[1], days[1])
+    with pytest.raises(Exception):
+        lake.read_silver(spark, folder)
+    assert lake.read_silver(spark, folder, "sale", "1999-01-01", "1999-01-02").count() == 0
+
+
+def test_reports_read_stored_gold(spark):
+    folder = fresh_dir()
+    gold.build_gold(listings.silver(spark, scale_dir(SF)), folder)
+    for report in (gold.market_table, gold.yield_table, gold.top_areas_by_yield):
+        stored = report(spark, "no such folder", gold_dir=folder)
+        assert rows(stored) == rows(report(spark, scale_dir(SF))) != []
+
+
 def test_gold_exports_one_csv_file_and_reads_back(spark):
     folder = fresh_dir()
     first = rows(gold.export_gold_csv(spark, scale_dir(SF), folder))

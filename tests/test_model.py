@@ -40,6 +40,15 @@ def test_value_listings_scores_every_row(spark, tmp_path):
     assert export.count() == scored.count()
 
 
+def test_forest_deals_are_the_scores_below_the_threshold(spark, monkeypatch):
+    scored = model.stand_in_scores(spark, scale_dir("sf0.001"))
+    monkeypatch.setattr(model, "value_listings", lambda spark, data_dir: scored)
+    got = model.forest_deals(spark, scale_dir("sf0.001"), 10).collect()
+    want = scored.filter("fair_value_score <= -10 AND NOT area <=> 'unknown'")
+    assert len(got) == want.count() > 0
+    assert [r["position"] for r in sorted(got, key=lambda r: (r["fair_value_score"], r["position"]))] == list(range(1, len(got) + 1))
+
+
 def test_title_tagger_holdout_accuracy(spark):
     labelled = tables.labelled_titles(spark, scale_dir(SF))
     assert language_model.holdout_accuracy(labelled, (F.col("title_id") % 5) == 0) >= 0.9

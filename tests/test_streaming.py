@@ -8,9 +8,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from table_checks import scale_dir
-from listinglake.operators import clean
+from listinglake.operators import clean, features, valuation
+from listinglake.plans import model
 from listinglake.sources import tables
 from listinglake.sources.schemas import GOLD_MARKET, SILVER
+from listinglake.streaming import score
 from listinglake.streaming.silver import PARTIALS_DDL, SilverSink
 
 
@@ -47,3 +49,19 @@ def test_replayed_and_reordered_batches_give_the_batch_result(spark):
     partials = spark.read.schema(PARTIALS_DDL).parquet(f"{root}/partials")
     assert sum(r["listing_count"] for r in gold.values()) == partials.agg(F.sum("rows")).first()[0]
     assert sum(r["listing_count"] for r in gold.values()) == sum(1 for r in want if r[1] == "sale")
+
+
+def test_running_score_stream_moves_to_a_retrained_model(spark):
+    folder = tempfile.mkdtemp(prefix="listinglake-score-")
+    bronze = tables.bronze_listings(spark, scale_dir("sf0.001"))
+    priced = features.valid_sale_prices(clean.clean_listings(bronze))
+    rows = valuation.complete_rows(model.model_rows(spark, scale_dir("sf0.001"), store=True))
+    sink = score.ScoreSink(f"{folder}/model", f"{folder}/scores")
+    for batch, factor in enumerate((1, 10)):
+        dearer = rows.withColumn("price", F.col("price") * factor)
+        fitted = valuation.fit_price_model(dearer, 2, 3, 1)
+        assert score.save_model(fitted, priced, f"{folder}/model") == batch + 1
+        sink(bronze, batch)
+    by_batch = spark.read.parquet(f"{folder}/scores").groupBy("batch").agg(F.avg("prediction").alias("mean"))
+    means = [r["mean"] for r in by_batch.orderBy("batch").collect()]
+    assert means[1] > 5 * means[0]
