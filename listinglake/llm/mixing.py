@@ -6,9 +6,11 @@ the corpus (five bits) and which kind of spelling it has (two bits; kinds are
 found without labels and mostly follow languages).  Among words alike in both,
 a word's share of their tokens decides; words unknown to the corpus are spelt
 out.
-Several predictors, each with a hashed context of its own, estimate every
-decision.  Gated weights combine them in the logistic domain, and an adaptive
-map refines the result from what such estimates turned out to be worth.
+Several predictors, each with a context of its own, estimate every decision
+from how often its bit was 1 there in all training texts.  Gated weights combine
+them in the logistic domain, and a map refines the result from what such
+estimates turned out to be worth.  One context is the word before, so its counts
+grow with the corpus; they are kept by word, like the word counts.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,23 +33,92 @@ END = np.uint64(0x51ED270B)  # the token that ends every text
 CHUNK_BITS = 12  # documents that get their word counts together: 4,096
 CLASSES = 32  # frequency classes; 0 holds unknown words
 STYLES = 4  # kinds of spelling
-TABLE_BITS = 18
-PREDICTORS = 5
+TABLE_BITS = 18  # holds every context but the word before
+PREDICTORS = 5  # the last one looks at the word before
+NODES = 36  # decisions: 0 repeats, 1 to 31 frequency classes, 33 to 35 kinds of spelling
 LEVELS = 24  # of the refining map
+PARTS = 2  # of the training texts; weights for one part are learnt on counts of the other
+COUNTED = PARTS << (TABLE_BITS + 3)  # places of the counts by context; spellings come after them
+LETTERS = 258  # bytes, after 0 for rare ones and 1 for the end of a word
 LN10 = np.log(10)
 
 
+def _outcomes() -> tuple[np.ndarray, np.ndarray]:
+    """For each outcome after a word, which nodes it passes, and where its bit is 1.
+
+    Outcomes are 32 frequency classes, 4 kinds of spelling, and whether a repeat failed or held.
+    """
+    passed, ones = np.zeros((2, 64, NODES))
+    for outcome in range(CLASSES + STYLES + 2):
+        if outcome < CLASSES:
+            path = [((CLASSES + outcome) >> k + 1, outcome >> k & 1) for k in range(5)]
+        elif outcome < CLASSES + STYLES:
+            path = [(33, outcome >> 1 & 1), (34 + (outcome >> 1 & 1), outcome & 1)]
+        else:
+            path = [(0, outcome & 1)]
+        for node, bit in path:
+            passed[outcome, node], ones[outcome, node] = 1, bit
+    return passed, ones
+
+
+PASSED, ONES = _outcomes()
+
+
 @dataclass
 class Mixer:
     tables: np.ndarray  # predictor x slot: log-odds that the next bit is 1
-    weights: np.ndarray  # gate x predictor
-    refined: np.ndarray  # gate x level: observed share of ones
+    usual: np.ndarray  # node: share of ones
+    weights: np.ndarray  # node x predictor
+    refined: np.ndarray  # node x level: observed share of ones
     masses: np.ndarray  # frequency class x kind of spelling: tokens in the corpus
     letters: np.ndarray  # byte -> letter number, 0 for rare bytes
     spelling: np.ndarray  # log-probability of a letter after two others, by kind
     styles: np.ndarray  # n-gram slot x kind: log-probability
 
 
+@dataclass
+class Words:
+    """The words of some texts that the corpus has, in the order of their hashes."""
+
+    hashes: np.ndarray
+    counts: np.ndarray  # with a 0 at the end, for unknown words
+    row: np.ndarray  # of each outcome seen after a word: the word,
+    outcome: np.ndarray  # the outcome, plus 64 in the second part of the texts,
+    times: np.ndarray  # and how often it was seen
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Words:
+        hashes = table["word"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        row = seen = np.zeros(0, np.int64)
+        if "seen" in table.column_names and len(table):
+            lists = table["seen"].combine_chunks().take(pa.array(order))
+            row, seen = np.repeat(np.arange(len(order)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+        return cls(hashes[order], np.append(table["count"].to_numpy()[order], 0), row, (seen & 127).astype(np.int16), seen >> 7)
+
+    def rows(self, tokens: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(tokens), np.int64)
+        place = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == tokens, place, len(self.hashes))
+
+    def odds(self, usual: np.ndarray, without: int = -1) -> np.ndarray:
+        """Word x node: log-odds that the bit is 1 after the word, leaving out one part of the texts."""
+        out = np.empty((len(self.counts), NODES), np.float32)
+        for a in range(0, len(out), 4096):
+            b = min(a + 4096, len(out))
+            found = slice(*np.searchsorted(self.row, (a, b)))
+            times = self.times[found] * (self.outcome[found] >> 6 != without)
+            seen = np.bincount((self.row[found] - a) * 64 + (self.outcome[found] & 63), times, (b - a) * 64).reshape(-1, 64)
+            out[a:b] = _log_odds(seen @ ONES, seen @ PASSED, usual)
+        return out
+
+
+def _log_odds(ones: np.ndarray, told: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    p = np.clip((ones + 3 * usual) / (told + 3), 1e-4, 1 - 1e-4)
+    return np.log(p / (1 - p))
+
+
 def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words of each text and its end, and the offsets of the texts."""
     starts, ends, at = texts.words()
@@ -57,7 +129,8 @@ def find_styles(sample: pa.Array, rounds: int = 15, tries: int = 6) -> np.ndarra
     """Kinds of spelling among sample texts: a mixture of n-gram distributions.
 
     Fitted by expectation-maximisation from several starts, of which the
-    likeliest result is taken.  Gives the log-probability of each n-gram slot.
+    likeliest result is taken.  Gives the log-probability of each n-gram slot,
+    from which ``fit_styles`` goes on over all texts.
     """
     found = [(word_slots(t)[0], t.offsets) for t in slices(sample)]
     texts = [s[a:b] for s, at in found for a, b in zip(at[:-1], at[1:]) if b > a]
@@ -82,6 +155,33 @@ def find_styles(sample: pa.Array, rounds: int = 15, tries: int = 6) -> np.ndarra
     return np.log(counts / counts.sum(0)).astype(np.float32)
 
 
+def _style_batches(styles: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram slot occurs in texts of each kind of spelling."""
+    counts = np.zeros(styles.size, np.int64)
+    for batch in batches:
+        for texts in slices(batch.column("text")):
+            slots = word_slots(texts)[0].astype(np.int64)
+            style = sums(styles[slots], texts.offsets).argmax(1)
+            counts += np.bincount(slots * STYLES + np.repeat(style, np.diff(texts.offsets)), minlength=styles.size)
+    place = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(counts[place])], names=["place", "count"])
+
+
+def _summed(counts: DataFrame, size: int) -> np.ndarray:
+    """The sum at each of ``size`` places."""
+    found = counts.groupBy("place").agg(F.sum("count").alias("count")).toArrow()
+    return np.bincount(found["place"].to_numpy(), found["count"].to_numpy(), size)
+
+
+def fit_styles(texts: DataFrame, styles: np.ndarray, rounds: int = 2) -> np.ndarray:
+    """Fit the kinds of spelling to all ``texts``, starting from ``styles``."""
+    for _ in range(rounds):
+        counted = texts.select("text").mapInArrow(partial(_style_batches, styles), "place bigint, count bigint")
+        counts = _summed(counted, styles.size).reshape(styles.shape) + 0.2
+        styles = np.log(counts / counts.sum(0)).astype(np.float32)
+    return styles
+
+
 def styles_of(texts: Texts, styles: np.ndarray) -> np.ndarray:
     """The kind of spelling of each token; ends have kind 0."""
     slots, starts, at = word_slots(texts)
@@ -91,8 +191,10 @@ def styles_of(texts: Texts, styles: np.ndarray) -> np.ndarray:
     return np.insert(words, at[1:], 0)
 
 
-def _decisions(tokens: np.ndarray, at: np.ndarray, counts: np.ndarray, style: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+def _decisions(tokens: np.ndarray, at: np.ndarray, words: Words, style: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
     """Per decision: which tokens make it, its node, its bit and the contexts of the predictors."""
+    row = words.rows(tokens)
+    counts = words.counts[row]
     kind = np.where(counts > 0, 1 + np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), CLASSES - 2), 0)
     first = np.zeros(len(tokens), bool)
     first[at[:-1]] = True
@@ -125,8 +227,8 @@ def _decisions(tokens: np.ndarray, at: np.ndarray, counts: np.ndarray, style: np
     s1 = earlier(state, 3)
     s2 = earlier(s1, 3)
     recent = s1 * 4 + s2
-    before_low = (before % np.uint64(1 << 40)).astype(np.int64)
-    contexts = [np.zeros_like(kind), k1 * 8 + main, k1 * 64 + k2, rate * 64 + recent, before_low]
+    word_before = earlier(row, words.rows(np.array([END]))[0])  # a text follows the end of another
+    contexts = [np.zeros_like(kind), k1 * 8 + main, k1 * 64 + k2, rate * 64 + recent, word_before]
     asked = np.flatnonzero(guess >= 0)
     guessed = [c[asked] for c in contexts]
     guessed[0] = kind[guess[asked]]
@@ -140,7 +242,7 @@ def _decisions(tokens: np.ndarray, at: np.ndarray, counts: np.ndarray, style: np
         node = 2 * node + bit
     words = rest[tokens[rest] != END]
     sure = np.minimum(place, 15)
-    contexts = [kind, main * 16 + sure, (main * 8 + g1) * 8 + earlier(g1, STYLES), kind * 8 + main, before_low]
+    contexts = [kind, main * 16 + sure, (main * 8 + g1) * 8 + earlier(g1, STYLES), kind * 8 + main, word_before]
     contexts = [c[words] for c in contexts]
     node = np.full(len(words), 33)
     for shift in (1, 0):
@@ -150,21 +252,22 @@ def _decisions(tokens: np.ndarray, at: np.ndarray, counts: np.ndarray, style: np
 
 
 def _slots(node: np.ndarray, contexts: list[np.ndarray]) -> list[np.ndarray]:
-    return [
-        (mixed((c * 64 + node).astype(np.uint64) + np.uint64((i + 1) << 56)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        for i, c in enumerate(contexts)
-    ]
+    """The place of each context but the word before; no two share one."""
+    return [c * 64 + node for c in contexts[:-1]]
+
+
+def _inputs(tables: np.ndarray, after: np.ndarray, node: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+    """What each predictor says, as log-odds."""
+    return np.column_stack([*(t[slot] for t, slot in zip(tables, _slots(node, contexts))), after[contexts[-1], node]])
 
 
 def _level(odds: np.ndarray) -> np.ndarray:
     return np.clip((odds * 2 + LEVELS / 2).astype(np.int64), 0, LEVELS - 1)
 
 
-def _probability(mixer: Mixer, node: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+def _probability(mixer: Mixer, after: np.ndarray, node: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
     """That the bit is 1."""
-    odds = np.zeros(len(node))
-    for i, slot in enumerate(_slots(node, contexts)):
-        odds += mixer.weights[node, i] * mixer.tables[i][slot]
+    odds = (mixer.weights[node] * _inputs(mixer.tables, after, node, contexts)).sum(1)
     p = 1 / (1 + np.exp(-np.clip(odds, -12, 12)))
     return np.clip((p + mixer.refined[node, _level(odds)]) / 2, 1e-5, 1 - 1e-5)
 
@@ -189,17 +292,12 @@ def _spelt(texts: Texts, starts: np.ndarray, ends: np.ndarray, style: np.ndarray
     return sums(mixer.spelling[style, back[1], back[0], letter] - np.log(256) * (letter == 0), at)
 
 
-def _lookup(words: np.ndarray, counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    place = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    return np.where(words[place] == tokens, counts[place], 0) if len(words) else np.zeros(len(tokens), np.int64)
-
-
-def _log_probabilities(texts: Texts, tokens: np.ndarray, at: np.ndarray, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
+def _log_probabilities(texts: Texts, tokens: np.ndarray, at: np.ndarray, words: Words, after: np.ndarray, mixer: Mixer) -> np.ndarray:
     """Natural logarithm of the probability of each text."""
     each, style = np.zeros(len(tokens)), styles_of(texts, mixer.styles)
-    coded = np.ones(len(tokens), bool)
-    for which, node, bit, contexts in _decisions(tokens, at, counts, style):
-        p = _probability(mixer, node, contexts)
+    coded, counts = np.ones(len(tokens), bool), words.counts[words.rows(tokens)]
+    for which, node, bit, contexts in _decisions(tokens, at, words, style):
+        p = _probability(mixer, after, node, contexts)
         each[which] += np.log(np.where(bit == 1, p, 1 - p))
         if len(node) and node[0] == 0:
             coded[which[bit == 1]] = False  # guessed right: nothing more to say
@@ -213,62 +311,110 @@ def _log_probabilities(texts: Texts, tokens: np.ndarray, at: np.ndarray, counts:
     return sums(each, at)
 
 
-def fit_mixer(sample: pa.Array, words: np.ndarray, counts: np.ndarray, masses: np.ndarray, styles: np.ndarray, rate: float = 0.02) -> Mixer:
-    """Learn predictors, weights and spelling from sample texts, given the corpus counts of their words.
+def _context_counts(styles: np.ndarray, texts: pa.Table, told: pa.Table) -> pa.Table:
+    """What happened in each context of a chunk's training texts, and how their words are spelt.
 
-    Two thirds of the decisions fill the predictors' tables.  The weights
-    learn online from the others: in order, a few hundred at a time.
+    Rows with a ``word`` count an outcome after it, the others a place.
     """
-    seen: list[tuple] = []
-    seen_bytes = np.zeros(256, np.int64)
-    spelt = []
-    for texts in slices(sample):
-        tokens, at = tokens_of(texts)
-        style = styles_of(texts, styles)
-        for _, n, b, c in _decisions(tokens, at, _lookup(words, counts, tokens), style):
-            seen.append((n.astype(np.int8), b.astype(np.int8), *(x.astype(np.int32) for x in _slots(n, c))))
-        starts, ends, _ = texts.words()
-        _, first = np.unique(texts.span_hashes(starts, ends), return_index=True)
-        spelt.append((texts, starts[first], ends[first], style[tokens != END][first]))
-        seen_bytes += np.bincount(LOWER[texts.data], minlength=256)
-    common = np.flatnonzero(seen_bytes > max(20, seen_bytes.sum() // 1_000_000))
+    words = Words.of(told)
+    contexts_seen = np.zeros(COUNTED, np.int64)
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    spelt: list[tuple[np.ndarray, np.ndarray]] = []
+    parts = texts["part"].to_numpy()
+    for part in slices(texts["text"].combine_chunks()):
+        tokens, at = tokens_of(part)
+        style = styles_of(part, styles)
+        of = np.repeat(parts[part.first : part.first + part.count], np.diff(at)).astype(np.int64)
+        after = []
+        for which, node, bit, contexts in _decisions(tokens, at, words, style):
+            if not len(node):
+                continue
+            for i, slot in enumerate(_slots(node, contexts)):
+                place = ((of[which] * 4 + i << TABLE_BITS) + slot) * 2 + bit
+                contexts_seen += np.bincount(place, minlength=COUNTED)
+            # The last decision about a token tells the earlier ones.
+            if node[0] == 0 or node[0] >= 34 or 16 <= node[0] < 32:
+                first = CLASSES + STYLES if node[0] == 0 else CLASSES - 68 if node[0] >= 34 else -CLASSES
+                after.append(contexts[-1] * 128 + of[which] * 64 + first + 2 * node + bit)
+        found.append(np.unique(np.concatenate(after), return_counts=True))
+        starts, ends, _ = part.words()
+        _, first = np.unique(part.span_hashes(starts, ends), return_index=True)
+        letter, back, edges = _letters(part, starts[first], ends[first], np.arange(2, LETTERS))
+        kind = np.repeat(style[tokens != END][first], np.diff(edges))
+        spelt.append(np.unique(((kind * LETTERS + back[1]) * LETTERS + back[0]) * LETTERS + letter, return_counts=True))
+
+    def merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, which = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
+        return keys, np.bincount(which, np.concatenate([c[1] for c in counts])).astype(np.int64)
+
+    (after, times), (letters, spellings), places = merged(found), merged(spelt), np.flatnonzero(contexts_seen)
+    word = pa.array(words.hashes[after >> 7].view(np.int64))
+    place = np.concatenate([after & 127, places, COUNTED + letters])
+    count = np.concatenate([times, contexts_seen[places], spellings])
+    return pa.table([pa.concat_arrays([word, pa.nulls(len(place) - len(word), pa.int64())]), place, count], names=["word", "place", "count"])
+
+
+def _spelling(places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Letter numbers of bytes, and the log-probability of a letter after two others, by kind of spelling."""
+    seen = np.bincount(places % LETTERS, counts, LETTERS)[2:]
+    common = np.flatnonzero(seen > max(20, seen.sum() // 1_000_000))
     letters = np.zeros(256, np.int64)
     letters[common] = np.arange(2, 2 + len(common))
-    size = len(common) + 2
-    triples = np.zeros((STYLES, size, size, size))
-    for texts, starts, ends, style in spelt:
-        letter, back, edges = _letters(texts, starts, ends, letters)
-        place = ((np.repeat(style, np.diff(edges)) * size + back[1]) * size + back[0]) * size + letter
-        triples += np.bincount(place, minlength=triples.size).reshape(triples.shape)
+    size, number = len(common) + 2, np.concatenate([[0, 1], letters])
+    place = places // LETTERS**3
+    for k in (2, 1, 0):
+        place = place * size + number[places // LETTERS**k % LETTERS]
+    triples = np.bincount(place, counts, STYLES * size**3).reshape(STYLES, size, size, size)
     pairs = triples.sum(1)
     singles = (pairs.sum(1) + 0.5) / (pairs.sum((1, 2)) + 0.5 * size)[:, None]
     pairs = (pairs + 5 * singles[:, None]) / (pairs.sum(2, keepdims=True) + 5)
-    spelling = np.log((triples + 2 * pairs[:, None]) / (triples.sum(3, keepdims=True) + 2)).astype(np.float32)
-    node, bit, *slots = (np.concatenate([np.zeros(0, np.int8), *(s[k] for s in seen)]) for k in range(2 + PREDICTORS))
-    del seen
-    filling = np.repeat(mixed(np.arange(len(node) // 512 + 1, dtype=np.uint64)) % np.uint64(3) > 0, 512)[: len(node)]
-    ones = (np.bincount(node[filling], bit[filling], 64) + 0.5) / (np.bincount(node[filling], minlength=64) + 1)
-    tables = np.zeros((PREDICTORS, 1 << TABLE_BITS), np.float32)
-    for i, slot in enumerate(slots):
-        n = np.bincount(slot[filling], minlength=1 << TABLE_BITS)
-        usual = np.full(1 << TABLE_BITS, 0.5)
-        usual[slot] = ones[node]
-        p = (np.bincount(slot[filling], bit[filling], 1 << TABLE_BITS) + 3 * usual) / (n + 3)
-        tables[i] = np.log(np.clip(p, 1e-4, 1) / np.clip(1 - p, 1e-4, 1))
-    weights = np.full((64, PREDICTORS), 1 / PREDICTORS)
-    refined = np.tile(1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS / 2 + 0.5) / 2)), (64, 1))
-    told = np.ones((64, LEVELS)) * 20
-    refined *= told
-    learning = np.flatnonzero(~filling)
-    inputs = np.column_stack([tables[i][slots[i][learning].astype(np.int64)] for i in range(PREDICTORS)])
-    for a in range(0, len(learning), 512):
-        n, x, y = node[learning[a : a + 512]], inputs[a : a + 512], bit[learning[a : a + 512]]
-        odds = (weights[n] * x).sum(1)
-        wrong = y - 1 / (1 + np.exp(-np.clip(odds, -12, 12)))
-        np.add.at(weights, n, rate * wrong[:, None] * x / np.sqrt(np.bincount(n, minlength=64)[n])[:, None])
-        np.add.at(refined, (n, _level(odds)), y)
-        np.add.at(told, (n, _level(odds)), 1)
-    return Mixer(tables, weights, refined / told, masses, letters, spelling, styles)
+    return letters, np.log((triples + 2 * pairs[:, None]) / (triples.sum(3, keepdims=True) + 2)).astype(np.float32)
+
+
+def _tables(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds by predictor and slot, and the share of ones by node, from counts of both bits."""
+    ones, told = counts[..., 1], counts.sum(-1)
+    by_node = [c[0].reshape(-1, 64).sum(0) for c in (ones, told)]
+    usual = (by_node[0] + 0.5) / (by_node[1] + 1)
+    return _log_odds(ones, told, np.tile(usual, ones.shape[1] // 64)).astype(np.float32), usual[:NODES]
+
+
+def _best_weights(x: np.ndarray, bit: np.ndarray, steps: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of a logistic regression by Newton steps, and the curvature there."""
+    start = weights = np.full(PREDICTORS, 1 / PREDICTORS)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -12, 12)))
+        curve = (x * (p * (1 - p))[:, None]).T @ x
+        weights = weights + np.linalg.solve(curve + np.eye(PREDICTORS), (bit - p) @ x + start - weights)
+    return weights, curve
+
+
+def _weight_sums(tables: list[tuple[np.ndarray, np.ndarray]], styles: np.ndarray, texts: pa.Table, told: pa.Table) -> pa.Table:
+    """By node: curvatures, weights times curvature, and ones and decisions by level, summed over a chunk's training texts."""
+    words, size = Words.of(told), PREDICTORS**2
+    total = np.zeros((NODES, size + PREDICTORS + 2 * LEVELS))
+    for part, (table, usual) in enumerate(tables):
+        after = words.odds(usual, without=part)
+        for some in slices(texts.filter(pc.equal(texts["part"], part))["text"].combine_chunks()):
+            tokens, at = tokens_of(some)
+            for _, node, bit, contexts in _decisions(tokens, at, words, styles_of(some, styles)):
+                x = _inputs(table, after, node, contexts)
+                for n in np.unique(node):
+                    own, y = (x, bit) if node.min() == node.max() else (x[node == n], bit[node == n])
+                    weights, curve = _best_weights(own, y)
+                    level = _level(own @ weights)
+                    ones, seen = np.bincount(level, y, LEVELS), np.bincount(level, minlength=LEVELS)
+                    total[n] += np.concatenate([curve.ravel(), curve @ weights, ones, seen])
+    return pa.table({"place": np.arange(total.size), "count": total.ravel()})
+
+
+def _combined(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and refining map from the sums of all chunks."""
+    curve, pull, ones, told = np.split(total, np.cumsum([PREDICTORS**2, PREDICTORS, LEVELS]), axis=1)
+    curve = curve.reshape(NODES, PREDICTORS, PREDICTORS) + np.eye(PREDICTORS)
+    weights = np.linalg.solve(curve, (pull + 1 / PREDICTORS)[..., None])[..., 0]
+    expected = 1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS / 2 + 0.5) / 2))
+    return weights, (ones + 20 * expected) / (told + 20)
 
 
 def _count_batches(styles: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,15 +447,14 @@ def _count_batches(styles: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _scores(mixer: Mixer, total: int, kinds: int, texts: pa.Table, counts: pa.Table) -> pa.Table:
-    words, count = counts["word"].to_numpy().view(np.uint64), counts["count"].to_numpy()
-    order = np.argsort(words)
-    words, count = words[order], count[order]
+    words = Words.of(counts)
+    after = words.odds(mixer.usual)
     rows = []
     for part in slices(texts["text"].combine_chunks()):
         tokens, at = tokens_of(part)
-        c = _lookup(words, count, tokens)
+        c = words.counts[words.rows(tokens)]
         base = sums(np.log10((c + 0.1) / (total + 0.1 * (kinds + 1))), at)
-        score = _log_probabilities(part, tokens, at, c, mixer) / LN10
+        score = _log_probabilities(part, tokens, at, words, after, mixer) / LN10
         rows.append(np.column_stack([np.diff(at), sums((c > 0).astype(float), at), np.diff(part.offsets), base, score]))
     rows = np.concatenate(rows)
     whole = [pa.array(rows[:, k].astype(np.int64)) for k in range(3)]
@@ -319,11 +464,12 @@ def _scores(mixer: Mixer, total: int, kinds: int, texts: pa.Table, counts: pa.Ta
 def score_texts(docs: DataFrame, training: Column, most: int = 600, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10-probability of every whole text under a model of the ``training`` rows.
 
-    Word counts cover the whole corpus and are never gathered in one place:
-    texts are handled in chunks, and each chunk gets the counts of its own
-    words.  Only the mixer, whose size is fixed, is fitted on a sample of about
-    ``most`` training texts and sent to every task.  ``docs`` must be read from
-    stored files, so that every pass sees the same rows in the same chunks.
+    The model is fitted on all training texts.  Word counts and what follows
+    each word are never gathered in one place: texts are handled in chunks, and
+    each chunk gets the counts of its own words.  Only the mixer, whose size is
+    fixed, is sent to every task.  About ``most`` training texts give the kinds
+    of spelling to start from.  ``docs`` must be read from stored files, so that
+    every pass sees the same rows in the same chunks.
 
     Returns the id, ``n_tokens``, ``n_known`` (tokens that the corpus has),
     ``train_tokens``, ``base_score`` (the corpus's smoothed word frequencies
@@ -335,7 +481,7 @@ def score_texts(docs: DataFrame, training: Column, most: int = 600, id_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), chunk.alias("chunk"), training.alias("training"))
     share = most / max(docs.count(), 1)
     sample = rows.where(F.col("training") & (unit_hash("id") < share)).select("text").toArrow()["text"].combine_chunks()
-    styles = find_styles(sample)
+    styles = fit_styles(rows.where("training"), find_styles(sample))
     counted = rows.select("chunk", "training", "text").mapInArrow(
         partial(_count_batches, styles), "chunk bigint, word bigint, count bigint, style int"
     )
@@ -349,16 +495,35 @@ def score_texts(docs: DataFrame, training: Column, most: int = 600, id_col: str
     for r in classes:
         masses[r["class"], r["style"]] = r["mass"]
     total, kinds = sum(r["mass"] for r in classes), sum(r["kinds"] for r in classes)
-    known = [np.unique(tokens_of(t)[0]) for t in slices(sample)]
-    known = pa.table({"word": np.unique(np.concatenate([np.array([END]), *known])).view(np.int64)})
-    found = counts.join(docs.sparkSession.createDataFrame(known), "word").toArrow()
-    order = np.argsort(found["word"].to_numpy().view(np.uint64))
-    mixer = fit_mixer(sample, found["word"].to_numpy().view(np.uint64)[order], found["count"].to_numpy()[order], masses, styles)
+    part = F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int").alias("part")  # copies of a text share one
+    learning = rows.where("training").select("chunk", "text", part).groupBy("chunk")
+
+    def context_counts(texts: pa.Table, words: pa.Table) -> pa.Table:
+        return _context_counts(styles, texts, words)
+
+    told = asked.where("count > 0").select("chunk", "word").join(counts, "word").select("chunk", "word", "count")
+    contexts = stored(learning.cogroup(told.groupBy("chunk")).applyInArrow(context_counts, "word bigint, place bigint, count bigint"), "contexts")
+    found = contexts.where("word IS NULL").groupBy("place").agg(F.sum("count").alias("count")).toArrow()
+    place, count = found["place"].to_numpy(), found["count"].to_numpy()
+    letters, spelling = _spelling(place[place >= COUNTED] - COUNTED, count[place >= COUNTED])
+    by_part = np.bincount(place[place < COUNTED], count[place < COUNTED], COUNTED).reshape(PARTS, PREDICTORS - 1, -1, 2)
+    after = contexts.where("word IS NOT NULL").groupBy("word", "place").agg(F.sum("count").alias("times"))
+    after = after.groupBy("word").agg(F.collect_list(F.col("times") * 128 + F.col("place")).alias("seen"))
+    counts = stored(counts.select("word", "count").join(after, "word"), "followed")
+    others = [_tables(by_part.sum(0) - p) for p in by_part]
+
+    def weight_sums(texts: pa.Table, words: pa.Table) -> pa.Table:
+        return _weight_sums(others, styles, texts, words)
+
+    told = asked.where("count > 0").select("chunk", "word").join(counts, "word").select("chunk", "word", "count", "seen")
+    learnt = learning.cogroup(told.groupBy("chunk")).applyInArrow(weight_sums, "place bigint, count double")
+    weights, refined = _combined(_summed(learnt, NODES * (PREDICTORS**2 + PREDICTORS + 2 * LEVELS)).reshape(NODES, -1))
+    mixer = Mixer(*_tables(by_part.sum(0)), weights, refined, masses, letters, spelling, styles)
 
     def scores(texts: pa.Table, words: pa.Table) -> pa.Table:
         return _scores(mixer, total, kinds, texts, words)
 
-    told = asked.select("chunk", "word").join(counts, "word").select("chunk", "word", "count")
+    told = asked.select("chunk", "word").join(counts, "word").select("chunk", "word", "count", "seen")
     scored = rows.select("chunk", "id", "text").groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
         scores, f"id {kind}, n_tokens bigint, n_known bigint, n_bytes bigint, base_score double, score double"
     )

@@ -208,3 +208,21 @@ def test_language_model_scores(spark):
     held_out = [i for i in range(0, 300, 10)]
     assert sum(got[i].score for i in held_out) > 1.05 * sum(got[i].base_score for i in held_out)
     assert got[900].bits_per_byte is None
+
+
+def test_language_model_learns_from_every_text(spark):
+    # Made-up texts: each pair of words occurs in a few texts only, so a sample of the texts would miss most pairs.
+    random = np.random.default_rng(4)
+    rare, common = [f"k{i}" for i in range(400)], [w for w in WORDS[:3]]
+
+    def text(other: bool) -> str:
+        chosen = random.choice(400, 12, replace=False)
+        return " ".join(f"{rare[i]} {common[0] if (i % 2 == 0) != other else rare[(i * 7 + 1) % 400]}" for i in chosen)
+
+    rows = [(i, text(False)) for i in range(1, 2000)] + [(5000, text(False)), (5001, text(True))]
+    table = stored(spark.createDataFrame(rows, "doc_id bigint, text string"), "pairs")
+    few, all_of_them = (
+        {r.doc_id: r.score / r.n_tokens for r in mixing.score_texts(table, table.doc_id < 5000, most=most).collect()} for most in (20, 600)
+    )
+    assert few[5000] > few[5001] + 0.3
+    assert few[5000] == pytest.approx(all_of_them[5000], abs=0.1)
