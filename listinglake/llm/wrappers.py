@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from html import unescape
@@ -30,6 +30,7 @@ CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 NOT_CONTENT = frozenset(
     "head nav footer aside form script style noscript template button select textarea iframe svg menu dialog object".split()
 )
+CONTAINERS = frozenset("article body div form html main section table td".split())
 # Words in class names, ids and roles that mark what surrounds an article.
 SURROUNDINGS = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|menu|"
@@ -120,42 +121,84 @@ def aligned(wrapper: list[Part], page: list[Part]) -> list[Part]:
     return out
 
 
+@dataclass
+class Element:
+    """An element at its own place in a page or wrapper."""
+
+    parent: int
+    tag: str
+    names: str
+    path: str  # the open tags down to this one, inline ones left out
+    size: int = 0  # characters in it
+    hidden: bool = False  # whether it surrounds the article
+
+    @property
+    def key(self) -> str:
+        return f"<{self.tag} {self.names}>" if self.names else f"<{self.tag}>"
+
+
+def outline(page: Iterable[tuple[str, str, str, int]]) -> tuple[list[Element], list[int]]:
+    """The elements, after one that holds them all, and which one each token leaves open.
+
+    Tokens come with the number of characters that count.
+    """
+    elements, open_now, owner = [Element(-1, "", "", "")], [0], []
+    for kind, tag, names, size in page:
+        if kind == "text":
+            elements[open_now[-1]].size += size
+        elif kind == "open" and tag not in VOID:
+            # A block ends the paragraph it follows, an item the item before it.
+            block = max((k for k, e in enumerate(open_now) if k and elements[e].tag not in INLINE), default=None)
+            last = None if block is None or tag in INLINE else elements[open_now[block]].tag
+            if last == "p" or last == tag in CLOSED_BY_NEXT:
+                del open_now[block:]
+            new = Element(open_now[-1], tag, names, elements[open_now[-1]].path)
+            new.path += new.key * (tag not in INLINE)
+            open_now.append(len(elements))
+            elements.append(new)
+        elif kind == "close":
+            tags = [elements[e].tag for e in open_now]
+            if tag in tags:
+                del open_now[len(tags) - 1 - tags[::-1].index(tag) :]
+        owner.append(open_now[-1])
+    for e in reversed(elements[1:]):
+        elements[e.parent].size += e.size
+    for e in elements[1:]:
+        e.hidden = elements[e.parent].hidden or surrounds(e.tag, e.names)
+    return elements, owner
+
+
 def content_root(wrapper: list[Part]) -> str:
     """Which element holds the text that changes from page to page.
 
-    Without an ``article`` or ``main`` element, it is the innermost one with
-    two thirds of that text.
+    The open tag of an ``article`` or ``main`` element with half of that text,
+    or else the path of the smallest container with all of it.
     """
-    held: dict[str, int] = {}
-    total = 0
-    path: list[str] = []
 
-    def walk(parts: list[Part]) -> None:
-        nonlocal total
+    def flat(parts: list[Part]) -> Iterator[tuple[str, str, str, int]]:
         for part in parts:
             if part.group:
-                walk(part.group)
+                yield from flat(part.group)
             elif part.key == "#":
-                if any(surrounds(*element_of(p)) for p in path):
-                    continue
-                total += part.size * (part.text is None)
-                for element in dict.fromkeys(path):
-                    held[element] = held.get(element, 0) + part.size * (part.text is None)
+                yield "text", "", "", part.size * (part.text is None)
             elif part.key.startswith("</"):
-                names = [element_of(p)[0] for p in path]
-                if part.key[2:-1] in names:
-                    del path[len(names) - 1 - names[::-1].index(part.key[2:-1]) :]
-            elif element_of(part.key)[0] not in VOID:
-                path.append(part.key)
-
-    walk(wrapper)
-    best = ""
-    for element, size in held.items():  # outer elements come first
-        if element_of(element)[0] in ("article", "main") and 2 * size >= total:
-            return element
-        if 3 * size >= 2 * total > 0:
-            best = element
-    return best
+                yield "close", part.key[2:-1], "", 0
+            else:
+                yield "open", *element_of(part.key), 0
+
+    page = list(flat(wrapper))
+    elements, owner = outline(page)
+    slots = [(e, size) for e, (*_, size) in zip(owner, page) if size and not elements[e].hidden]
+    held = [0] * len(elements)
+    for e, size in slots:
+        while e >= 0:
+            held[e] += size
+            e = elements[e].parent
+    for e, size in zip(elements, held):  # outer elements come first
+        if e.tag in ("article", "main") and 2 * size >= held[0] > 0:
+            return e.key
+    whole = [e for e, size in zip(elements, held) if size == held[0] > 0 and e.tag in CONTAINERS]
+    return whole[-1].path if whole else ""
 
 
 def element_of(key: str) -> tuple[str, str]:
@@ -173,18 +216,16 @@ def main_text(html: str, root: str) -> str:
     A page without that element is read from its ``article``, ``main`` or
     ``body`` element, or else as a whole.
     """
-    page = list(tokens(html))
-    keys = [f"<{tag} {names}>" if names else f"<{tag}>" if kind == "open" else "" for kind, tag, names in page]
-    for wanted in (root, "article", "main", "body"):
-        tag = element_of(wanted)[0] if wanted[:1] == "<" else wanted
-        inside = [k == wanted if wanted[:1] == "<" else p[0] == "open" and p[1] == tag for k, p in zip(keys, page)]
-        if any(inside):
+    page = [(*token, len(token[2].strip()) * (token[0] == "text")) for token in tokens(html)]
+    elements, owner = outline(page)
+    for found in (lambda e: root != "" and root in (e.key, e.path), *(lambda e, t=t: e.tag == t for t in ("article", "main", "body", ""))):
+        within = [found(e) and e.tag not in INLINE for e in elements]
+        if any(inside and not e.hidden for inside, e in zip(within, elements)):
             break
-    else:
-        inside = None
+    for i, e in enumerate(elements[1:], 1):
+        within[i] |= within[e.parent]
     blocks: list[str] = []
     current: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, inside the root, in its surroundings
 
     def end_block() -> None:
         text = " ".join("".join(current).split())
@@ -192,30 +233,14 @@ def main_text(html: str, root: str) -> str:
             blocks.append(text)
         current.clear()
 
-    for i, (kind, tag, detail) in enumerate(page):
-        _, within, hidden = stack[-1] if stack else ("", inside is None, False)
+    for e, (kind, tag, detail, _) in zip(owner, page):
         if kind == "text":
-            if within and not hidden:
+            if within[e] and not elements[e].hidden:
                 current.append(unescape(detail))
-            continue
-        if tag == "br":
+        elif tag == "br":
             current.append(" ")
         elif tag not in INLINE:
             end_block()
-        if kind == "open" and tag not in VOID:
-            # A block ends the paragraph it follows, an item the item before it.
-            block = max((k for k, s in enumerate(stack) if s[0] not in INLINE), default=None)
-            last = None if block is None or tag in INLINE else stack[block][0]
-            if last == "p" or last == tag in CLOSED_BY_NEXT:
-                del stack[block:]
-                _, within, hidden = stack[-1] if stack else ("", inside is None, False)
-            starts = inside is not None and inside[i]
-            outer = tag == "header" and not within
-            stack.append((tag, within or starts, hidden or outer or (not starts and surrounds(tag, detail))))
-        elif kind == "close":
-            names = [s[0] for s in stack]
-            if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag) :]
     end_block()
     return "\n\n".join(blocks)
 

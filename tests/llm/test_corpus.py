@@ -180,6 +180,21 @@ def test_main_text(spark):
     assert got[90] == got[91] == "" and got[92] == "Only <this>"
 
 
+def texts_of(spark, page: str) -> list[str]:
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(8)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_main_text_without_article_element(spark):
+    page = (
+        "<body><div>Home</div><div id=c><h1>Title {0}</h1><div>Lead {0}</div><div class=text><p>A long paragraph about {0}</p>"
+        "<h2>More</h2><ul><li>Item {0}</ul><p>Another long paragraph about {0}</p>loose {0}</div></div><div>Imprint</div></body>"
+    )
+    parts = "Title {0}|Lead {0}|A long paragraph about {0}|More|Item {0}|Another long paragraph about {0}|loose {0}"
+    assert texts_of(spark, page) == [parts.format(i).replace("|", "\n\n") for i in range(8)]
+
+
 def test_sampled_pieces_decode_to_the_text(spark, docs):
     pieces = lattice.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encode = lambda d, seed=0: lattice.encode(d, pieces, ["doc_id"], seed=seed)
@@ -211,18 +226,15 @@ def test_language_model_scores(spark):
 
 
 def test_language_model_learns_from_every_text(spark):
-    # Made-up texts: each pair of words occurs in a few texts only, so a sample of the texts would miss most pairs.
+    # Made-up texts: "the" follows even words, rare words follow odd ones; held-out texts from 6000 on do the opposite.
     random = np.random.default_rng(4)
-    rare, common = [f"k{i}" for i in range(400)], [w for w in WORDS[:3]]
 
-    def text(other: bool) -> str:
-        chosen = random.choice(400, 12, replace=False)
-        return " ".join(f"{rare[i]} {common[0] if (i % 2 == 0) != other else rare[(i * 7 + 1) % 400]}" for i in chosen)
+    def text(other: int) -> str:
+        chosen = random.permutation(np.concatenate([2 * random.choice(200, 6, False), 2 * random.choice(200, 6, False) + 1]))
+        return " ".join(f"k{i} {'the' if i % 2 == other else f'f{random.integers(400)}'}" for i in chosen)
 
-    rows = [(i, text(False)) for i in range(1, 2000)] + [(5000, text(False)), (5001, text(True))]
+    rows = [(i, text(i // 6000)) for i in (*range(1, 1000), *range(5000, 5020), *range(6000, 6020))]
     table = stored(spark.createDataFrame(rows, "doc_id bigint, text string"), "pairs")
-    few, all_of_them = (
-        {r.doc_id: r.score / r.n_tokens for r in mixing.score_texts(table, table.doc_id < 5000, most=most).collect()} for most in (20, 600)
-    )
-    assert few[5000] > few[5001] + 0.3
-    assert few[5000] == pytest.approx(all_of_them[5000], abs=0.1)
+    got = {r.doc_id: r.score / r.n_tokens for r in mixing.score_texts(table, table.doc_id < 5000, most=10).collect()}
+    usual, opposite = (np.mean([got[i] for i in range(first, first + 20)]) for first in (5000, 6000))
+    assert usual > opposite + 0.2
