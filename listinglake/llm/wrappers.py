@@ -130,6 +130,7 @@ class Element:
     names: str
     path: str  # the open tags down to this one, inline ones left out
     size: int = 0  # characters in it
+    leads: bool = False  # whether it holds an article, a main element or a top heading
     hidden: bool = False  # whether it surrounds the article
 
     @property
@@ -140,7 +141,9 @@ class Element:
 def outline(page: Iterable[tuple[str, str, str, int]]) -> tuple[list[Element], list[int]]:
     """The elements, after one that holds them all, and which one each token leaves open.
 
-    Tokens come with the number of characters that count.
+    Tokens come with the number of characters that count.  A marked element
+    that holds the article's heading and half of all text is a layout around
+    the article, not its surroundings.
     """
     elements, open_now, owner = [Element(-1, "", "", "")], [0], []
     for kind, tag, names, size in page:
@@ -152,7 +155,7 @@ def outline(page: Iterable[tuple[str, str, str, int]]) -> tuple[list[Element], l
             last = None if block is None or tag in INLINE else elements[open_now[block]].tag
             if last == "p" or last == tag in CLOSED_BY_NEXT:
                 del open_now[block:]
-            new = Element(open_now[-1], tag, names, elements[open_now[-1]].path)
+            new = Element(open_now[-1], tag, names, elements[open_now[-1]].path, leads=tag in ("article", "main", "h1"))
             new.path += new.key * (tag not in INLINE)
             open_now.append(len(elements))
             elements.append(new)
@@ -163,8 +166,10 @@ def outline(page: Iterable[tuple[str, str, str, int]]) -> tuple[list[Element], l
         owner.append(open_now[-1])
     for e in reversed(elements[1:]):
         elements[e.parent].size += e.size
+        elements[e.parent].leads |= e.leads
     for e in elements[1:]:
-        e.hidden = elements[e.parent].hidden or surrounds(e.tag, e.names)
+        around = e.tag in ("html", "body") or e.leads and 2 * e.size >= elements[0].size
+        e.hidden = elements[e.parent].hidden or not around and surrounds(e.tag, e.names)
     return elements, owner
 
 

@@ -195,6 +195,13 @@ def test_main_text_without_article_element(spark):
     assert texts_of(spark, page) == [parts.format(i).replace("|", "\n\n") for i in range(8)]
 
 
+@pytest.mark.parametrize("around", ["body class=right-sidebar", 'div class="layout with-sidebar"', "form"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_main_text_inside_a_marked_layout(spark, around, inner):
+    page = f"<{around}><{inner}><h1>Title {{0}}</h1><p>Text {{0}}</p></{inner}><div class=sidebar>Side {{0}}</div></{around.split()[0]}>"
+    assert texts_of(spark, page) == [f"Title {i}\n\nText {i}" for i in range(8)]
+
+
 def test_sampled_pieces_decode_to_the_text(spark, docs):
     pieces = lattice.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encode = lambda d, seed=0: lattice.encode(d, pieces, ["doc_id"], seed=seed)
