@@ -90,7 +90,8 @@ def _mixture(likely: np.ndarray, at: np.ndarray, allowed: np.ndarray) -> tuple[n
 def mixtures(texts: Texts, logs: np.ndarray, penalty: float) -> np.ndarray:
     """Language shares of each text, over the language set that penalised likelihood selects.
 
-    Languages are ranked by their share in a mixture of all.  Sets of the
+    Languages that some word of the text favours are ranked by their share in
+    a mixture of all.  Sets of the
     first one, two and so on are compared by their log-likelihood less
     ``penalty`` times the logarithm of the number of words for each language.
     """
@@ -101,14 +102,14 @@ def mixtures(texts: Texts, logs: np.ndarray, penalty: float) -> np.ndarray:
     likely = np.exp(np.maximum(words - words.max(1, keepdims=True), -WORD_CAP))
     everything = np.ones((texts.count, logs.shape[1]), bool)
     share, _ = _mixture(likely, at, everything)
-    rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
+    favoured = sums(likely >= 1, at) > 0
+    rank = np.argsort(np.argsort(-share * favoured, axis=1, kind="stable"), axis=1)
     best = rank == 0
     value = sums((np.log(likely) * best[np.repeat(np.arange(texts.count), np.diff(at))]).sum(1), at)
     result, cost = best.astype(float), penalty * np.log(np.maximum(np.diff(at), 2))
     left = np.flatnonzero(np.diff(at) > 0)
     for size in range(2, logs.shape[1] + 1):
-        # Another language is worth trying only where it has a share at all.
-        left = left[(share[left] * (rank[left] == size - 1)).sum(1) > 0.01]
+        left = left[favoured[left].sum(1) >= size]
         if not len(left):
             break
         chosen = np.concatenate([np.arange(at[i], at[i + 1]) for i in left])
