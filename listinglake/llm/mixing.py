@@ -48,7 +48,7 @@ def _outcomes() -> tuple[np.ndarray, np.ndarray]:
 
     Outcomes are 32 frequency classes, 4 kinds of spelling, and whether a repeat failed or held.
     """
-    passed, ones = np.zeros((2, 64, NODES))
+    passed, ones = np.zeros((2, 64, NODES), np.float32)
     for outcome in range(CLASSES + STYLES + 2):
         if outcome < CLASSES:
             path = [((CLASSES + outcome) >> k + 1, outcome >> k & 1) for k in range(5)]
@@ -110,7 +110,8 @@ class Words:
             found = slice(*np.searchsorted(self.row, (a, b)))
             times = self.times[found] * (self.outcome[found] >> 6 != without)
             seen = np.bincount((self.row[found] - a) * 64 + (self.outcome[found] & 63), times, (b - a) * 64).reshape(-1, 64)
-            out[a:b] = _log_odds(seen @ ONES, seen @ PASSED, usual)
+            seen = seen.astype(np.float32)
+            out[a:b] = _log_odds(seen @ ONES, seen @ PASSED, usual.astype(np.float32))
         return out
 
 
@@ -317,7 +318,7 @@ def _context_counts(styles: np.ndarray, texts: pa.Table, told: pa.Table) -> pa.T
     Rows with a ``word`` count an outcome after it, the others a place.
     """
     words = Words.of(told)
-    contexts_seen = np.zeros(COUNTED, np.int64)
+    contexts_seen = np.zeros((PREDICTORS - 1, COUNTED // (PREDICTORS - 1)), np.int64)
     found: list[tuple[np.ndarray, np.ndarray]] = []
     spelt: list[tuple[np.ndarray, np.ndarray]] = []
     parts = texts["part"].to_numpy()
@@ -330,8 +331,8 @@ def _context_counts(styles: np.ndarray, texts: pa.Table, told: pa.Table) -> pa.T
             if not len(node):
                 continue
             for i, slot in enumerate(_slots(node, contexts)):
-                place = ((of[which] * 4 + i << TABLE_BITS) + slot) * 2 + bit
-                contexts_seen += np.bincount(place, minlength=COUNTED)
+                seen = np.bincount(slot * 4 + of[which] * 2 + bit)
+                contexts_seen[i, : len(seen)] += seen
             # The last decision about a token tells the earlier ones.
             if node[0] == 0 or node[0] >= 34 or 16 <= node[0] < 32:
                 first = CLASSES + STYLES if node[0] == 0 else CLASSES - 68 if node[0] >= 34 else -CLASSES
@@ -347,6 +348,7 @@ def _context_counts(styles: np.ndarray, texts: pa.Table, told: pa.Table) -> pa.T
         keys, which = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
         return keys, np.bincount(which, np.concatenate([c[1] for c in counts])).astype(np.int64)
 
+    contexts_seen = contexts_seen.ravel()
     (after, times), (letters, spellings), places = merged(found), merged(spelt), np.flatnonzero(contexts_seen)
     word = pa.array(words.hashes[after >> 7].view(np.int64))
     place = np.concatenate([after & 127, places, COUNTED + letters])
@@ -383,7 +385,7 @@ def _best_weights(x: np.ndarray, bit: np.ndarray, steps: int = 3) -> tuple[np.nd
     """Weights of a logistic regression by Newton steps, and the curvature there."""
     start = weights = np.full(PREDICTORS, 1 / PREDICTORS)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -12, 12)))
+        p = 1 / (1 + np.exp(-np.clip(x @ weights.astype(x.dtype), -12, 12)))
         curve = (x * (p * (1 - p))[:, None]).T @ x
         weights = weights + np.linalg.solve(curve + np.eye(PREDICTORS), (bit - p) @ x + start - weights)
     return weights, curve
@@ -399,8 +401,10 @@ def _weight_sums(tables: list[tuple[np.ndarray, np.ndarray]], styles: np.ndarray
             tokens, at = tokens_of(some)
             for _, node, bit, contexts in _decisions(tokens, at, words, styles_of(some, styles)):
                 x = _inputs(table, after, node, contexts)
-                for n in np.unique(node):
-                    own, y = (x, bit) if node.min() == node.max() else (x[node == n], bit[node == n])
+                order = np.argsort(node.astype(np.int8), kind="stable")
+                x, bit, edges = x[order], bit[order].astype(np.float32), np.append(0, np.cumsum(np.bincount(node, minlength=NODES)))
+                for n in np.flatnonzero(np.diff(edges)):
+                    own, y = x[edges[n] : edges[n + 1]], bit[edges[n] : edges[n + 1]]
                     weights, curve = _best_weights(own, y)
                     level = _level(own @ weights)
                     ones, seen = np.bincount(level, y, LEVELS), np.bincount(level, minlength=LEVELS)
@@ -506,7 +510,7 @@ def score_texts(docs: DataFrame, training: Column, most: int = 600, id_col: str
     found = contexts.where("word IS NULL").groupBy("place").agg(F.sum("count").alias("count")).toArrow()
     place, count = found["place"].to_numpy(), found["count"].to_numpy()
     letters, spelling = _spelling(place[place >= COUNTED] - COUNTED, count[place >= COUNTED])
-    by_part = np.bincount(place[place < COUNTED], count[place < COUNTED], COUNTED).reshape(PARTS, PREDICTORS - 1, -1, 2)
+    by_part = np.bincount(place[place < COUNTED], count[place < COUNTED], COUNTED).reshape(PREDICTORS - 1, -1, PARTS, 2).transpose(2, 0, 1, 3)
     after = contexts.where("word IS NOT NULL").groupBy("word", "place").agg(F.sum("count").alias("times"))
     after = after.groupBy("word").agg(F.collect_list(F.col("times") * 128 + F.col("place")).alias("seen"))
     counts = stored(counts.select("word", "count").join(after, "word"), "followed")

@@ -135,6 +135,9 @@ def test_languages_and_mixtures(spark):
     assert [got[i].lang_pred for i in (1, 2, 3, 4, 5)] == ["en", "de", "und", "und", "en"]
     assert got[1].languages == ["en"] and got[5].languages == ["en", "de"]
     assert got[5].score == pytest.approx(2 / 3, abs=0.05)
+    small = [(6, sentence(8, 20_000) + " " + sentence(9, 150, other))]
+    found = language_mix.identify_languages(spark.createDataFrame(small, "doc_id bigint, text string"), model, ["doc_id"]).first()
+    assert found.languages == ["en", "de"] and found.shares[1] == pytest.approx(150 / 20_150, rel=0.1)
 
 
 def test_toxicity_held_out(spark):
