@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.llm import exact_dedup, language_mix, lattice, mixing, packing, quality, simhash, toxicity, vectors, wrappers
+from listinglake.llm import exact_dedup, language_mix, lattice, mixing, packing, quality, ranked_search, simhash, spelling, token_counts
+from listinglake.llm import toxicity, vectors, wrappers
 from listinglake.llm.tables import fold, read
 
 
@@ -82,3 +83,21 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a language model of nine tenths of them."""
     unseen = fold("doc_id", 10) == 0
     return mixing.score_texts(read(spark, data_dir, "documents"), ~unseen).withColumn("held_out", unseen)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """How many tokens every document has, and whether it exceeds a context of 512."""
+    vocabulary = token_counts.load_vocabulary(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    counted = token_counts.count_tokens(read(spark, data_dir, "documents"), vocabulary, ["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of the documents are rare spellings of frequent ones, with a few made slips among them."""
+    runs = spelling.word_runs(read(spark, data_dir, "documents"))
+    return spelling.spelling_variants(spelling.word_counts(spelling.with_dropped_letters(runs, every=199)))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, to find leaked test passages."""
+    return ranked_search.ranked_search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
