@@ -14,7 +14,9 @@ from listinglake.functions.parsing import (
     utc_date,
 )
 from listinglake.functions.location import (
+    UNKNOWN_AREA,
     area_of,
+    city_and_slug,
     compound_raw,
     fill_area,
     is_compound,
@@ -25,8 +27,10 @@ from listinglake.functions.location import (
 from listinglake.functions.language import title_language_rule
 
 __all__ = [
+    "UNKNOWN_AREA",
     "area_of",
     "cast_price_strict",
+    "city_and_slug",
     "compound_raw",
     "fill_area",
     "is_compound",

@@ -8,6 +8,8 @@ marker), not a gazetteer lookup, so it is cheap and deterministic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,20 @@ def location_slug(url: Column | str, city: str = "cairo") -> Column:
     return F.regexp_extract(_col(url), f"{city}-(.*)/", 1)
 
 
+def city_and_slug(url: Column | str, cities: Sequence[str]) -> tuple[Column, Column]:
+    """The city whose '<city>-' comes first in a URL, in lower case, and the text after it up to the last '/'.
+
+    Case is ignored and a '/' must follow.  Where two names start at the same
+    place the longer one wins, as it is tried first.  Both are '' without a match.
+    """
+    names = sorted({c.lower() for c in cities if c}, key=lambda c: (-len(c), c))
+    if not names:
+        return F.lit(""), F.lit("")
+    pattern = "(?iu)(" + "|".join(rf"\Q{name}\E" for name in names) + ")-(.*)/"
+    found = lambda group: F.coalesce(F.regexp_extract(_col(url), pattern, group), F.lit(""))
+    return F.lower(found(1)), found(2)
+
+
 def _leading_tokens_pattern(n: int) -> str:
     return "^" + "-".join(["[^-]*"] * n) + "-(.*)$"
 

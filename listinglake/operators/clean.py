@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake import functions as LF
@@ -111,6 +111,22 @@ def clean_listings(
     return parsed.select(*[c for c in [*SILVER_COLUMNS, *carry] if c in parsed.columns])
 
 
+def survivors_over_time(landed: DataFrame) -> DataFrame:
+    """Silver rows with the landing days they belong to silver on: ``alive_from`` up to before ``alive_until``.
+
+    At any time the row with the smallest record_id landed so far survives
+    among same-day repeats.  Repeats are reduced to one per landing day on the
+    map side; windows then hold one row per landing day of a repeated row.
+    """
+    firsts = landed.groupBy(*SNAPSHOT_KEY, "landing_day").agg(F.min("record_id").alias("record_id"))
+    same = Window.partitionBy(*SNAPSHOT_KEY).orderBy("landing_day")
+    earlier = F.min("record_id").over(same.rowsBetween(Window.unboundedPreceding, -1))
+    taking_over = firsts.withColumn("_earlier", earlier).filter(F.col("_earlier").isNull() | (F.col("record_id") < F.col("_earlier")))
+    alive = taking_over.select("record_id", F.col("landing_day").alias("alive_from"), F.lead("landing_day").over(same).alias("alive_until"))
+    rows = landed.drop("landing_day", "landed_at").join(alive, "record_id")
+    return parse_fields(rows).select(*SILVER_COLUMNS, "alive_from", "alive_until")
+
+
 def location_parts(bronze: DataFrame, city: str = "cairo") -> DataFrame:
     """Slug, three-token area and remaining detail of each URL."""
     return (

@@ -106,6 +106,27 @@ def with_compound_category(df: DataFrame, min_count: int = MIN_COMPOUND_ROWS) ->
     return named.unionByName(unnamed)
 
 
+def with_learnt_features(silver_rows: DataFrame, means: DataFrame, compounds: DataFrame) -> DataFrame:
+    """Feature columns of silver rows, by the room means and compound categories of other rows.
+
+    ``means`` comes from ``room_means``, ``compounds`` from ``compound_counts``, both of the
+    rows a model is trained on.  Compounds unknown there are 'other_compound'.
+    """
+    binned = silver_rows.withColumn("area", LF.fill_area("area")).withColumn("size_bin", LF.size_bin("size_numeric"))
+    # At most five size bins.
+    rows = binned.join(F.broadcast(means.drop("rows")), "size_bin", "left")
+    for room in ROOM_COLUMNS:
+        parsed = F.col(f"{room}_numeric")
+        rows = rows.withColumn(room, F.coalesce(parsed.cast("double"), F.round(F.col(f"avg_{room}_for_bin"))))
+    tagged = rows.withColumn("is_compound", LF.is_compound("location_detail")).withColumn(
+        "compound_raw", LF.compound_raw("location_detail")
+    )
+    named = compounds.filter(F.col("compound_raw").isNotNull()).select("compound_raw", "compound_final")
+    category = F.when(F.col("compound_raw").isNull(), NO_COMPOUND).otherwise(F.coalesce("compound_final", F.lit(OTHER_COMPOUND)))
+    with_category = tagged.join(named, "compound_raw", "left").withColumn("compound_final", category)
+    return with_category.withColumn("listing_id", LF.listing_id("url"))
+
+
 FEATURE_COLUMNS = [
     "listing_id",
     "price",

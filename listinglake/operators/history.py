@@ -10,12 +10,15 @@ observation days, whatever the data volume.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake import functions as LF
+from listinglake.operators.joins import latest_before
 from listinglake.operators.ranking import keep_first, latest_first
+from listinglake.operators.stats import quantiles_from_counts
 from listinglake.sources.workspace import checkpointed
 
 ADVERT = ["listing_type", "listing_id"]
@@ -29,9 +32,9 @@ def observations(silver: DataFrame) -> DataFrame:
     return rows.filter(F.col("listing_id").isNotNull() & (F.col("listing_id") != ""))
 
 
-def daily_prices(obs: DataFrame) -> DataFrame:
+def daily_prices(obs: DataFrame, advert: Sequence[str] = ADVERT) -> DataFrame:
     """One row per advert and observation day: its lowest price and row count."""
-    return obs.groupBy(*ADVERT, "scrape_date").agg(
+    return obs.groupBy(*advert, "scrape_date").agg(
         F.min("price_lenient").alias("daily_price"),
         F.count(F.lit(1)).alias("rows"),
     )
@@ -80,44 +83,45 @@ def new_listings_per_day(obs: DataFrame) -> DataFrame:
     )
 
 
-def daily_price_index(obs: DataFrame, base: float = 100.0) -> DataFrame:
-    """Chain-linked asking-price index per listing type.
+def daily_price_index(obs: DataFrame, base: float = 100.0, by: Sequence[str] = ("listing_type",)) -> DataFrame:
+    """Chain-linked asking-price index per listing type, or per group of adverts.
 
-    Each day is linked to the previous observation day of its type by the
+    Each day is linked to the previous observation day of its group by the
     geometric mean of price ratios of adverts priced on both days; a day with
     no matched advert repeats the previous level.
     """
     # Read three times below: computed once and checkpointed.
-    positive = daily_prices(obs).filter(F.col("daily_price") > 0)
-    priced = checkpointed(positive.select(*ADVERT, "scrape_date", "daily_price"))
-    days = priced.select("listing_type", "scrape_date").distinct()
+    advert = [*ADVERT, *[c for c in by if c not in ADVERT]]
+    positive = daily_prices(obs, advert).filter(F.col("daily_price") > 0)
+    priced = checkpointed(positive.select(*advert, "scrape_date", "daily_price"))
+    days = priced.select(*by, "scrape_date").distinct()
     days = days.withColumn(
         "prev_date",
-        F.lag("scrape_date").over(Window.partitionBy("listing_type").orderBy("scrape_date")),
+        F.lag("scrape_date").over(Window.partitionBy(*by).orderBy("scrape_date")),
     )
-    current = priced.join(days, ["listing_type", "scrape_date"])
+    current = priced.join(days, [*by, "scrape_date"])
     before = priced.select(
-        *ADVERT,
+        *advert,
         F.col("scrape_date").alias("prev_date"),
         F.col("daily_price").alias("prev_price"),
     )
-    matched = current.join(before, [*ADVERT, "prev_date"])
-    links = matched.groupBy("listing_type", "scrape_date").agg(
+    matched = current.join(before, [*advert, "prev_date"])
+    links = matched.groupBy(*by, "scrape_date").agg(
         F.count(F.lit(1)).alias("matched"),
         F.exp(F.avg(F.log(F.col("daily_price") / F.col("prev_price")))).alias("link"),
     )
-    per_day = days.join(links, ["listing_type", "scrape_date"], "left").withColumn(
+    per_day = days.join(links, [*by, "scrape_date"], "left").withColumn(
         "matched", F.coalesce("matched", F.lit(0)).cast("long")
     )
     so_far = (
-        Window.partitionBy("listing_type")
+        Window.partitionBy(*by)
         .orderBy("scrape_date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     factors = F.collect_list(F.coalesce(F.col("link"), F.lit(1.0))).over(so_far)
     index = F.aggregate(factors, F.lit(base), lambda acc, x: acc * x)
     return per_day.select(
-        "listing_type",
+        *by,
         "scrape_date",
         "matched",
         F.when(F.col("prev_date").isNotNull(), F.col("link")).alias("link"),
@@ -125,6 +129,21 @@ def daily_price_index(obs: DataFrame, base: float = 100.0) -> DataFrame:
     )
 
 
+def rent_price_index(obs: DataFrame, area_groups: DataFrame, other: str) -> DataFrame:
+    """Chained rent index per area group, next to the group's latest sale index.
+
+    ``area_groups`` has ``area`` and ``area_final``; areas not in there belong
+    to ``other``.  An advert's area is the one at its latest observation.
+    """
+    grouped = advert_areas(obs).join(area_groups.select("area", "area_final"), "area", "left")
+    grouped = grouped.select(*ADVERT, F.coalesce("area_final", F.lit(other)).alias("area_group"))
+    index = checkpointed(daily_price_index(obs.join(grouped, ADVERT), by=("listing_type", "area_group")))
+    side = lambda kind: index.filter(F.col("listing_type") == kind).drop("listing_type")
+    rent = side("rent").withColumnRenamed("price_index", "rent_index")
+    sale = side("sale").select("area_group", "scrape_date", F.col("price_index").alias("sale_index"))
+    return latest_before(rent, sale, ["area_group"], "scrape_date", "sale_index")
+
+
 CURRENT_COLUMNS = [
     "listing_type",
     "listing_id",
@@ -247,6 +266,44 @@ def relisted_adverts(
     return keep_first(found, ADVERT, [F.col("gap_days"), F.col("previous_listing_id")]).select(*linked.columns)
 
 
+def relisted_homes(adverts: DataFrame, links: DataFrame) -> DataFrame:
+    """``home`` of every advert: the id of the first advert in its chain of relistings.
+
+    ``adverts`` has unique adverts, ``links`` the result of
+    ``relisted_adverts``.  A link leads to one earlier advert, so chains have no
+    loops; each pass doubles the steps that an advert looks back.
+    """
+    back = links.select(*ADVERT, F.col("previous_listing_id").alias("home"))
+    homes = checkpointed(adverts.select(*ADVERT).join(back, ADVERT, "left").withColumn("home", F.coalesce("home", "listing_id")))
+    while True:
+        further = homes.where("home <> listing_id").select("listing_type", F.col("listing_id").alias("home"), F.col("home").alias("_further"))
+        moved = checkpointed(homes.join(further, ["listing_type", "home"], "left"))
+        if moved.where("_further IS NOT NULL").isEmpty():
+            return homes
+        homes = moved.select(*ADVERT, F.coalesce("_further", "home").alias("home"))
+
+
+def linked_pairs(pairs: DataFrame, homes: DataFrame) -> DataFrame:
+    """Whether the two adverts of each labelled pair are taken for the same home.
+
+    Listing ids are compared as numbers.  Adverts without rows are not linked.
+    """
+    numbered = homes.select(F.col("listing_id").try_cast("long").alias("_id"), F.struct("listing_type", "home").alias("_home"))
+    side = lambda x: numbered.select(F.col("_id").alias(f"listing_id_{x}"), F.col("_home").alias(f"_{x}"))
+    both = pairs.join(side("a"), "listing_id_a", "left").join(side("b"), "listing_id_b", "left")
+    linked = F.coalesce(F.bool_or(F.col("_a") == F.col("_b")), F.lit(False))
+    return both.groupBy("pair_id", "same_home").agg(linked.alias("linked"))
+
+
+def link_accuracy(linked: DataFrame) -> DataFrame:
+    """One row: the share of linked pairs that are the same home, and of same homes that are linked."""
+    right = F.count_if(F.col("linked") & F.col("same_home"))
+    return linked.agg(
+        F.try_divide(right, F.count_if("linked")).alias("precision"),
+        F.try_divide(right, F.count_if("same_home")).alias("recall"),
+    )
+
+
 def advert_areas(obs: DataFrame) -> DataFrame:
     """Each advert's area at its latest observation, NULL or '' as 'unknown'."""
     latest = keep_first(
@@ -279,6 +336,29 @@ def time_on_market(obs: DataFrame) -> DataFrame:
     )
 
 
+def time_on_market_quantiles(current: DataFrame, last_days: DataFrame) -> DataFrame:
+    """Mean, median and 90th percentile of days on market, per listing type and area.
+
+    ``current`` has one row per advert (see ``merge_current``), ``last_days`` the
+    latest ``last_day`` of each listing type; an advert seen then is still
+    listed.  Adverts are counted per number of days first, and exact
+    quantiles are read off those counts, so no group of adverts is sorted.
+    """
+    keys = ["listing_type", "area"]
+    # One row per listing type.
+    rows = current.withColumn("area", LF.fill_area("area")).join(F.broadcast(last_days), "listing_type")
+    days = F.when(F.col("scrape_date") < F.col("last_day"), F.datediff("scrape_date", "first_seen").cast("long") + 1)
+    counts = checkpointed(rows.groupBy(*keys, days.alias("days")).agg(F.count(F.lit(1)).alias("adverts")))
+    ended = F.col("days").isNotNull()
+    totals = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(ended, F.col("adverts"))), F.lit(0)).alias("ended"),
+        F.coalesce(F.sum(F.when(~ended, F.col("adverts"))), F.lit(0)).alias("still_listed"),
+        F.try_divide(F.sum(F.col("days") * F.col("adverts")), F.sum(F.when(ended, F.col("adverts")))).alias("mean_days"),
+    )
+    ranked = quantiles_from_counts(counts.filter(ended), keys, "days", "adverts", {"median_days": "0.5", "p90_days": "0.9"})
+    return totals.join(ranked, keys, "left")
+
+
 def price_cut_share(obs: DataFrame) -> DataFrame:
     """Per area and week (Monday start): sale adverts seen that week, those
     with a price cut that week, and the cut share.

@@ -8,6 +8,8 @@ run time by adaptive execution, which broadcasts them when they are small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,3 +135,36 @@ def hot_area_daily_share(sale: DataFrame) -> DataFrame:
         (F.col("rows") / F.sum("rows").over(day)).alias("share"),
         F.row_number().over(ranked).cast("int").alias("rank"),
     )
+
+
+def yield_by_size_bin(silver: DataFrame) -> DataFrame:
+    """Rental yield per area and size bin with both sale and rent rows."""
+    rent = rent_rows(silver).withColumn("size_bin", LF.size_bin("size_numeric")).groupBy("area", "size_bin").agg(
+        F.count(F.lit(1)).alias("rent_listing_count"), F.avg(price_strict()).alias("avg_monthly_rent")
+    )
+    joined = market_by_size_bin(sale_rows(silver)).drop("avg_price_per_m2").join(rent, ["area", "size_bin"])
+    return joined.withColumn("rental_yield_percent", yield_percent(F.col("avg_monthly_rent"), F.col("avg_price")))
+
+
+def market_by_city(silver: DataFrame, cities: Sequence[str]) -> DataFrame:
+    """Sale and rent measures and yield per city and area, from one aggregate over silver.
+
+    City and area are read from the URL (see ``city_and_slug``); 'unknown' stands
+    for either where the URL doesn't tell.
+    """
+    city, slug = LF.city_and_slug("url", cities)
+    sale = F.col("listing_type") == "sale"
+    rows = silver.filter(F.col("listing_type").isin("sale", "rent")).withColumn("_slug", slug).withColumn("city", LF.fill_area(city))
+    rows = rows.withColumn("area", LF.fill_area(LF.area_of("_slug")))
+    price, size = price_strict(), F.col("size_numeric")
+    per_m2 = F.try_divide(price, F.when(size != 0, size.cast("double")))
+    by_area = rows.groupBy("city", "area").agg(
+        F.count_if(sale).alias("listing_count"),
+        F.avg(F.when(sale, price)).alias("avg_price"),
+        F.avg(F.when(sale, per_m2)).alias("avg_price_per_m2"),
+        F.count_if(~sale).alias("rent_listing_count"),
+        F.avg(F.when(~sale, price)).alias("avg_monthly_rent"),
+    )
+    known = F.col("area") != LF.UNKNOWN_AREA
+    yields = F.when(known, yield_percent(F.col("avg_monthly_rent"), F.col("avg_price")))
+    return by_area.withColumn("rental_yield_percent", yields)

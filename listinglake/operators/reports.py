@@ -7,7 +7,7 @@ broken by their key) and NULLs last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.functions.location import UNKNOWN_AREA
@@ -54,6 +54,30 @@ def priciest_area(market: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def dashboard_figures(market: DataFrame, yields: DataFrame, n: int = 5) -> DataFrame:
+    """The headline figures of the market and rental-yield pages, one row each.
+
+    ``area`` names the area that holds a best value (ties: the smaller name).
+    Without any area shown, counts are 0 and other figures NULL.
+    """
+
+    def page(kept: DataFrame, page: str, measure: str, best: str, figures: dict[str, Column]) -> DataFrame:
+        first = F.min(F.when(F.col(measure).isNotNull(), F.struct((-F.col(measure)).alias("less"), F.col("area").alias("area"))))
+        row = kept.agg(first.alias("_best"), *[value.cast("double").alias(name) for name, value in figures.items()])
+        no_area = F.lit(None).cast("string")
+        listed = [F.struct(F.lit(name).alias("figure"), no_area.alias("area"), F.col(name).alias("value")) for name in figures]
+        listed.append(F.struct(F.lit(best).alias("figure"), F.col("_best.area").alias("area"), (-F.col("_best.less")).alias("value")))
+        return row.select(F.lit(page).alias("page"), F.inline(F.array(*listed)))
+
+    total = F.coalesce(F.sum("listing_count"), F.lit(0))
+    areas = F.count(F.lit(1))
+    market_figures = {"total_listings": total, "areas": areas, "mean_avg_price": F.avg("avg_price")}
+    yield_figures = {"areas": areas, "mean_yield": F.avg("rental_yield_percent")}
+    return page(enough_listings(market, n), "market", "avg_price_per_m2", "priciest_area", market_figures).unionByName(
+        page(enough_listings(yields, n), "yield", "rental_yield_percent", "best_yield", yield_figures)
+    )
+
+
 def top_areas_by_price(market: DataFrame, k: int = 15, n: int = 5) -> DataFrame:
     order = [F.col("avg_price_per_m2").desc_nulls_last(), F.col("area").asc()]
     return top_k(enough_listings(market, n), order, k).select(

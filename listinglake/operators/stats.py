@@ -4,7 +4,10 @@ counts for cheap refreshes, and exact medians for outlier checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake import functions as LF
@@ -74,3 +77,16 @@ def price_outliers(sale: DataFrame, factor: float = 5.0, min_rows: int = 5) -> D
         F.col("ratio") > F.col("area_median") * factor
     )
     return joined.filter(far).select("record_id", "area", "ratio", "area_median")
+
+
+def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], value: str, rows: str, shares: Mapping[str, str]) -> DataFrame:
+    """Exact quantiles per ``keys`` from how many ``rows`` have each ``value``.
+
+    ``shares`` names each quantile with its share as a decimal: '0.9' gives the
+    value at rank ceil(0.9 n), never interpolated.  Windows hold one row per
+    distinct value.
+    """
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumn("_upto", F.sum(rows).over(group.orderBy(value))).withColumn("_all", F.sum(rows).over(group))
+    at = lambda share: F.col("_upto") >= F.ceil(F.lit(Decimal(share)) * F.col("_all"))
+    return ranked.groupBy(*keys).agg(*[F.min(F.when(at(share), F.col(value))).alias(name) for name, share in shares.items()])

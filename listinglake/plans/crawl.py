@@ -5,13 +5,15 @@ extraction and the daily ingest into bronze and silver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.operators import clean, crawl
 from listinglake.sources import lake, tables
+from listinglake.sources.layouts import LISTING_PAGES, extract_fields
+from listinglake.sources.pages import PageLayout
 from listinglake.sources.schemas import EXTRACTED_BRONZE
 from listinglake.sources.workspace import new_dir
 
@@ -44,9 +46,9 @@ RESULT_PAGE_COUNT_SQL = (
 )
 
 
-def result_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_page_count(spark: SparkSession, data_dir: str, layout: PageLayout = PageLayout()) -> DataFrame:
     """Total result count of every good page and the pages it implies."""
-    counts = crawl.page_counts(_pages(spark, data_dir), _targets(spark, data_dir))
+    counts = crawl.page_counts(_pages(spark, data_dir), _targets(spark, data_dir), layout)
     return counts.select("page_id", "target_id", "scrape_date", "page_num", "total_results", "page_count")
 
 
@@ -83,28 +85,35 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_coverage(_pages(spark, data_dir), _targets(spark, data_dir))
 
 
-def split_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_cards(spark: SparkSession, data_dir: str, layout: PageLayout = PageLayout()) -> DataFrame:
     """Listing-card, featured and advert counts of every good page."""
-    return crawl.split_cards(_pages(spark, data_dir))
+    return crawl.split_cards(_pages(spark, data_dir), layout)
 
 
-def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_listings(spark: SparkSession, data_dir: str, layout: PageLayout = PageLayout()) -> DataFrame:
     """Bronze listing rows parsed from every good numbered result page."""
-    return crawl.extract_listings(_pages(spark, data_dir), _targets(spark, data_dir))
+    return crawl.extract_listings(_pages(spark, data_dir), _targets(spark, data_dir), layout)
 
 
-def card_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_fields(spark: SparkSession, data_dir: str, layout: PageLayout = PageLayout()) -> DataFrame:
     """Price, title, raw link and resolved URL of every listing card."""
-    cards = crawl.extract_cards(_pages(spark, data_dir), _targets(spark, data_dir))
+    cards = crawl.extract_cards(_pages(spark, data_dir), _targets(spark, data_dir), layout)
     return cards.select("page_id", "card_pos", "price", "title", "href", "url")
 
 
-def card_icon_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_icon_values(spark: SparkSession, data_dir: str, layout: PageLayout = PageLayout()) -> DataFrame:
     """Size, bedroom and bathroom texts next to their icons in every card."""
-    cards = crawl.extract_cards(_pages(spark, data_dir), _targets(spark, data_dir))
+    cards = crawl.extract_cards(_pages(spark, data_dir), _targets(spark, data_dir), layout)
     return cards.select("page_id", "card_pos", "size", "bedrooms", "bathrooms")
 
 
+def extract_by_layout(spark: SparkSession, data_dir: str, layouts: Mapping[str, dict] = LISTING_PAGES) -> DataFrame:
+    """Fields of every card on good numbered pages, by layouts given as data."""
+    pages = _pages(spark, data_dir)
+    numbered = pages.filter((F.col("status") == 200) & (F.col("page_num") >= 1))
+    return extract_fields(numbered, layouts, ["page_id"], source=pages)
+
+
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, failures, empty pages and cards per target and day."""
     return crawl.crawl_health(_pages(spark, data_dir), _targets(spark, data_dir))
@@ -151,7 +160,9 @@ def ingest_days(
     )
     silver = silver.select(*INGEST_COLUMNS, "title_language")
     lake.write_silver(silver, silver_dir, run_dates)
-    stored = spark.read.parquet(silver_dir)
+    stored = lake.read_or_none(spark, silver_dir, silver.schema)
+    if stored is None:  # no pages so far
+        stored = spark.createDataFrame([], silver.schema)
     if run_dates is not None:
         stored = stored.filter(F.col("scrape_date").isin([F.lit(d).cast("date") for d in run_dates]))
     return stored.select(*INGEST_COLUMNS)

@@ -15,7 +15,7 @@ from listinglake.operators import market, reports
 from listinglake.operators.ranking import keep_first, latest_first
 from listinglake.plans import sql_fragments as Q
 from listinglake.plans.listings import MARKET_RAW, silver
-from listinglake.sources import lake
+from listinglake.sources import lake, tables
 from listinglake.sources.schemas import GOLD_MARKET, GOLD_YIELD
 from listinglake.sources.workspace import checkpointed, new_dir
 
@@ -330,3 +330,71 @@ MARKET_BY_SIZE_BIN_SQL = (
 def market_by_size_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale market measures per area and size bin."""
     return market.market_by_size_bin(market.sale_rows(silver(spark, data_dir, MARKET_RAW)))
+
+
+YIELD_BY_SIZE_BIN_SQL = (
+    "WITH " + Q.SILVER_CTE + ", sale AS (" + MARKET_BY_SIZE_BIN_SQL + "), rent AS (SELECT area, "
+    + Q.fn(Q.SIZE_BIN, "size_numeric") + " AS size_bin, count(*) AS rent_listing_count, "
+    "avg(" + Q.fn(Q.PRICE_STRICT, "price") + ") AS avg_monthly_rent FROM silver WHERE listing_type = 'rent' GROUP BY 1, 2) "
+    "SELECT area, size_bin, listing_count, avg_price, rent_listing_count, avg_monthly_rent, "
+    "avg_monthly_rent * 12 / NULLIF(avg_price, 0) * 100 AS rental_yield_percent FROM sale JOIN rent USING (area, size_bin)"
+)
+
+
+def yield_by_size_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rental yield per area and size bin, so that rents are set against homes of similar size."""
+    return market.yield_by_size_bin(silver(spark, data_dir, MARKET_RAW, store=True))
+
+
+MULTI_CITY_GOLD_SQL = (
+    "WITH " + Q.SILVER_CTE + ", cities AS (SELECT DISTINCT lower(city) AS city FROM search_targets), "
+    "places AS (SELECT record_id, city, strpos(lower(url), city || '-') AS place, "
+    "substr(url, strpos(lower(url), city || '-') + length(city) + 1) AS rest FROM silver, cities "
+    "WHERE contains(lower(url), city || '-')), "
+    "first AS (SELECT record_id, city, regexp_extract(rest, '^(.*)/', 1) AS slug FROM places WHERE contains(rest, '/') "
+    "QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY place, length(city) DESC) = 1), "
+    "r AS (SELECT listing_type = 'sale' AS sale, coalesce(f.city, 'unknown') AS city, "
+    "coalesce(NULLIF(" + Q.fn(Q.AREA, "f.slug") + ", ''), 'unknown') AS area, " + Q.fn(Q.PRICE_STRICT, "price") + " AS p, "
+    "NULLIF(size_numeric, 0) AS size FROM silver LEFT JOIN first f USING (record_id) WHERE listing_type IN ('sale', 'rent')), "
+    "g AS (SELECT city, area, count(*) FILTER (WHERE sale) AS listing_count, avg(p) FILTER (WHERE sale) AS avg_price, "
+    "avg(p / size) FILTER (WHERE sale) AS avg_price_per_m2, count(*) FILTER (WHERE NOT sale) AS rent_listing_count, "
+    "avg(p) FILTER (WHERE NOT sale) AS avg_monthly_rent FROM r GROUP BY ALL) "
+    "SELECT *, CASE WHEN area <> 'unknown' THEN avg_monthly_rent * 12 / NULLIF(avg_price, 0) * 100 END AS rental_yield_percent FROM g"
+)
+
+
+def multi_city_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gold for every city that the crawler searches; returns the table as written.
+
+    City names come from the search targets, a configuration table.
+    """
+    cities = [r["city"] for r in tables.search_targets(spark, data_dir).select("city").distinct().collect()]
+    path = f"{out_dir or new_dir(spark, 'gold')}/gold/market_by_city"
+    by_city = market.market_by_city(silver(spark, data_dir, MARKET_RAW), cities)
+    lake.write_gold(by_city, path)
+    return spark.read.schema(by_city.schema).parquet(path)
+
+
+DASHBOARD_FROM_GOLD_SQL = _dashboard_sql(
+    "SELECT 'market' AS page, 'total_listings' AS figure, NULL AS area, CAST(coalesce(sum(listing_count), 0) AS DOUBLE) AS value FROM kept_market "
+    "UNION ALL SELECT 'market', 'areas', NULL, count(*) FROM kept_market "
+    "UNION ALL SELECT 'market', 'mean_avg_price', NULL, avg(avg_price) FROM kept_market "
+    "UNION ALL SELECT 'market', 'priciest_area', min(area) FILTER (WHERE avg_price_per_m2 = (SELECT max(avg_price_per_m2) FROM kept_market)), "
+    "max(avg_price_per_m2) FROM kept_market UNION ALL SELECT 'yield', 'areas', NULL, count(*) FROM kept_yield "
+    "UNION ALL SELECT 'yield', 'best_yield', min(area) FILTER (WHERE rental_yield_percent = (SELECT max(rental_yield_percent) FROM kept_yield)), "
+    "max(rental_yield_percent) FROM kept_yield UNION ALL SELECT 'yield', 'mean_yield', NULL, avg(rental_yield_percent) FROM kept_yield"
+)
+
+
+def dashboard_from_gold(spark: SparkSession, data_dir: str, gold_dir: str | None = None, n: int = 5) -> DataFrame:
+    """All headline figures of the market and rental-yield dashboards, from stored gold alone.
+
+    Gold is built first where ``gold_dir`` has none, or without a folder.
+    """
+    gold_dir = gold_dir or new_dir(spark, "gold")
+    paths = gold_paths(gold_dir)
+    stored = [lake.read_or_none(spark, paths[t], schema) for t, schema in (("market", GOLD_MARKET), ("rental_yield", GOLD_YIELD))]
+    if any(table is None for table in stored):
+        build_gold(silver(spark, data_dir, MARKET_RAW), gold_dir)
+        stored = [stored_market(spark, data_dir, gold_dir), stored_yield(spark, data_dir, gold_dir)]
+    return reports.dashboard_figures(*stored, n)

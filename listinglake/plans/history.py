@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,16 @@ from listinglake.operators import history, market, quality, sampling, stats
 from listinglake.plans import sql_fragments as Q
 from listinglake.plans.listings import FEATURE_RAW, MARKET_RAW, silver
 from listinglake.sources import lake, tables
-from listinglake.sources.workspace import new_dir
+from listinglake.sources.workspace import checkpointed, new_dir
+
 
+log = logging.getLogger(__name__)
 
-def _observations(spark: SparkSession, data_dir: str, raw=FEATURE_RAW, store: bool = False) -> DataFrame:
-    return history.observations(silver(spark, data_dir, raw, store))
+
+def _observations(
+    spark: SparkSession, data_dir: str, raw=FEATURE_RAW, store: bool = False, table: str = "bronze_listings"
+) -> DataFrame:
+    return history.observations(silver(spark, data_dir, raw, store, table))
 
 
 PRICE_CHANGES_SQL = (
@@ -222,6 +229,21 @@ def relisted_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.relisted_adverts(_observations(spark, data_dir, [*FEATURE_RAW, "title"], store=True))
 
 
+def relisting_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well relisted adverts are linked, against pairs that people reviewed.
+
+    The reviewed adverts go through the same rule as all others.  Returns each
+    pair with its label and whether the rule takes it for one home; precision
+    and recall are logged.
+    """
+    obs = _observations(spark, data_dir, [*FEATURE_RAW, "title"], store=True, table="relisting_listings")
+    homes = history.relisted_homes(obs.select(*history.ADVERT).distinct(), history.relisted_adverts(obs))
+    linked = checkpointed(history.linked_pairs(tables.read_table(spark, data_dir, "relisting_pairs"), homes))
+    accuracy = history.link_accuracy(linked).collect()[0]
+    log.info("relisting links: precision %s, recall %s", accuracy["precision"], accuracy["recall"])
+    return linked
+
+
 _ADVERT_AREAS_CTE = (
     "obs_all AS (SELECT listing_type, " + Q.fn(Q.LISTING_ID, "url") + " AS listing_id, scrape_date, "
     "record_id, area, " + Q.fn(Q.PRICE_LENIENT, "price") + " AS price_lenient FROM silver), "
@@ -250,6 +272,27 @@ def time_on_market_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.time_on_market(_observations(spark, data_dir, store=True))
 
 
+TIME_ON_MARKET_QUANTILES_SQL = (
+    "WITH cur AS (" + CURRENT_LISTINGS_SQL + "), s AS (WITH " + Q.SILVER_CTE + " SELECT listing_type, "
+    "max(scrape_date) AS d FROM silver GROUP BY ALL), "
+    "a AS (SELECT listing_type, " + Q.fn(Q.FILL_AREA, "area") + " AS area, scrape_date < d AS gone, "
+    "scrape_date - first_seen + 1 AS days FROM cur JOIN s USING (listing_type)), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY listing_type, area, gone ORDER BY days) AS rk, "
+    "count(*) OVER (PARTITION BY listing_type, area, gone) AS n FROM a) "
+    "SELECT listing_type, area, count(*) FILTER (WHERE gone) AS ended, "
+    "count(*) FILTER (WHERE NOT gone) AS still_listed, avg(days) FILTER (WHERE gone) AS mean_days, "
+    "min(days) FILTER (WHERE gone AND 2 * rk >= n) AS median_days, "
+    "min(days) FILTER (WHERE gone AND 10 * rk >= 9 * n) AS p90_days FROM r GROUP BY ALL"
+)
+
+
+def time_on_market_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile days on market, next to the mean, which a few long-lived adverts distort."""
+    rows = silver(spark, data_dir, FEATURE_RAW, store=True)
+    current = history.merge_current(None, history.as_current_rows(history.observations(rows)))
+    return history.time_on_market_quantiles(current, rows.groupBy("listing_type").agg(F.max("scrape_date").alias("last_day")))
+
+
 PRICE_CUT_SHARE_SQL = (
     "WITH " + Q.DAILY_PRICES_CTE + ", " + _ADVERT_AREAS_CTE + ", "
     "sale AS (SELECT * FROM daily WHERE listing_type = 'sale'), "

@@ -12,7 +12,7 @@ from listinglake.operators import clean
 from listinglake.plans import sql_fragments as Q
 from listinglake.plans.listings import silver
 from listinglake.sources import lake, tables
-from listinglake.sources.schemas import BRONZE
+from listinglake.sources.schemas import BRONZE, SILVER
 from listinglake.sources.workspace import new_dir
 
 log = logging.getLogger(__name__)
@@ -133,13 +133,12 @@ def backfill_silver(
     """Rebuild silver for an inclusive range of days (all bronze days if open)."""
     lake_dir = lake_dir or new_dir(spark, "backfill")
     bronze = tables.bronze_listings(spark, data_dir)
-    in_range = bronze
-    if start_date is not None:
-        in_range = in_range.filter(F.col("scrape_date") >= F.lit(start_date).cast("date"))
-    if end_date is not None:
-        in_range = in_range.filter(F.col("scrape_date") <= F.lit(end_date).cast("date"))
-    days = sorted(r["scrape_date"] for r in in_range.select("scrape_date").distinct().collect())
     silver_dir, progress_dir = f"{lake_dir}/silver", f"{lake_dir}/_progress"
+    landed = lake.in_range(bronze, start_date, end_date).select("scrape_date").distinct().collect()
+    # Stored days without bronze rows any more are replaced too: by nothing.
+    days = sorted({r["scrape_date"] for r in landed} | set(lake.stored_days(spark, silver_dir, start_date, end_date)))
+    if not days:
+        return spark.createDataFrame([], SILVER).select(*BACKFILL_COLUMNS)
     backfill_silver_days(spark, bronze, days, silver_dir, progress_dir)
     return lake.read_silver(spark, silver_dir, None, start_date, end_date).select(*BACKFILL_COLUMNS)
 

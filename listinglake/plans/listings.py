@@ -30,15 +30,16 @@ def silver(
     data_dir: str,
     raw: list[str] | None = None,
     store: bool = False,
+    table: str = "bronze_listings",
 ) -> DataFrame:
-    """Silver snapshots computed from the bronze table.
+    """Silver snapshots computed from the bronze table, or another of its form.
 
     ``raw`` limits the raw columns carried (the snapshot key and record_id
     always are), so a job that needs no titles never shuffles them.  With
     ``store`` the rows are checkpointed to the shared folder once, for jobs
     that read silver in several branches; otherwise the plan stays lazy.
     """
-    bronze = tables.bronze_listings(spark, data_dir)
+    bronze = tables.read_table(spark, data_dir, table)
     if raw is not None:
         bronze = bronze.select(*SNAPSHOT_COLUMNS, *[c for c in raw if c not in SNAPSHOT_COLUMNS])
     rows = clean.clean_listings(bronze)

@@ -6,17 +6,21 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from listinglake import functions as LF
 from listinglake.operators import features as feat
-from listinglake.operators import market, reports
+from listinglake.operators import history, market, reports
 from listinglake.operators import valuation as val
+from listinglake.operators.ranking import keep_first, latest_first
 from listinglake.plans import sql_fragments as Q
 from listinglake.plans.gold import gold_market
 from listinglake.plans.listings import FEATURE_RAW, silver
-from listinglake.sources import lake
+from listinglake.sources import lake, model_store
 from listinglake.sources.workspace import checkpointed, new_dir
 
 log = logging.getLogger(__name__)
@@ -263,7 +267,16 @@ def area_mispricing(spark: SparkSession, data_dir: str, pct: float = 20) -> Data
 
 # --- the price forest -----------------------------------------------------------
 
-FOREST_PARTITIONS = 64
+# Bagging follows partitions, so their number comes from the rows alone: the
+# same rows give the same forest on any cluster.  Small inputs still use a few cores.
+FOREST_PARTITION_ROWS = 100_000
+LEAST_FOREST_PARTITIONS = 8
+
+
+def forest_input(stored: DataFrame) -> DataFrame:
+    """Stored model rows dealt into partitions of about ``FOREST_PARTITION_ROWS``, in a fixed order."""
+    partitions = max(LEAST_FOREST_PARTITIONS, math.ceil(stored.count() / FOREST_PARTITION_ROWS))
+    return stored.repartition(partitions, "listing_id", "price").sortWithinPartitions("listing_id", "price")
 
 
 def _split_rows(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
@@ -282,10 +295,7 @@ def _split_rows(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     stored = checkpointed(flagged)
     dropped = stored.filter(~F.col("_complete")).count()
     log.info("price model: dropped %d rows with a NULL numeric feature", dropped)
-    # Bagging follows partitions, so their number and order are fixed: the same
-    # rows give the same forest on any cluster.
-    complete_rows = stored.filter(F.col("_complete")).drop("_complete")
-    return complete_rows.repartition(FOREST_PARTITIONS, "listing_id", "price").sortWithinPartitions("listing_id", "price")
+    return forest_input(stored.filter(F.col("_complete")).drop("_complete"))
 
 
 def fit_and_evaluate(
@@ -319,13 +329,17 @@ def fit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def value_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+EXPORTED_SCORES = "url string, area string, price double, prediction double, fair_value_score double"
+
+
+def value_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = True) -> DataFrame:
     """Valuation job: fit, score every complete model row, export the scores.
 
     Encoders and forest see only the training side; all rows are scored.
     The held-out RMSE and R² are logged and written next to the export.  The
-    scores grow with the listings, so they are exported as a folder of CSV
-    part files (each with a header), written in parallel.
+    dashboards read one CSV file; the scores grow with the listings, so without
+    ``single_file`` they are a folder of part files (each with a header),
+    written in parallel.
     """
     out_dir = out_dir or new_dir(spark, "valuation")
     model, rows, metrics = fit_and_evaluate(spark, data_dir)
@@ -335,7 +349,7 @@ def value_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     lake.export_csv(
         scored.select("url", "area", "price", "prediction", "fair_value_score"),
         f"{out_dir}/fair_value_csv",
-        single_file=False,
+        single_file=single_file,
     )
     spark.createDataFrame(
         [(int(metrics["rows"]), metrics["rmse"], metrics["r2"])],
@@ -350,6 +364,81 @@ def forest_deals(spark: SparkSession, data_dir: str, pct: float = 20) -> DataFra
     return reports.deal_finder(value_listings(spark, data_dir), pct)
 
 
+def model_deals(spark: SparkSession, data_dir: str, pct: float = 20, valuation_dir: str | None = None) -> DataFrame:
+    """The deal finder over the scores that a valuation job exported to ``valuation_dir``.
+
+    Nothing is trained where an export is given; without one, listings are valued first.
+    """
+    if valuation_dir is None:
+        valuation_dir = new_dir(spark, "valuation")
+        value_listings(spark, data_dir, valuation_dir)
+    scores = lake.read_export(spark, f"{valuation_dir}/fair_value_csv", StructType.fromDDL(EXPORTED_SCORES))
+    return reports.deal_finder(scores.withColumn("listing_id", LF.listing_id("url")), pct)
+
+
+def value_rental_homes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """What every home offered for rent would sell for, and the yearly rent as a share of that.
+
+    The newest model saved in ``model_dir`` is used, with the room means and
+    compound categories it was trained with; where there is none, one is
+    trained on sale rows and saved first.  Homes whose room counts stay
+    unknown get no estimate.
+    """
+    model_dir = model_dir or new_dir(spark, "model")
+    rows = silver(spark, data_dir, FEATURE_RAW, store=True)
+    if not model_store.newest_version(spark, model_dir):
+        model, _, metrics = fit_and_evaluate(spark, data_dir)
+        log.info("price model held-out rmse=%s r2=%s", metrics["rmse"], metrics["r2"])
+        model_store.save_model(model, feat.valid_sale_prices(rows), model_dir)
+    folder = model_store.version_dir(model_dir, model_store.newest_version(spark, model_dir))
+    rent = history.observations(rows.filter(F.col("listing_type") == "rent"))
+    latest = keep_first(rent, history.ADVERT, [latest_first("scrape_date"), F.col("record_id")])
+    homes = latest.filter((F.col("size_numeric") > 0) & (F.col("price_lenient") > 0))
+    prepared = checkpointed(model_store.prepare_rows(homes, folder))
+    known = val.complete_rows(prepared)
+    scored = model_store.load_model(folder).transform(known).withColumnRenamed("prediction", "estimated_value")
+    rooms_missing = F.col("bedrooms").isNull() | F.col("bathrooms").isNull()
+    unscored = prepared.filter(rooms_missing).withColumn("estimated_value", F.lit(None).cast("double"))
+    annual = (F.col("price_lenient") * 12).alias("annual_rent")
+    columns = ["listing_id", "url", "area", "size_numeric", annual, "estimated_value"]
+    valued = scored.select(*columns).unionByName(unscored.select(*columns))
+    share = F.try_divide("annual_rent", F.when(F.col("estimated_value") != 0, F.col("estimated_value")))
+    return valued.withColumn("gross_yield_percent", share * 100)
+
+
+def backtest_price_model(
+    spark: SparkSession, data_dir: str, trees: int = val.FOREST_TREES, depth: int = val.FOREST_DEPTH
+) -> DataFrame:
+    """How well a model trained on all earlier days values the new adverts of each month.
+
+    One row per month with sale rows but the first.  Room means, compound
+    categories, encodings and forest come from earlier days only; tested are
+    adverts first seen in the month.  One forest is trained per month.
+    """
+    rows = silver(spark, data_dir, FEATURE_RAW).filter(F.col("listing_type") == "sale")
+    first = rows.groupBy(LF.listing_id("url").alias("_id")).agg(F.min("scrape_date").alias("first_seen"))
+    known = F.col("_id").isNotNull() & (F.col("_id") != "")
+    rows = checkpointed(rows.withColumn("_id", LF.listing_id("url")).join(first.filter(known), "_id", "left").drop("_id"))
+    month = F.trunc("scrape_date", "month")
+    months = sorted(r[0] for r in rows.select(month).distinct().collect())
+    results = []
+    for start in months[1:]:
+        past = rows.filter(F.col("scrape_date") < F.lit(start)).drop("first_seen")
+        priced = feat.valid_sale_prices(past)
+        train = forest_input(checkpointed(val.complete_rows(feat.prepare_features(past))))
+        new = feat.valid_sale_prices(rows.filter((month == F.lit(start)) & (F.col("first_seen") >= F.lit(start))))
+        prepared = feat.with_learnt_features(new, feat.room_means(priced), feat.compound_counts(priced))
+        test = keep_first(prepared, ["listing_id", "price"], [latest_first("scrape_date"), F.col("record_id")])
+        test = checkpointed(val.complete_rows(test))
+        sizes = train.count(), test.count()
+        rmse = r2 = None
+        if all(sizes):
+            _, rmse, r2 = val.regression_metrics(val.fit_price_model(train, trees, depth).transform(test)).collect()[0]
+        log.info("backtest of %s: %d training rows, %d test rows, rmse=%s r2=%s", start, *sizes, rmse, r2)
+        results.append((start, *sizes, rmse, r2))
+    return spark.createDataFrame(results, "month date, train_rows long, test_rows long, rmse double, r2 double")
+
+
 def cross_validate_price_model(
     spark: SparkSession,
     data_dir: str,

@@ -39,10 +39,29 @@ def read_or_none(spark: SparkSession, path: str, schema: StructType | str) -> Da
         return None
 
 
-def _stored_partitions(spark: SparkSession, path: str, file_format: str) -> set[tuple]:
-    """The (listing_type, scrape_date) values that a table has rows of."""
+def stored_days(spark: SparkSession, path: str, start: dt.date | str | None = None, end: dt.date | str | None = None) -> list[dt.date]:
+    """Days of an inclusive range that a partitioned Parquet table has rows of."""
+    table = read_or_none(spark, path, "scrape_date date")
+    if table is None:
+        return []
+    return sorted(r["scrape_date"] for r in in_range(table, start, end).select("scrape_date").distinct().collect())
+
+
+def in_range(df: DataFrame, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
+    """Rows of an inclusive range of days; None leaves an end open."""
+    if start is not None:
+        df = df.filter(F.col("scrape_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.filter(F.col("scrape_date") <= F.lit(end).cast("date"))
+    return df
+
+
+def _partitions_of_days(spark: SparkSession, path: str, file_format: str, days: set[str]) -> set[tuple]:
+    """The (listing_type, scrape_date) values of some days that a table has rows of; other days are not listed."""
+    folders = f"{path}/listing_type=*/scrape_date={{{','.join(sorted(days))}}}"
+    reader = spark.read.schema("listing_type string, scrape_date date").option("basePath", path)
     try:
-        table = spark.read.schema("listing_type string, scrape_date date").format(file_format).load(path)
+        table = reader.format(file_format).load(folders)
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -50,23 +69,33 @@ def _stored_partitions(spark: SparkSession, path: str, file_format: str) -> set[
     return {tuple(r) for r in table.select(*PARTITION_COLUMNS).distinct().collect()}
 
 
+def _exists(spark: SparkSession, path: str, file_format: str) -> bool:
+    try:
+        spark.read.schema("listing_type string").format(file_format).load(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def replace_days(df: DataFrame, path: str, file_format: str, days: Sequence[dt.date | str] | None = None, **options) -> None:
     """Replace whole days of a table partitioned by type and day: those of ``df`` and ``days``.
 
     A dynamic overwrite touches only partitions that the new rows have.  A
     partition of a replaced day that has no rows any more is therefore
-    overwritten with an empty one.  On a rerun the rows are staged first, so
-    that they are computed once.
+    overwritten with an empty one.  Once the table exists the rows are staged
+    first, so that they are computed once.
     """
     spark = df.sparkSession
-    before = _stored_partitions(spark, path, file_format)
-    if before:
+    before = set()
+    if _exists(spark, path, file_format):
         stage = new_dir(spark, "stage")
         df.write.parquet(stage)
         df = spark.read.schema(df.schema).parquet(stage)
         new = {tuple(r) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}
         replaced = {str(day) for _, day in new} | {str(day) for day in days or ()}
-        before = {p for p in before - new if str(p[1]) in replaced}
+        before = _partitions_of_days(spark, path, file_format, replaced) - new if replaced else set()
     write_partitions(df, path, file_format, **options)
     empty = df.drop(*PARTITION_COLUMNS).limit(0)
     for listing_type, day in sorted(before, key=str):
@@ -126,7 +155,7 @@ def read_bronze(spark: SparkSession, path: str, schema: StructType = BRONZE) ->
 def read_bronze_day(spark: SparkSession, path: str, day: dt.date | str, schema: StructType = BRONZE) -> tuple[DataFrame, DataFrame]:
     """One day's landed rows, and the damaged lines among its files."""
     rows = (
-        spark.read.schema(StructType(schema.fields).add("_damaged", "string"))
+        spark.read.schema(StructType([*schema.fields]).add("_damaged", "string"))
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("columnNameOfCorruptRecord", "_damaged")
         .json(path)
@@ -151,9 +180,8 @@ def _check_stored_types(
     footers, which Spark reads in parallel.
     """
     days = "*"
-    if start is not None and end is not None:
-        first, last = (dt.date.fromisoformat(str(day)) for day in (start, end))
-        days = "{" + ",".join(str(first + dt.timedelta(n)) for n in range((last - first).days + 1)) + "}"
+    if start is not None or end is not None:
+        days = "{" + ",".join(map(str, stored_days(spark, path, start, end) or ["none"])) + "}"
     kind = "*" if listing_type is None else quote(listing_type)
     try:
         stored = spark.read.option("mergeSchema", True).parquet(f"{path}/listing_type={kind}/scrape_date={days}").schema
@@ -186,11 +214,7 @@ def read_silver(
     df = spark.read.schema(schema).parquet(path)
     if listing_type is not None:
         df = df.filter(F.col("listing_type") == listing_type)
-    if start_date is not None:
-        df = df.filter(F.col("scrape_date") >= F.lit(start_date).cast("date"))
-    if end_date is not None:
-        df = df.filter(F.col("scrape_date") <= F.lit(end_date).cast("date"))
-    return df.select(*schema.fieldNames())
+    return in_range(df, start_date, end_date).select(*schema.fieldNames())
 
 
 def write_gold(df: DataFrame, path: str) -> None:

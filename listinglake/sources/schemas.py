@@ -116,6 +116,13 @@ LABELLED_TITLES = _schema(
     ("lang", StringType()),
 )
 
+RELISTING_PAIRS = _schema(
+    ("pair_id", LongType()),
+    ("listing_id_a", LongType()),
+    ("listing_id_b", LongType()),
+    ("same_home", BooleanType()),
+)
+
 VALIDATION_FLAGS = _schema(
     ("record_id", LongType()),
     ("bad_type", BooleanType()),
@@ -133,4 +140,6 @@ TABLE_SCHEMAS = {
     "result_pages": RESULT_PAGES,
     "search_targets": SEARCH_TARGETS,
     "labelled_titles": LABELLED_TITLES,
+    "relisting_listings": BRONZE,
+    "relisting_pairs": RELISTING_PAIRS,
 }

@@ -124,6 +124,38 @@ def test_read_silver_range_schema_evolution(spark):
     assert "PartitionFilters" in plan and "scrape_date" in plan
 
 
+def test_open_range_ignores_days_outside_it(spark):
+    folder = fresh_dir()
+    src = listings.silver(spark, scale_dir(SF), store=True)
+    days = sorted(r[0] for r in src.select("scrape_date").distinct().collect())[:3]
+    lake.write_silver(src.filter(F.col("scrape_date").isin(days[1:])), folder)
+    changed = src.filter(F.col("scrape_date") == days[0]).withColumn("size_numeric", F.col("size_numeric").cast("string"))
+    lake.write_silver(changed, folder)
+    assert {r.scrape_date for r in lake.read_silver(spark, folder, None, days[1]).collect()} == set(days[1:])
+    with pytest.raises(TypeError):
+        lake.read_silver(spark, folder, None, None, days[0])
+
+
+def test_backfill_empties_days_that_left_bronze(spark, tmp_path):
+    # Bronze made up for the test: the first day's rows are gone at the second run.
+    folder, data = fresh_dir(), str(tmp_path)
+    src = tables.bronze_listings(spark, scale_dir(SF))
+    days = sorted(r[0] for r in src.select("scrape_date").distinct().collect())[:2]
+    days_in = lambda df: {r[0] for r in df.select("scrape_date").distinct().collect()}
+    src.filter(F.col("scrape_date").isin(days)).write.parquet(f"{data}/bronze_listings.parquet")
+    assert days_in(lake_jobs.backfill_silver(spark, data, days[0], days[1], folder)) == set(days)
+    src.filter(F.col("scrape_date") == days[1]).write.mode("overwrite").parquet(f"{data}/bronze_listings.parquet")
+    assert days_in(lake_jobs.backfill_silver(spark, data, days[0], days[1], folder)) == {days[1]}
+    empty = lake_jobs.backfill_silver(spark, data, "1999-01-01", "1999-01-02", fresh_dir())
+    assert empty.columns == lake_jobs.BACKFILL_COLUMNS and empty.count() == 0
+
+
+def test_a_day_without_pages_returns_no_rows(spark):
+    folder = fresh_dir()
+    got = crawl_plans.ingest_day(spark, scale_dir(SF), "1999-01-01", folder)
+    assert got.columns == crawl_plans.INGEST_COLUMNS and got.count() == 0
+
+
 def test_silver_type_change_is_an_error(spark):
     folder = fresh_dir()
     silver = listings.silver(spark, scale_dir(SF)).limit(5)

@@ -9,9 +9,10 @@ import math
 from pyspark.sql import functions as F
 
 from table_checks import scale_dir
-from listinglake.operators import language_model
+from listinglake.operators import language_model, reports
 from listinglake.plans import listings, model
-from listinglake.sources import tables
+from listinglake.plans import sql_fragments as Q
+from listinglake.sources import lake, tables
 
 SF = "sf0.01"
 
@@ -49,6 +50,41 @@ def test_forest_deals_are_the_scores_below_the_threshold(spark, monkeypatch):
     assert [r["position"] for r in sorted(got, key=lambda r: (r["fair_value_score"], r["position"]))] == list(range(1, len(got) + 1))
 
 
+def test_stored_scores_give_deals_without_training(spark, tmp_path, monkeypatch):
+    scored = model.stand_in_scores(spark, scale_dir("sf0.001"))
+    exported = scored.select("url", "area", "price", "prediction", "fair_value_score")
+    lake.export_csv(exported, f"{tmp_path}/fair_value_csv")
+    monkeypatch.setattr(model, "fit_and_evaluate", None)
+    got = model.model_deals(spark, "no bronze here", 10, str(tmp_path)).collect()
+    assert got == reports.deal_finder(scored, 10).collect() and got
+    # A larger percentage gives the first rows of the same list.
+    fewer = model.model_deals(spark, "no bronze here", 30, str(tmp_path)).collect()
+    assert 0 < len(fewer) < len(got) and fewer == got[: len(fewer)]
+
+
+def test_rental_homes_are_valued_by_the_saved_model(spark, tmp_path, monkeypatch):
+    data = scale_dir("sf0.001")
+    valued = model.value_rental_homes(spark, data, str(tmp_path)).collect()
+    monkeypatch.setattr(model, "fit_and_evaluate", None)  # the second run must not train
+    again = model.value_rental_homes(spark, data, str(tmp_path)).collect()
+    assert sorted(valued) == sorted(again) and len({r.listing_id for r in valued}) == len(valued) > 0
+    known = [r for r in valued if r.estimated_value is not None]
+    assert known and all(math.isclose(r.gross_yield_percent, r.annual_rent / r.estimated_value * 100) for r in known)
+
+
+def test_backtest_counts_against_plain_sql(spark, duck):
+    got = model.backtest_price_model(spark, scale_dir(SF), trees=10, depth=8).collect()
+    sql = f"""WITH {Q.SILVER_CTE}, s AS (SELECT *, {Q.fn(Q.LISTING_ID, "url")} AS lid, {Q.fn(Q.PRICE_LENIENT, "price")} AS p
+        FROM silver WHERE listing_type = 'sale'), f AS (SELECT *, min(scrape_date) OVER (PARTITION BY lid) AS first FROM s)
+        SELECT count(DISTINCT (lid, p)) FROM f WHERE lid <> '' AND p > 200000 AND size_numeric IS NOT NULL
+        AND scrape_date >= DATE 'MONTH' AND scrape_date < DATE 'MONTH' + INTERVAL 1 MONTH AND first >= DATE 'MONTH'"""
+    assert [str(r.month) for r in got] == ["2026-04-01", "2026-05-01"]
+    assert got[0].train_rows < got[1].train_rows and all(r.r2 > 0 for r in got)
+    for r in got:
+        # The kept row of an advert and price may lack a size that another row of it has.
+        assert 0.97 <= r.test_rows / duck(SF).sql(sql.replace("'MONTH'", f"'{r.month}'")).df().iloc[0, 0] <= 1
+
+
 def test_title_tagger_holdout_accuracy(spark):
     labelled = tables.labelled_titles(spark, scale_dir(SF))
     assert language_model.holdout_accuracy(labelled, (F.col("title_id") % 5) == 0) >= 0.9

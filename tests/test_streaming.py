@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from table_checks import scale_dir
 from listinglake.operators import clean, features, valuation
 from listinglake.plans import model
-from listinglake.sources import tables
+from listinglake.sources import model_store, tables
 from listinglake.sources.schemas import GOLD_MARKET, SILVER
 from listinglake.streaming import score
 from listinglake.streaming.silver import PARTIALS_DDL, SilverSink
@@ -60,7 +60,7 @@ def test_running_score_stream_moves_to_a_retrained_model(spark):
     for batch, factor in enumerate((1, 10)):
         dearer = rows.withColumn("price", F.col("price") * factor)
         fitted = valuation.fit_price_model(dearer, 2, 3, 1)
-        assert score.save_model(fitted, priced, f"{folder}/model") == batch + 1
+        assert model_store.save_model(fitted, priced, f"{folder}/model") == batch + 1
         sink(bronze, batch)
     by_batch = spark.read.parquet(f"{folder}/scores").groupBy("batch").agg(F.avg("prediction").alias("mean"))
     means = [r["mean"] for r in by_batch.orderBy("batch").collect()]
