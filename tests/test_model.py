@@ -74,15 +74,17 @@ def test_rental_homes_are_valued_by_the_saved_model(spark, tmp_path, monkeypatch
 
 def test_backtest_counts_against_plain_sql(spark, duck):
     got = model.backtest_price_model(spark, scale_dir(SF), trees=10, depth=8).collect()
-    sql = f"""WITH {Q.SILVER_CTE}, s AS (SELECT *, {Q.fn(Q.LISTING_ID, "url")} AS lid, {Q.fn(Q.PRICE_LENIENT, "price")} AS p
-        FROM silver WHERE listing_type = 'sale'), f AS (SELECT *, min(scrape_date) OVER (PARTITION BY lid) AS first FROM s)
-        SELECT count(DISTINCT (lid, p)) FROM f WHERE lid <> '' AND p > 200000 AND size_numeric IS NOT NULL
-        AND scrape_date >= DATE 'MONTH' AND scrape_date < DATE 'MONTH' + INTERVAL 1 MONTH AND first >= DATE 'MONTH'"""
-    assert [str(r.month) for r in got] == ["2026-04-01", "2026-05-01"]
-    assert got[0].train_rows < got[1].train_rows and all(r.r2 > 0 for r in got)
+    assert [str(r.month) for r in got] == ["2026-04-01", "2026-05-01"] and all(r.r2 > 0 for r in got)
+    count = lambda sql: duck(SF).sql(sql).df().iloc[0, 0]
     for r in got:
-        # The kept row of an advert and price may lack a size that another row of it has.
-        assert 0.97 <= r.test_rows / duck(SF).sql(sql.replace("'MONTH'", f"'{r.month}'")).df().iloc[0, 0] <= 1
+        day = f"DATE '{r.month}'"
+        earlier = Q.FEATURES_CTE.replace("FROM bronze_listings", f"FROM (SELECT * FROM bronze_listings WHERE scrape_date < {day})")
+        assert r.train_rows == count(f"WITH {earlier} SELECT count(size_numeric) FROM features WHERE bedrooms + bathrooms IS NOT NULL")
+        assert r.test_rows == count(f"""WITH {Q.SILVER_CTE}, s AS (SELECT *, {Q.fn(Q.LISTING_ID, "url")} AS lid,
+            {Q.fn(Q.PRICE_LENIENT, "price")} AS p FROM silver WHERE listing_type = 'sale'),
+            f AS (SELECT *, min(scrape_date) OVER (PARTITION BY lid) AS first FROM s),
+            m AS (SELECT * FROM f WHERE lid <> '' AND p > 200000 AND first >= {day} AND date_trunc('month', scrape_date) = {day}
+            QUALIFY row_number() OVER (PARTITION BY lid, p ORDER BY scrape_date DESC, record_id) = 1) SELECT count(size_numeric) FROM m""")
 
 
 def test_title_tagger_holdout_accuracy(spark):
