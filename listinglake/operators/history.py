@@ -207,7 +207,9 @@ def relisted_adverts(
     Blocks are never expanded into pairs.  Titles that overlap enough share a
     word among the first few of each in one fixed order, and prices that are
     close enough lie in the same or neighbouring bands, so adverts meet only
-    on block, word and price band.
+    on block, word and price band.  Adverts with the same words, price and day
+    have the same partners, so they take part in the search as one: a title
+    that very many sellers use adds no pairs of its own.
     """
     known = obs.filter(
         F.col("area").isNotNull() & (F.col("area") != "")
@@ -222,20 +224,23 @@ def relisted_adverts(
     ).drop("scrape_date", "record_id")
     # An advert whose attributes changed belongs to the block of its latest look.
     adverts = latest.join(listing_lifetimes(obs), ADVERT)
-    words = F.filter(_title_words(F.col("title")), lambda w: w != "")
+    words = F.array_sort(F.filter(_title_words(F.col("title")), lambda w: w != ""))
+    adverts = checkpointed(adverts.withColumn("_words", words).drop("title"))
     # Long words first: they are rarer.  A set of n words that overlaps another
     # by a share of t has one of its first n - ceil(t * n) + 1 words in common.
-    ordered = F.array_sort(F.transform(words, lambda w: F.struct((-F.length(w)).alias("rank"), w.alias("word"))))
-    leading = (F.size(words) - F.ceil(F.size(words) * F.lit(min_title_overlap)) + 1).cast("int")
-    adverts = adverts.withColumn("_words", words).withColumn("_leading", F.slice(ordered, 1, F.greatest(leading, F.lit(1))))
+    ordered = F.array_sort(F.transform("_words", lambda w: F.struct((-F.length(w)).alias("rank"), w.alias("word"))))
+    leading = (F.size("_words") - F.ceil(F.size("_words") * F.lit(min_title_overlap)) + 1).cast("int")
+    leading_words = F.slice(ordered, 1, F.greatest(leading, F.lit(1)))["word"]
     width = math.log((1 + price_tolerance) / (1 - price_tolerance))
 
     def band(price: str) -> F.Column:
         return F.floor(F.ln(F.when(F.col(price) > 0, F.col(price))) / width)
 
-    later = adverts.withColumn("_word", F.explode("_leading.word")).withColumn("_band", band("first_price"))
+    profile = [*RELIST_KEY, "_words", "first_seen", "first_price"]
+    later = adverts.select(*profile).distinct().withColumn("_word", F.explode(leading_words)).withColumn("_band", band("first_price"))
     near = F.array(*[band("last_price") + k for k in (-1, 0, 1)])
-    earlier = adverts.withColumn("_word", F.explode("_leading.word")).withColumn("_band", F.explode(near))
+    earlier = adverts.groupBy(*RELIST_KEY, "_words", "last_seen", "last_price").agg(F.min("listing_id").alias("listing_id"))
+    earlier = earlier.withColumn("_word", F.explode(leading_words)).withColumn("_band", F.explode(near))
     keys = [*RELIST_KEY, "_word", "_band"]
     earlier = earlier.select(
         *keys, *[F.col(c).alias(f"prev_{c}") for c in ("listing_id", "last_seen", "last_price", "_words")]
@@ -244,26 +249,35 @@ def relisted_adverts(
     shared = F.size(F.array_intersect("_words", "prev__words"))
     overlap = shared / F.size(F.array_union("_words", "prev__words"))
     change = F.try_divide(F.col("first_price") - F.col("prev_last_price"), F.col("prev_last_price"))
-    linked = pairs.select(
-        "listing_type",
-        "listing_id",
+    rated = pairs.select(
+        *profile,
         F.col("prev_listing_id").alias("previous_listing_id"),
-        "area",
-        "size_numeric",
-        "bedrooms_numeric",
-        "bathrooms_numeric",
         F.col("prev_last_seen").alias("previous_last_seen"),
-        "first_seen",
         F.datediff("first_seen", "prev_last_seen").alias("gap_days"),
         F.col("prev_last_price").alias("previous_price"),
-        F.col("first_price").alias("price"),
         (change * 100).alias("price_change_pct"),
         F.coalesce(overlap, F.lit(0.0)).alias("title_overlap"),
     )
-    found = linked.filter(
+    found = rated.filter(
         (F.abs(F.col("price_change_pct")) <= price_tolerance * 100) & (F.col("title_overlap") >= min_title_overlap)
     )
-    return keep_first(found, ADVERT, [F.col("gap_days"), F.col("previous_listing_id")]).select(*linked.columns)
+    best = keep_first(found, profile, [F.col("gap_days"), F.col("previous_listing_id")])
+    return adverts.join(best, profile).select(
+        "listing_type",
+        "listing_id",
+        "previous_listing_id",
+        "area",
+        "size_numeric",
+        "bedrooms_numeric",
+        "bathrooms_numeric",
+        "previous_last_seen",
+        "first_seen",
+        "gap_days",
+        "previous_price",
+        F.col("first_price").alias("price"),
+        "price_change_pct",
+        "title_overlap",
+    )
 
 
 def relisted_homes(adverts: DataFrame, links: DataFrame) -> DataFrame:

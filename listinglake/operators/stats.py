@@ -67,7 +67,7 @@ def price_outliers(sale: DataFrame, factor: float = 5.0, min_rows: int = 5) -> D
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
     target = per_area.select(
-        "area", "_n", (F.col("_first") + F.ceil(F.col("_n") / 2) - 1).cast("int").alias("_pos")
+        "area", "_n", (F.col("_first") + F.ceil(F.col("_n") / 2) - 1).alias("_pos")
     )
     medians = ranked.join(target, ["area", "_pos"]).select(
         "area", "_n", F.col("ratio").alias("area_median")
