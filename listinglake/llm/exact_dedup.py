@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.llm.tables import maybe_in, repeated_filter, stored, without
+from listinglake.llm.tables import maybe_in, repeated_filter, stored, whole_row
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -55,10 +55,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts.
+    """``docs`` with one row of each group of equal texts, white space aside.
 
-    Rows that share an id are one document here: they stay or go together.
+    The row that stays has the most code points, then the smallest id; of rows
+    alike in both, any one.  Texts decide, not ids: different texts under one
+    id all stay, and a repeated row stays once.  Rows whose text is not repeated
+    pass straight through, and of the others only hashes are shuffled before
+    it is known which stay.  Columns may have any name.
     """
-    found = exact_duplicates(docs, id_col, text_col)
-    gone = found.where(F.col(id_col) != F.col("keep_id")).select(id_col).distinct()
-    return without(docs, gone, id_col)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    sha = F.sha2(without_white_space(text).cast("binary"), 256)
+    rows = docs.select(whole_row(docs), F.col(id_col).alias("_id"), F.char_length(text).alias("_size"), sha.alias("_sha"))
+    rows = rows.withColumn("_key", F.xxhash64("_sha"))
+    asked = maybe_in(rows, "_key", repeated_filter(rows.select("_key"), "_key"), "_maybe")
+    again = asked.where("_maybe")
+    first = F.min(F.struct((-F.col("_size")).alias("less"), F.col("_id").isNull().alias("none"), F.col("_id").alias("id"))).alias("_first")
+    groups = stored(again.groupBy("_sha").agg(first), "groups")
+    stays = (F.col("_first.less") == -F.col("_size")) & F.col("_first.id").eqNullSafe(F.col("_id"))
+    kept = again.join(groups, "_sha").where(stays).dropDuplicates(["_sha"])
+    return asked.where("NOT _maybe").select("_row.*").unionByName(kept.select("_row.*"))

@@ -145,8 +145,12 @@ def identify_languages(
     """The ``keep`` columns with ``lang_pred``, its ``score``, and all ``languages`` with their ``shares``.
 
     ``lang_pred`` has the largest share of the document's words, which is the
-    score.  A text that is NULL or has no letter is ``und`` with score 0.
+    score.  A text that is NULL or has no letter is ``und`` with score 0, and so
+    is every text if the model knows no language.
     """
+    if not model.languages:
+        none = {"lang_pred": F.lit("und"), "score": F.lit(0.0), "languages": F.array().cast("array<string>"), "shares": F.array().cast("array<double>")}
+        return docs.select(*keep, *[value.alias(name) for name, value in none.items()])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     letter = F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False))
     source = docs.select(*keep, F.col(text_col).alias("_text"), letter.alias("_letter"))

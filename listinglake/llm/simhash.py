@@ -175,7 +175,11 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, distance: int = 4
 ) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each group."""
+    """``docs`` with one document, the one with the smallest id, of each group.
+
+    Rows that share an id are one document: they stay or go together, so ids
+    should be unique.  Rows without an id stay.  Other columns may have any name.
+    """
     found = near_duplicates(docs, id_col, text_col, shingle, distance)
     gone = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     return without(docs, gone, id_col)

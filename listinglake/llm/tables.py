@@ -69,15 +69,20 @@ def maybe_in(df: DataFrame, key: str, members: DataFrame, name: str) -> DataFram
     return found.withColumn(name, hit).drop("_block", "_set")
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` in one, so that working columns beside them can have any name."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row")
+
+
 def without(df: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``df`` whose id is not in ``gone``.
+    """The rows of ``df`` whose id is not in ``gone``, with all their columns as they were.
 
     Rows that a Bloom filter clears pass straight through; only the others
     are shuffled for the exact anti-join.  Rows without an id stay.
     """
-    columns = df.columns
     gone = stored(gone.select(F.col(id_col).alias("_gone")), "gone")
     members = repeated_filter(gone.select(F.xxhash64("_gone").alias("_key")), "_key", least=1)
-    asked = maybe_in(df.withColumn("_key", F.xxhash64(id_col)), "_key", members, "_maybe")
-    checked = asked.where("_maybe").join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
-    return asked.where("NOT _maybe").select(*columns).unionByName(checked.select(*columns))
+    keyed = df.select(whole_row(df), F.col(id_col).alias("_id"), F.xxhash64(id_col).alias("_key"))
+    asked = maybe_in(keyed, "_key", members, "_maybe")
+    checked = asked.where("_maybe").join(gone, F.col("_id") == F.col("_gone"), "left_anti")
+    return asked.where("NOT _maybe").select("_row.*").unionByName(checked.select("_row.*"))

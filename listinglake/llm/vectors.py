@@ -102,15 +102,24 @@ def near_duplicate_vectors(
     occur.  Lists are split into blocks, and every pair of blocks is compared,
     so no list grows beyond a task.
 
-    NULL labels, NULL or zero vectors, and vectors with a NULL or non-finite
-    component link with nothing.  All vectors must have one length.
+    Rows with a NULL id or label, NULL or zero vectors, and vectors with a NULL
+    or non-finite component link with nothing.  Vectors of different lengths
+    don't link either; each length is searched on its own.
     """
     kind = vectors.schema[id_col].dataType.simpleString()
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    usable = F.col("label").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
+    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
     rows = stored(rows.withColumn("usable", F.coalesce(usable, F.lit(False))), "vectors")
-    distinct = stored(rows.where("usable").groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct")
+    result = rows.where("NOT usable").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for r in rows.where("usable").select(F.size("vector").alias("length")).distinct().collect():
+        result = result.unionByName(_linked(rows.where(F.col("usable") & (F.size("vector") == r["length"])), least, kind))
+    return result.withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))).withColumnRenamed("id", id_col)
+
+
+def _linked(rows: DataFrame, least: float, kind: str) -> DataFrame:
+    """``id, n_links, component_id`` of usable vectors of one length."""
+    distinct = stored(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct")
     pivots = choose_pivots(distinct)
     label_kind = rows.schema["label"].dataType.simpleString()
     vector_kind = rows.schema["vector"].dataType.simpleString()
@@ -144,6 +153,4 @@ def near_duplicate_vectors(
         "classes",
     )
     same = (F.col("label") == F.col("_label")) & (F.col("vector") == F.col("_vector"))
-    linked = rows.where("usable").join(classes, same).select("id", F.col("_links").alias("n_links"), F.col("_component").alias("component_id"))
-    alone = rows.where("NOT usable").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("id") == F.col("component_id")).withColumnRenamed("id", id_col)
+    return rows.join(classes, same).select("id", F.col("_links").alias("n_links"), F.col("_component").alias("component_id"))
