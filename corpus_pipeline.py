@@ -19,21 +19,32 @@ MIN_GOOD = 0.5  # least probability of the best grade
 MIN_LANGUAGE_SHARE = 0.5  # least share of the words in the main language
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns renamed, so that none clashes with what an operator adds."""
+    return docs.select(*[F.col(f"`{c}`").alias(f"d_{i}") for i, c in enumerate(docs.columns)])
+
+
+def restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return found.select(*[F.col(f"d_{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are unlikely to be rated good."""
     ratings = read(spark, sf_dir, "labels").withColumn("grade", F.col("quality").cast("double"))
     model = quality.fit_on_ratings(docs, ratings)
-    graded = quality.grade_documents(docs, model, model.grades[-1], docs.columns)
-    return graded.where(F.col("tail_probability") >= MIN_GOOD).select(*docs.columns)
+    named = apart(docs)
+    graded = quality.grade_documents(named, model, model.grades[-1], named.columns, text_col=f"d_{docs.columns.index('text')}")
+    return restored(graded.where(F.col("tail_probability") >= MIN_GOOD), docs)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a known main language."""
     model = language_mix.fit(docs.select("doc_id", "lang", "text"))
-    named = docs.select(*[F.col(c).alias(f"d_{c}") for c in docs.columns])
-    found = language_mix.identify_languages(named, model, named.columns, text_col="d_text")
+    named = apart(docs)
+    found = language_mix.identify_languages(named, model, named.columns, text_col=f"d_{docs.columns.index('text')}")
     kept = found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_LANGUAGE_SHARE))
-    return kept.select(*[F.col(f"d_{c}").alias(c) for c in docs.columns])
+    return restored(kept, docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
