@@ -15,7 +15,7 @@ from listinglake.llm.text import Texts, mixed, slices, worker_state
 
 BYTE_LOG = -25.0  # single bytes are used where no piece fits
 SPACE = 32
-SLICE = 1 << 20  # bytes; larger slices share more lattices, but leave the processor cache
+SLICE = 1 << 19  # bytes; larger slices share more lattices, but leave the processor cache
 
 
 @dataclass
@@ -66,14 +66,19 @@ class _Index:
         self.lengths = np.unique(ends - starts)
         self.single = np.zeros(256, bool)  # bytes that are a piece
         self.single[[pieces.texts[i][0] for i in ids if len(pieces.texts[i]) == 1]] = True
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[hashes >> np.uint64(44)] = True
+        # Where the hashes with the same first 20 bits start; there are only a few of each.
+        self.bucket = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
+        sizes = np.bincount((hashes >> np.uint64(44)).astype(np.int64), minlength=1 << 20)
+        self.maybe, self.fullest = sizes > 0, int(sizes.max(initial=0))
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are pieces, and their ids."""
-        hit = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-        place = np.minimum(np.searchsorted(self.hashes, hashes[hit]), len(self.hashes) - 1)
-        right = self.hashes[place] == hashes[hit]
+        bucket = (hashes >> np.uint64(44)).astype(np.int64)
+        hit = np.flatnonzero(self.maybe[bucket])
+        asked, place = hashes[hit], self.bucket[bucket[hit]]
+        for _ in range(self.fullest - 1):
+            place = np.minimum(place + (self.hashes[place] < asked), len(self.hashes) - 1)
+        right = self.hashes[place] == asked
         return hit[right], self.ids[place[right]]
 
 
@@ -119,15 +124,21 @@ def _segmented(data: np.ndarray, starts: np.ndarray, seeds: np.ndarray, pieces:
         total[to[a:b][new]] = top + np.log(np.add.reduceat(np.exp(value - spread), new))
     share = np.cumsum(np.exp(total[source] + log - total[to]))
     new = np.flatnonzero(np.append(True, to[1:] != to[:-1])) if len(to) else np.zeros(0, int)
-    last, before = np.zeros(len(total), np.int64), np.zeros(len(total))
-    last[to[new]], before[to[new]] = np.append(new[1:], len(to)) - 1, np.append(0.0, share)[new]
+    ends_at, starts_at, before = np.zeros(len(total), np.int32), np.zeros(len(total), np.int32), np.zeros(len(total))
+    starts_at[to[new]], ends_at[to[new]], before[to[new]] = new, np.append(new[1:], len(to)) - 1, np.append(0.0, share)[new]
     at, stop = base[unit] + size[unit], base[unit]
     live, steps = np.argsort(unit, kind="stable"), []  # equal units side by side, for the memory's sake
     while len(live):
         here = at[live]
         random = (mixed(seeds[live] + np.uint64(len(steps) + 1)) >> np.uint64(11)) / float(1 << 53)
-        edge = np.searchsorted(share, before[here] + random * (share[last[here]] - before[here]), "right")
-        edge = np.minimum(edge, last[here])
+        edge, last = starts_at[here], ends_at[here]
+        value = before[here] + random * (share[last] - before[here])
+        # A node has few edges, side by side: walking along them is faster than a search.
+        behind = np.flatnonzero((share[edge] <= value) & (edge < last))
+        while len(behind):
+            edge[behind] += 1
+            now = edge[behind]
+            behind = behind[(share[now] <= value[behind]) & (now < last[behind])]
         steps.append((live, piece[edge]))
         at[live] = source[edge]
         live = live[at[live] > stop[live]]
