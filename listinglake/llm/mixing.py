@@ -1,538 +1,332 @@
-"""Language-model scores by logistic mixing of hashed-context bit predictors.
-
-A token is coded as binary decisions: whether it follows the token before it
-as it did last time in this document, and if not, how frequent a word it is in
-the corpus (five bits) and which kind of spelling it has (two bits; kinds are
-found without labels and mostly follow languages).  Among words alike in both,
-a word's share of their tokens decides; words unknown to the corpus are spelt
-out.
-Several predictors, each with a context of its own, estimate every decision
-from how often its bit was 1 there in all training texts.  Gated weights combine
-them in the logistic domain, and a map refines the result from what such
-estimates turned out to be worth.  One context is the word before, so its counts
-grow with the corpus; they are kept by word, like the word counts.
+"""Language-model scores by online logistic mixing of hashed-context bit predictors.
+
+A token is coded as binary decisions.  First, whether it follows the token
+before it as it did last time in this text.  If not, whether the corpus has it.
+A known word is then coded by eight bits that follow from its own bytes, and by
+its share of the corpus among the words with equal bits; an unknown one is spelt
+out, each letter after the three before it.  All of this follows from a word's bytes and from what came before it, so
+the probabilities of all next tokens add up to one at most.
+
+Each predictor has a hashed context of its own (the word before, the one before
+that, the endings of both) and knows how often each bit was 1 there in all
+training texts.  Gated weights combine the predictors in the logistic domain.
+Every text starts with the same weights, and they move on with each block of it
+by the error made there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.llm.language_mix import word_slots
-from listinglake.llm.tables import stored, unit_hash
+from listinglake.llm.tables import stored
 from listinglake.llm.text import LOWER, Texts, mixed, slices, sums
 
-END = np.uint64(0x51ED270B)  # the token that ends every text
-CHUNK_BITS = 12  # documents that get their word counts together: 4,096
-CLASSES = 32  # frequency classes; 0 holds unknown words
-STYLES = 4  # kinds of spelling
-TABLE_BITS = 18  # holds every context but the word before
-PREDICTORS = 5  # the last one looks at the word before
-NODES = 36  # decisions: 0 repeats, 1 to 31 frequency classes, 33 to 35 kinds of spelling
-LEVELS = 24  # of the refining map
-PARTS = 2  # of the training texts; weights for one part are learnt on counts of the other
-COUNTED = PARTS << (TABLE_BITS + 3)  # places of the counts by context; spellings come after them
-LETTERS = 258  # bytes, after 0 for rare ones and 1 for the end of a word
+END = np.uint64(0x51ED270B27D4EB2F)  # the token that ends every text
+CHUNK_BYTES = 8 << 20  # texts that get their word counts together; a longer text is alone
+CODE_BITS = 8
+CODES = 1 << CODE_BITS
+CONTEXT_BITS = 13
+CONTEXTS = 3
+TABLE = 1 << (CONTEXT_BITS + CODE_BITS)  # places of one predictor
+SPELLING_BITS = 14  # of the hashed context of three letters
+PLACES = CONTEXTS * TABLE + (256 << SPELLING_BITS)
+BLOCK = 1 << 12  # places that travel in one row
+MIX_BLOCK = 32  # tokens between two changes of the weights
+START_WEIGHTS = np.array([-0.4, 0.5, 0.7, 0.4], np.float32)  # no context, then one for each context
+LEAN = 5  # observations that the usual odds are worth
+RATE = 0.015
 LN10 = np.log(10)
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _hashed(values: np.ndarray, bits: int) -> np.ndarray:
+    return (mixed((values.astype(np.uint64) + np.uint64(1)) * SPREAD) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+class Tokens:
+    """The tokens of some texts: their words, each text closed by an end."""
+
+    def __init__(self, texts: Texts):
+        starts, ends, at = texts.words()
+        self.texts, self.starts, self.ends = texts, starts, ends
+        self.hashes = np.insert(texts.span_hashes(starts, ends), at[1:], END)
+        self.at = at + np.arange(len(at))
+        self.text = np.repeat(np.arange(texts.count), np.diff(self.at))
+        self.place = np.arange(len(self.hashes)) - self.at[self.text]
+        data = LOWER[texts.data].astype(np.int64)
+        more = ends - starts > 1
+        first = data[starts] * 256 + data[starts + more] * more
+        self._last = np.insert(data[ends - 1] * 256 + data[ends - 1 - more] * more, at[1:], 0)
+        half = CODE_BITS // 2
+        own = (self.hashes >> np.uint64(20)).astype(np.int64) & ((1 << half) - 1)
+        self.codes = np.insert(_hashed(first, CODE_BITS - half), at[1:], 0) << half | own
+
+    def earlier(self, values: np.ndarray, empty: int) -> np.ndarray:
+        """The value of the token before, in the same text."""
+        out = np.empty_like(values)
+        out[1:] = values[:-1]
+        out[self.at[:-1]] = empty
+        return out
 
-
-def _outcomes() -> tuple[np.ndarray, np.ndarray]:
-    """For each outcome after a word, which nodes it passes, and where its bit is 1.
-
-    Outcomes are 32 frequency classes, 4 kinds of spelling, and whether a repeat failed or held.
-    """
-    passed, ones = np.zeros((2, 64, NODES), np.float32)
-    for outcome in range(CLASSES + STYLES + 2):
-        if outcome < CLASSES:
-            path = [((CLASSES + outcome) >> k + 1, outcome >> k & 1) for k in range(5)]
-        elif outcome < CLASSES + STYLES:
-            path = [(33, outcome >> 1 & 1), (34 + (outcome >> 1 & 1), outcome & 1)]
-        else:
-            path = [(0, outcome & 1)]
-        for node, bit in path:
-            passed[outcome, node], ones[outcome, node] = 1, bit
-    return passed, ones
-
-
-PASSED, ONES = _outcomes()
+    def contexts(self) -> list[np.ndarray]:
+        before = self.earlier(self.hashes, END)
+        second = self.earlier(before, END)
+        last = self.earlier(self._last, 0)
+        endings = _hashed(last << 16 | self.earlier(last, 0), CONTEXT_BITS)
+        top = np.uint64(64 - CONTEXT_BITS)
+        return [(before >> top).astype(np.int64), endings, (second >> top).astype(np.int64)]
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """Whether the token before occurred earlier in the text, and whether the same token followed."""
+        pair = mixed(self.earlier(self.hashes, END) + self.text.astype(np.uint64) * SPREAD)
+        order = np.argsort(pair, kind="stable")
+        again = np.flatnonzero(pair[order][1:] == pair[order][:-1])
+        asked, hit = np.zeros((2, len(pair)), bool)
+        asked[order[again + 1]] = True
+        hit[order[again + 1]] = self.hashes[order[again + 1]] == self.hashes[order[again]]
+        return asked, hit
+
+    def so_far(self, flags: np.ndarray) -> np.ndarray:
+        """How many earlier tokens of the same text are flagged."""
+        total = np.cumsum(flags) - flags
+        return total - total[self.at[self.text]]
+
+
+def _letters(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letters of words, each closed by a space; the hashed three before each; and the words' offsets."""
+    size = ends - starts + 1
+    at = np.append(0, np.cumsum(size))
+    place = np.arange(at[-1]) - np.repeat(at[:-1], size)
+    where = np.minimum(np.repeat(starts, size) + place, len(texts.data) - 1)
+    letter = np.where(place == np.repeat(size - 1, size), 32, LOWER[texts.data[where]]).astype(np.int64)
+    back = [np.where(place >= k, np.append(np.zeros(k, np.int64), letter)[: len(letter)], 32) for k in (1, 2, 3)]
+    return letter, _hashed(back[2] << 16 | back[1] << 8 | back[0], SPELLING_BITS), at
 
 
 @dataclass
 class Mixer:
-    tables: np.ndarray  # predictor x slot: log-odds that the next bit is 1
-    usual: np.ndarray  # node: share of ones
-    weights: np.ndarray  # node x predictor
-    refined: np.ndarray  # node x level: observed share of ones
-    masses: np.ndarray  # frequency class x kind of spelling: tokens in the corpus
-    letters: np.ndarray  # byte -> letter number, 0 for rare bytes
-    spelling: np.ndarray  # log-probability of a letter after two others, by kind
-    styles: np.ndarray  # n-gram slot x kind: log-probability
-
-
-@dataclass
-class Words:
-    """The words of some texts that the corpus has, in the order of their hashes."""
+    """What scoring needs of the corpus besides word counts; its size is fixed."""
 
-    hashes: np.ndarray
-    counts: np.ndarray  # with a 0 at the end, for unknown words
-    row: np.ndarray  # of each outcome seen after a word: the word,
-    outcome: np.ndarray  # the outcome, plus 64 in the second part of the texts,
-    times: np.ndarray  # and how often it was seen
+    odds: np.ndarray  # predictor x context and node: log-odds that the next bit is 1
+    masses: np.ndarray  # code -> tokens in the corpus
+    spelling: np.ndarray  # hashed context and letter: log-probability
+    total: int  # tokens in the corpus
+    kinds: int  # distinct ones
+    new: float  # share of tokens that are new to the corpus
 
     @classmethod
-    def of(cls, table: pa.Table) -> Words:
-        hashes = table["word"].to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
-        row = seen = np.zeros(0, np.int64)
-        if "seen" in table.column_names and len(table):
-            lists = table["seen"].combine_chunks().take(pa.array(order))
-            row, seen = np.repeat(np.arange(len(order)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-        return cls(hashes[order], np.append(table["count"].to_numpy()[order], 0), row, (seen & 127).astype(np.int16), seen >> 7)
-
-    def rows(self, tokens: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(tokens), np.int64)
-        place = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == tokens, place, len(self.hashes))
-
-    def odds(self, usual: np.ndarray, without: int = -1) -> np.ndarray:
-        """Word x node: log-odds that the bit is 1 after the word, leaving out one part of the texts."""
-        out = np.empty((len(self.counts), NODES), np.float32)
-        for a in range(0, len(out), 4096):
-            b = min(a + 4096, len(out))
-            found = slice(*np.searchsorted(self.row, (a, b)))
-            times = self.times[found] * (self.outcome[found] >> 6 != without)
-            seen = np.bincount((self.row[found] - a) * 64 + (self.outcome[found] & 63), times, (b - a) * 64).reshape(-1, 64)
-            seen = seen.astype(np.float32)
-            out[a:b] = _log_odds(seen @ ONES, seen @ PASSED, usual.astype(np.float32))
-        return out
-
-
-def _log_odds(ones: np.ndarray, told: np.ndarray, usual: np.ndarray) -> np.ndarray:
-    p = np.clip((ones + 3 * usual) / (told + 3), 1e-4, 1 - 1e-4)
-    return np.log(p / (1 - p))
-
-
-def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of each text and its end, and the offsets of the texts."""
-    starts, ends, at = texts.words()
-    return np.insert(texts.span_hashes(starts, ends), at[1:], END), at + np.arange(len(at))
-
-
-def find_styles(sample: pa.Array, rounds: int = 15, tries: int = 6) -> np.ndarray:
-    """Kinds of spelling among sample texts: a mixture of n-gram distributions.
-
-    Fitted by expectation-maximisation from several starts, of which the
-    likeliest result is taken.  Gives the log-probability of each n-gram slot,
-    from which ``fit_styles`` goes on over all texts.
-    """
-    found = [(word_slots(t)[0], t.offsets) for t in slices(sample)]
-    texts = [s[a:b] for s, at in found for a, b in zip(at[:-1], at[1:]) if b > a]
-    coarse = np.array([np.bincount(t >> 4, minlength=4096) for t in texts] or np.zeros((0, 4096)), np.float32)
-    random, best = np.random.default_rng(0), (-np.inf, np.zeros((len(texts), STYLES)))
-    for _ in range(tries if len(texts) >= STYLES else 0):
-        logs = np.log(coarse[random.choice(len(texts), STYLES, replace=False)] + 1.0)
-        logs -= np.log(np.exp(logs).sum(1, keepdims=True))
-        for _ in range(rounds):
-            fit = coarse @ logs.T
-            top = fit.max(1, keepdims=True)
-            part = np.exp(fit - top)
-            likely = float((top[:, 0] + np.log(part.sum(1))).sum())
-            part /= part.sum(1, keepdims=True)
-            logs = np.log(part.T @ coarse + 0.1)
-            logs -= np.log(np.exp(logs).sum(1, keepdims=True))
-        if likely > best[0]:
-            best = likely, part
-    counts = np.full((1 << 16, STYLES), 0.2)
-    for text, style in zip(texts, best[1].argmax(1)):
-        counts[:, style] += np.bincount(text, minlength=1 << 16)
-    return np.log(counts / counts.sum(0)).astype(np.float32)
-
-
-def _style_batches(styles: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each n-gram slot occurs in texts of each kind of spelling."""
-    counts = np.zeros(styles.size, np.int64)
+    def of(cls, counts: np.ndarray, masses: np.ndarray, kinds: int, once: int) -> Mixer:
+        followed = counts[: CONTEXTS * TABLE].reshape(CONTEXTS, -1, CODES)
+        usual = _node_odds(followed[0].sum(0, keepdims=True) + 0.01, 0.0)
+        odds = np.stack([_node_odds(f, usual) for f in followed])
+        spelt = counts[CONTEXTS * TABLE :].reshape(-1, 256)
+        letters = (spelt.sum(0) + 0.1) / (spelt.sum() + 25.6)
+        spelling = np.log((spelt + 2 * letters) / (spelt.sum(1, keepdims=True) + 2)).astype(np.float32)
+        total = int(masses.sum())
+        return cls(np.concatenate([usual.ravel(), odds.ravel()]), masses, spelling, total, kinds, (once + 1) / (total + 2))
+
+
+def _node_odds(counts: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
+    """Context x node: log-odds of a 1, from how often each code occurred; few counts lean on the ``usual`` odds."""
+    out = np.zeros((len(counts), CODES), np.float32)
+    likely = np.broadcast_to(1 / (1 + np.exp(-np.asarray(usual, np.float64))), (1, CODES))
+    for depth in range(CODE_BITS):
+        nodes = slice(1 << depth, 2 << depth)
+        zeros, ones = np.moveaxis(counts.reshape(len(counts), 1 << depth, 2, -1).sum(-1), 2, 0)
+        p = (ones + LEAN * likely[:, nodes]) / (zeros + ones + LEAN)
+        out[:, nodes] = np.log(np.clip(p, 1e-5, 1 - 1e-5) / np.clip(1 - p, 1e-5, 1 - 1e-5))
+    return out
+
+
+def code_log_probabilities(tokens: Tokens, mixer: Mixer, which: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of the codes of some tokens, given in order."""
+    depth = np.arange(CODE_BITS)
+    # Blocks of all texts in turn: first blocks, second blocks and so on.
+    block = tokens.place[which] // MIX_BLOCK
+    order = np.argsort(block, kind="stable")
+    which, text = which[order], tokens.text[which[order]]
+    code = tokens.codes[which][:, None]
+    node, sign = (1 << depth) + (code >> (CODE_BITS - depth)), (code >> (CODE_BITS - 1 - depth) & 1).astype(np.float32)
+    said = np.empty((len(which), CODE_BITS, CONTEXTS + 1), np.float32)
+    said[..., 0] = mixer.odds[node]
+    for k, context in enumerate(tokens.contexts()):
+        said[..., k + 1] = mixer.odds[CODES + k * TABLE + context[which][:, None] * CODES + node]
+    weights = np.tile(START_WEIGHTS, (tokens.texts.count, CODE_BITS, 1))
+    out = np.empty(len(which))
+    edges = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1)) if len(which) else []
+    for a, b in zip(edges[:-1], edges[1:]):
+        odds = np.clip(np.einsum("tdk,tdk->td", said[a:b], weights[text[a:b]]), -12, 12)
+        p = 1 / (1 + np.exp(-odds))
+        out[a:b] = np.log(np.where(sign[a:b] == 1, p, 1 - p)).sum(1)
+        first = np.flatnonzero(np.diff(text[a:b], prepend=-1))
+        weights[text[a:b][first]] += RATE * np.add.reduceat((sign[a:b] - p)[..., None] * said[a:b], first, axis=0)
+    back = np.empty(len(which))
+    back[order] = out
+    return back
+
+
+def log_probabilities(tokens: Tokens, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """Natural logarithm of the probability of each token, after those before it in its text."""
+    asked, hit = tokens.repeats()
+    # Repeats come in runs: the last guess tells which of two running shares holds.
+    guesses, hits = tokens.so_far(asked), tokens.so_far(hit)
+    running = tokens.earlier(hit.astype(np.int8), 0) == 1
+    good, all_good = tokens.so_far(running & hit), tokens.so_far(running & asked)
+    p = np.where(running, (good + 1.0) / (all_good + 2.0), (hits - good + 0.1) / (guesses - all_good + 4.0))
+    out = np.where(asked, np.log(np.where(hit, p, 1 - p)), 0.0)
+    new = (counts == 0) & ~hit
+    share = (tokens.so_far(new) + 4 * mixer.new) / (tokens.so_far(~hit) + 4)
+    known = np.flatnonzero(~hit & (counts > 0))
+    out[known] += np.log1p(-share[known]) + np.log(counts[known] / mixer.masses[tokens.codes[known]])
+    out[known] += code_log_probabilities(tokens, mixer, known)
+    fresh = np.flatnonzero(new)
+    if len(fresh):
+        word = fresh - tokens.text[fresh]  # every earlier text has an end among the tokens
+        is_end = tokens.hashes[fresh] == END
+        out[fresh] += np.log(share[fresh])
+        fresh, word = fresh[~is_end], word[~is_end]
+        letter, context, at = _letters(tokens.texts, tokens.starts[word], tokens.ends[word])
+        out[fresh] += sums(mixer.spelling[context, letter], at)
+    return out
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the texts of a partition by chunks of bounded size, the same in every pass."""
+    chunk, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        for texts in slices(batch.column("text")):
-            slots = word_slots(texts)[0].astype(np.int64)
-            style = sums(styles[slots], texts.offsets).argmax(1)
-            counts += np.bincount(slots * STYLES + np.repeat(style, np.diff(texts.offsets)), minlength=styles.size)
-    place = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(counts[place])], names=["place", "count"])
-
-
-def _summed(counts: DataFrame, size: int) -> np.ndarray:
-    """The sum at each of ``size`` places."""
-    found = counts.groupBy("place").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(found["place"].to_numpy(), found["count"].to_numpy(), size)
-
-
-def fit_styles(texts: DataFrame, styles: np.ndarray, rounds: int = 2) -> np.ndarray:
-    """Fit the kinds of spelling to all ``texts``, starting from ``styles``."""
-    for _ in range(rounds):
-        counted = texts.select("text").mapInArrow(partial(_style_batches, styles), "place bigint, count bigint")
-        counts = _summed(counted, styles.size).reshape(styles.shape) + 0.2
-        styles = np.log(counts / counts.sum(0)).astype(np.float32)
-    return styles
-
-
-def styles_of(texts: Texts, styles: np.ndarray) -> np.ndarray:
-    """The kind of spelling of each token; ends have kind 0."""
-    slots, starts, at = word_slots(texts)
-    if len(starts) < 2:
-        return np.zeros(texts.count, np.int64)
-    words = np.add.reduceat(styles[slots[starts[0] :]], starts[:-1] - starts[0], axis=0).argmax(1)
-    return np.insert(words, at[1:], 0)
-
-
-def _decisions(tokens: np.ndarray, at: np.ndarray, words: Words, style: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Per decision: which tokens make it, its node, its bit and the contexts of the predictors."""
-    row = words.rows(tokens)
-    counts = words.counts[row]
-    kind = np.where(counts > 0, 1 + np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), CLASSES - 2), 0)
-    first = np.zeros(len(tokens), bool)
-    first[at[:-1]] = True
-
-    def earlier(values: np.ndarray, empty: int = 0) -> np.ndarray:
-        out = np.append(values[:1] * 0 + np.array(empty, values.dtype), values[:-1])
-        out[first] = empty
-        return out
+        numbers = []
+        for length in pc.binary_length(batch.column("text")).to_pylist():
+            if size and size + length > CHUNK_BYTES:
+                chunk, size = chunk + 1, 0
+            size += length + 8
+            numbers.append(chunk)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], names=[*batch.schema.names, "chunk"])
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct tokens of each chunk with their training counts; at the end what followed each context."""
+    seen = np.zeros(PLACES, np.uint32)
+    current, found = None, []
+    names = ["chunk", "word", "count", "code", "block", "data"]
 
-    text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    before, k1 = earlier(tokens), earlier(kind, CLASSES)
-    k2 = earlier(k1, CLASSES)
-    place = np.arange(len(tokens)) - at[text]
-    unknown = np.cumsum(kind == 0) - (kind == 0)
-    unknown = unknown - unknown[at[text]]
-    rate = np.minimum(15 * unknown // np.maximum(place, 1), 7) + 8 * (place > 30)
-    # What followed the same token when it last occurred in this text.
-    pair = mixed(before + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    order = np.argsort(pair, kind="stable")
-    again = np.append(False, pair[order][1:] == pair[order][:-1])
-    guess = np.full(len(tokens), -1)
-    guess[order[again]] = order[np.flatnonzero(again) - 1]
-    hit = (guess >= 0) & (tokens == tokens[guess])
-    so_far = np.zeros((len(tokens) + 1, STYLES), np.int32)
-    np.cumsum((style[:, None] == np.arange(STYLES)) & (tokens != END)[:, None], axis=0, out=so_far[1:])
-    main = (so_far[:-1] - so_far[at[text]]).argmax(1)
-    main[first] = STYLES
-    g1 = earlier(style, STYLES)
-    state = np.where(guess < 0, 0, 1 + hit)
-    s1 = earlier(state, 3)
-    s2 = earlier(s1, 3)
-    recent = s1 * 4 + s2
-    word_before = earlier(row, words.rows(np.array([END]))[0])  # a text follows the end of another
-    contexts = [np.zeros_like(kind), k1 * 8 + main, k1 * 64 + k2, rate * 64 + recent, word_before]
-    asked = np.flatnonzero(guess >= 0)
-    guessed = [c[asked] for c in contexts]
-    guessed[0] = kind[guess[asked]]
-    yield asked, np.zeros(len(asked), np.int64), hit[asked].astype(np.int64), guessed
-    rest = np.flatnonzero(~hit)
-    contexts = [c[rest] for c in contexts]
-    node = np.ones(len(rest), np.int64)
-    for shift in range(4, -1, -1):
-        bit = (kind[rest] >> shift) & 1
-        yield rest, node, bit, contexts
-        node = 2 * node + bit
-    words = rest[tokens[rest] != END]
-    sure = np.minimum(place, 15)
-    contexts = [kind, main * 16 + sure, (main * 8 + g1) * 8 + earlier(g1, STYLES), kind * 8 + main, word_before]
-    contexts = [c[words] for c in contexts]
-    node = np.full(len(words), 33)
-    for shift in (1, 0):
-        bit = (style[words] >> shift) & 1
-        yield words, node, bit, contexts
-        node = 34 + bit
-
-
-def _slots(node: np.ndarray, contexts: list[np.ndarray]) -> list[np.ndarray]:
-    """The place of each context but the word before; no two share one."""
-    return [c * 64 + node for c in contexts[:-1]]
-
-
-def _inputs(tables: np.ndarray, after: np.ndarray, node: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
-    """What each predictor says, as log-odds."""
-    return np.column_stack([*(t[slot] for t, slot in zip(tables, _slots(node, contexts))), after[contexts[-1], node]])
-
-
-def _level(odds: np.ndarray) -> np.ndarray:
-    return np.clip((odds * 2 + LEVELS / 2).astype(np.int64), 0, LEVELS - 1)
-
-
-def _probability(mixer: Mixer, after: np.ndarray, node: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
-    """That the bit is 1."""
-    odds = (mixer.weights[node] * _inputs(mixer.tables, after, node, contexts)).sum(1)
-    p = 1 / (1 + np.exp(-np.clip(odds, -12, 12)))
-    return np.clip((p + mixer.refined[node, _level(odds)]) / 2, 1e-5, 1 - 1e-5)
-
-
-def _letters(texts: Texts, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The letters of some words, each closed by an end mark (1), with the two before each; and the words' offsets."""
-    size = ends - starts + 1
-    at = np.append(0, np.cumsum(size))
-    place = np.arange(at[-1]) - np.repeat(at[:-1], size)
-    where = np.minimum(np.repeat(starts, size) + place, len(texts.data) - 1)
-    letter = np.where(place == np.repeat(size - 1, size), 1, letters[LOWER[texts.data[where]]])
-    back = [np.where(place >= k, np.append(np.ones(k, np.int64), letter)[: len(letter)], 1) for k in (1, 2)]
-    return letter, back, at
-
-
-def _spelt(texts: Texts, starts: np.ndarray, ends: np.ndarray, style: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """Log-probability of the spelling of some words."""
-    if not len(starts):
-        return np.zeros(0)
-    letter, back, at = _letters(texts, starts, ends, mixer.letters)
-    style = np.repeat(style, np.diff(at))
-    return sums(mixer.spelling[style, back[1], back[0], letter] - np.log(256) * (letter == 0), at)
-
-
-def _log_probabilities(texts: Texts, tokens: np.ndarray, at: np.ndarray, words: Words, after: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """Natural logarithm of the probability of each text."""
-    each, style = np.zeros(len(tokens)), styles_of(texts, mixer.styles)
-    coded, counts = np.ones(len(tokens), bool), words.counts[words.rows(tokens)]
-    for which, node, bit, contexts in _decisions(tokens, at, words, style):
-        p = _probability(mixer, after, node, contexts)
-        each[which] += np.log(np.where(bit == 1, p, 1 - p))
-        if len(node) and node[0] == 0:
-            coded[which[bit == 1]] = False  # guessed right: nothing more to say
-    kind = 1 + np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), CLASSES - 2)
-    known = coded & (counts > 0)
-    each[known] += np.log(counts[known] / np.maximum(mixer.masses[kind[known], style[known]], counts[known]))
-    starts, ends, _ = texts.words()
-    word = np.cumsum(tokens != END) - 1
-    new = np.flatnonzero(coded & (counts == 0) & (tokens != END))
-    each[new] += _spelt(texts, starts[word[new]], ends[word[new]], style[new], mixer)
-    return sums(each, at)
-
-
-def _context_counts(styles: np.ndarray, texts: pa.Table, told: pa.Table) -> pa.Table:
-    """What happened in each context of a chunk's training texts, and how their words are spelt.
-
-    Rows with a ``word`` count an outcome after it, the others a place.
-    """
-    words = Words.of(told)
-    contexts_seen = np.zeros((PREDICTORS - 1, COUNTED // (PREDICTORS - 1)), np.int64)
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    spelt: list[tuple[np.ndarray, np.ndarray]] = []
-    parts = texts["part"].to_numpy()
-    for part in slices(texts["text"].combine_chunks()):
-        tokens, at = tokens_of(part)
-        style = styles_of(part, styles)
-        of = np.repeat(parts[part.first : part.first + part.count], np.diff(at)).astype(np.int64)
-        after = []
-        for which, node, bit, contexts in _decisions(tokens, at, words, style):
-            if not len(node):
-                continue
-            for i, slot in enumerate(_slots(node, contexts)):
-                seen = np.bincount(slot * 4 + of[which] * 2 + bit)
-                contexts_seen[i, : len(seen)] += seen
-            # The last decision about a token tells the earlier ones.
-            if node[0] == 0 or node[0] >= 34 or 16 <= node[0] < 32:
-                first = CLASSES + STYLES if node[0] == 0 else CLASSES - 68 if node[0] >= 34 else -CLASSES
-                after.append(contexts[-1] * 128 + of[which] * 64 + first + 2 * node + bit)
-        found.append(np.unique(np.concatenate(after), return_counts=True))
-        starts, ends, _ = part.words()
-        _, first = np.unique(part.span_hashes(starts, ends), return_index=True)
-        letter, back, edges = _letters(part, starts[first], ends[first], np.arange(2, LETTERS))
-        kind = np.repeat(style[tokens != END][first], np.diff(edges))
-        spelt.append(np.unique(((kind * LETTERS + back[1]) * LETTERS + back[0]) * LETTERS + letter, return_counts=True))
-
-    def merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, which = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
-        return keys, np.bincount(which, np.concatenate([c[1] for c in counts])).astype(np.int64)
-
-    contexts_seen = contexts_seen.ravel()
-    (after, times), (letters, spellings), places = merged(found), merged(spelt), np.flatnonzero(contexts_seen)
-    word = pa.array(words.hashes[after >> 7].view(np.int64))
-    place = np.concatenate([after & 127, places, COUNTED + letters])
-    count = np.concatenate([times, contexts_seen[places], spellings])
-    return pa.table([pa.concat_arrays([word, pa.nulls(len(place) - len(word), pa.int64())]), place, count], names=["word", "place", "count"])
-
-
-def _spelling(places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Letter numbers of bytes, and the log-probability of a letter after two others, by kind of spelling."""
-    seen = np.bincount(places % LETTERS, counts, LETTERS)[2:]
-    common = np.flatnonzero(seen > max(20, seen.sum() // 1_000_000))
-    letters = np.zeros(256, np.int64)
-    letters[common] = np.arange(2, 2 + len(common))
-    size, number = len(common) + 2, np.concatenate([[0, 1], letters])
-    place = places // LETTERS**3
-    for k in (2, 1, 0):
-        place = place * size + number[places // LETTERS**k % LETTERS]
-    triples = np.bincount(place, counts, STYLES * size**3).reshape(STYLES, size, size, size)
-    pairs = triples.sum(1)
-    singles = (pairs.sum(1) + 0.5) / (pairs.sum((1, 2)) + 0.5 * size)[:, None]
-    pairs = (pairs + 5 * singles[:, None]) / (pairs.sum(2, keepdims=True) + 5)
-    return letters, np.log((triples + 2 * pairs[:, None]) / (triples.sum(3, keepdims=True) + 2)).astype(np.float32)
-
-
-def _tables(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds by predictor and slot, and the share of ones by node, from counts of both bits."""
-    ones, told = counts[..., 1], counts.sum(-1)
-    by_node = [c[0].reshape(-1, 64).sum(0) for c in (ones, told)]
-    usual = (by_node[0] + 0.5) / (by_node[1] + 1)
-    return _log_odds(ones, told, np.tile(usual, ones.shape[1] // 64)).astype(np.float32), usual[:NODES]
-
-
-def _best_weights(x: np.ndarray, bit: np.ndarray, steps: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of a logistic regression by Newton steps, and the curvature there."""
-    start = weights = np.full(PREDICTORS, 1 / PREDICTORS)
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights.astype(x.dtype), -12, 12)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x
-        weights = weights + np.linalg.solve(curve + np.eye(PREDICTORS), (bit - p) @ x + start - weights)
-    return weights, curve
-
-
-def _weight_sums(tables: list[tuple[np.ndarray, np.ndarray]], styles: np.ndarray, texts: pa.Table, told: pa.Table) -> pa.Table:
-    """By node: curvatures, weights times curvature, and ones and decisions by level, summed over a chunk's training texts."""
-    words, size = Words.of(told), PREDICTORS**2
-    total = np.zeros((NODES, size + PREDICTORS + 2 * LEVELS))
-    for part, (table, usual) in enumerate(tables):
-        after = words.odds(usual, without=part)
-        for some in slices(texts.filter(pc.equal(texts["part"], part))["text"].combine_chunks()):
-            tokens, at = tokens_of(some)
-            for _, node, bit, contexts in _decisions(tokens, at, words, styles_of(some, styles)):
-                x = _inputs(table, after, node, contexts)
-                order = np.argsort(node.astype(np.int8), kind="stable")
-                x, bit, edges = x[order], bit[order].astype(np.float32), np.append(0, np.cumsum(np.bincount(node, minlength=NODES)))
-                for n in np.flatnonzero(np.diff(edges)):
-                    own, y = x[edges[n] : edges[n + 1]], bit[edges[n] : edges[n + 1]]
-                    weights, curve = _best_weights(own, y)
-                    level = _level(own @ weights)
-                    ones, seen = np.bincount(level, y, LEVELS), np.bincount(level, minlength=LEVELS)
-                    total[n] += np.concatenate([curve.ravel(), curve @ weights, ones, seen])
-    return pa.table({"place": np.arange(total.size), "count": total.ravel()})
-
-
-def _combined(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and refining map from the sums of all chunks."""
-    curve, pull, ones, told = np.split(total, np.cumsum([PREDICTORS**2, PREDICTORS, LEVELS]), axis=1)
-    curve = curve.reshape(NODES, PREDICTORS, PREDICTORS) + np.eye(PREDICTORS)
-    weights = np.linalg.solve(curve, (pull + 1 / PREDICTORS)[..., None])[..., 0]
-    expected = 1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS / 2 + 0.5) / 2))
-    return weights, (ones + 20 * expected) / (told + 20)
-
-
-def _count_batches(styles: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct tokens of each chunk, with how often they occur in its training texts."""
-
-    def merged(chunk: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def merged() -> pa.RecordBatch:
         words, first, which = np.unique(np.concatenate([f[0] for f in found]), return_index=True, return_inverse=True)
         counts = np.bincount(which, np.concatenate([f[1] for f in found])).astype(np.int64)
-        style = np.concatenate([f[2] for f in found])[first]
-        columns = [pa.array(np.full(len(words), chunk)), pa.array(words.view(np.int64)), pa.array(counts), pa.array(style.astype(np.int32))]
-        return pa.RecordBatch.from_arrays(columns, names=["chunk", "word", "count", "style"])
+        codes = np.concatenate([f[2] for f in found])[first].astype(np.int32)
+        n = len(words)
+        columns = [pa.array(np.full(n, current)), pa.array(words.view(np.int64)), pa.array(counts), pa.array(codes)]
+        return pa.RecordBatch.from_arrays([*columns, pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
 
-    current, found = None, []
     for batch in batches:
         chunks = batch.column("chunk").to_numpy()
         training = batch.column("training").to_numpy(zero_copy_only=False).astype(np.int64)
         edges = np.flatnonzero(np.append(True, chunks[1:] != chunks[:-1])) if len(chunks) else []
         for a, b in zip(edges, [*edges[1:], len(chunks)]):
             if found and chunks[a] != current:
-                yield merged(current, found)
+                yield merged()
                 found = []
             current = chunks[a]
             for texts in slices(batch.column("text").slice(a, b - a)):
-                tokens, at = tokens_of(texts)
-                used = np.repeat(training[a + texts.first : a + texts.first + texts.count], np.diff(at))
-                words, first, which = np.unique(tokens, return_index=True, return_inverse=True)
-                found.append((words, np.bincount(which, used), styles_of(texts, styles)[first]))
+                tokens = Tokens(texts)
+                used = training[a + texts.first + tokens.text]
+                words, first, which = np.unique(tokens.hashes, return_index=True, return_inverse=True)
+                counts = np.bincount(which, used)
+                found.append((words, counts, tokens.codes[first]))
+                learnt = np.flatnonzero(used)
+                for k, context in enumerate(tokens.contexts()):
+                    place = k * TABLE + context[learnt] * CODES + tokens.codes[learnt]
+                    np.add.at(seen, place, np.uint32(1))
+                spelt = first[(counts > 0) & (words != END)]
+                spelt -= tokens.text[spelt]
+                letter, context, _ = _letters(texts, tokens.starts[spelt], tokens.ends[spelt])
+                np.add.at(seen, CONTEXTS * TABLE + context * 256 + letter, np.uint32(1))
     if found:
-        yield merged(current, found)
+        yield merged()
+    blocks = seen.reshape(-1, BLOCK)
+    filled = np.flatnonzero(blocks.any(1))
+    for some in np.array_split(filled, len(filled) // 256 + 1):
+        data = pa.array([pa.compress(blocks[i].tobytes(), "lz4_raw", asbytes=True) for i in some], pa.binary())
+        empty = [pa.nulls(len(some), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int32())]
+        yield pa.RecordBatch.from_arrays([*empty, pa.array(some.astype(np.int32)), data], names=names)
+
+
+def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the blocks of a partition as they arrive."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, data in zip(batch.column("block").to_pylist(), batch.column("data")):
+            counts = np.frombuffer(pa.decompress(data.as_buffer(), 4 * BLOCK, "lz4_raw"), np.uint32)
+            total[block] = total.get(block, np.zeros(BLOCK, np.int64)) + counts
+    columns = [pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())]
+    yield pa.RecordBatch.from_arrays(columns, names=["block", "data"])
 
 
-def _scores(mixer: Mixer, total: int, kinds: int, texts: pa.Table, counts: pa.Table) -> pa.Table:
-    words = Words.of(counts)
-    after = words.odds(mixer.usual)
+def _scores(mixer: Mixer, texts: pa.Table, told: pa.Table) -> pa.Table:
+    words = told["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    words, counts = np.append(words[order], END), np.append(told["count"].to_numpy()[order], 0)
     rows = []
     for part in slices(texts["text"].combine_chunks()):
-        tokens, at = tokens_of(part)
-        c = words.counts[words.rows(tokens)]
-        base = sums(np.log10((c + 0.1) / (total + 0.1 * (kinds + 1))), at)
-        score = _log_probabilities(part, tokens, at, words, after, mixer) / LN10
-        rows.append(np.column_stack([np.diff(at), sums((c > 0).astype(float), at), np.diff(part.offsets), base, score]))
-    rows = np.concatenate(rows)
+        tokens = Tokens(part)
+        place = np.searchsorted(words[:-1], tokens.hashes)
+        c = np.where(words[place] == tokens.hashes, counts[place], 0)
+        base = sums(np.log10((c + 0.1) / (mixer.total + 0.1 * (mixer.kinds + 1))), tokens.at)
+        score = sums(log_probabilities(tokens, c, mixer), tokens.at) / LN10
+        rows.append(np.column_stack([np.diff(tokens.at), sums(c > 0, tokens.at), np.diff(part.offsets), base, score]))
+    rows = np.concatenate(rows) if rows else np.zeros((0, 5))
     whole = [pa.array(rows[:, k].astype(np.int64)) for k in range(3)]
     return pa.table([texts["id"], *whole, pa.array(rows[:, 3]), pa.array(rows[:, 4])], names=["id", "n_tokens", "n_known", "n_bytes", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, training: Column, most: int = 600, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10-probability of every whole text under a model of the ``training`` rows.
 
-    The model is fitted on all training texts.  Word counts and what follows
-    each word are never gathered in one place: texts are handled in chunks, and
-    each chunk gets the counts of its own words.  Only the mixer, whose size is
-    fixed, is sent to every task.  About ``most`` training texts give the kinds
-    of spelling to start from.  ``docs`` must be read from stored files, so that
-    every pass sees the same rows in the same chunks.
+    The model is fitted on all training texts.  Word counts are never gathered
+    in one place: texts are handled in chunks of bounded size, and each chunk
+    gets the counts of its own words.  Only the mixer, whose size is fixed, is
+    sent to every task.  ``docs`` must be read from stored files, so that both
+    passes see the same rows in the same chunks.
 
     Returns the id, ``n_tokens``, ``n_known`` (tokens that the corpus has),
     ``train_tokens``, ``base_score`` (the corpus's smoothed word frequencies
     alone), ``score`` and ``bits_per_byte``.  NULL text counts as empty: its
-    only token is the end, and its bits per byte are NULL.
+    only token is the end, and its bits per byte are NULL.  Repeated rows count
+    as often as they occur, and each gets its own result.  Other columns are
+    ignored; an empty table gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    chunk = F.call_function("shiftright", F.monotonically_increasing_id(), F.lit(CHUNK_BITS))
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), chunk.alias("chunk"), training.alias("training"))
-    share = most / max(docs.count(), 1)
-    sample = rows.where(F.col("training") & (unit_hash("id") < share)).select("text").toArrow()["text"].combine_chunks()
-    styles = fit_styles(rows.where("training"), find_styles(sample))
-    counted = rows.select("chunk", "training", "text").mapInArrow(
-        partial(_count_batches, styles), "chunk bigint, word bigint, count bigint, style int"
-    )
-    asked = stored(counted, "words")
-    # A word's neighbours may tip its kind of spelling; the smallest one found stands for all.
-    counts = asked.groupBy("word").agg(F.sum("count").alias("count"), F.min("style").alias("style")).where("count > 0")
-    counts = stored(counts, "counts")
-    frequency = F.least(F.floor(F.log2("count") + 1e-12), F.lit(CLASSES - 2)) + 1
-    classes = counts.groupBy(frequency.cast("int").alias("class"), "style").agg(F.sum("count").alias("mass"), F.count(F.lit(1)).alias("kinds")).collect()
-    masses = np.ones((CLASSES, STYLES))
-    for r in classes:
-        masses[r["class"], r["style"]] = r["mass"]
-    total, kinds = sum(r["mass"] for r in classes), sum(r["kinds"] for r in classes)
-    part = F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int").alias("part")  # copies of a text share one
-    learning = rows.where("training").select("chunk", "text", part).groupBy("chunk")
-
-    def context_counts(texts: pa.Table, words: pa.Table) -> pa.Table:
-        return _context_counts(styles, texts, words)
-
-    told = asked.where("count > 0").select("chunk", "word").join(counts, "word").select("chunk", "word", "count")
-    contexts = stored(learning.cogroup(told.groupBy("chunk")).applyInArrow(context_counts, "word bigint, place bigint, count bigint"), "contexts")
-    found = contexts.where("word IS NULL").groupBy("place").agg(F.sum("count").alias("count")).toArrow()
-    place, count = found["place"].to_numpy(), found["count"].to_numpy()
-    letters, spelling = _spelling(place[place >= COUNTED] - COUNTED, count[place >= COUNTED])
-    by_part = np.bincount(place[place < COUNTED], count[place < COUNTED], COUNTED).reshape(PREDICTORS - 1, -1, PARTS, 2).transpose(2, 0, 1, 3)
-    after = contexts.where("word IS NOT NULL").groupBy("word", "place").agg(F.sum("count").alias("times"))
-    after = after.groupBy("word").agg(F.collect_list(F.col("times") * 128 + F.col("place")).alias("seen"))
-    counts = stored(counts.select("word", "count").join(after, "word"), "followed")
-    others = [_tables(by_part.sum(0) - p) for p in by_part]
-
-    def weight_sums(texts: pa.Table, words: pa.Table) -> pa.Table:
-        return _weight_sums(others, styles, texts, words)
-
-    told = asked.where("count > 0").select("chunk", "word").join(counts, "word").select("chunk", "word", "count", "seen")
-    learnt = learning.cogroup(told.groupBy("chunk")).applyInArrow(weight_sums, "place bigint, count double")
-    weights, refined = _combined(_summed(learnt, NODES * (PREDICTORS**2 + PREDICTORS + 2 * LEVELS)).reshape(NODES, -1))
-    mixer = Mixer(*_tables(by_part.sum(0)), weights, refined, masses, letters, spelling, styles)
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    rows = rows.mapInArrow(_chunks, f"id {kind}, text string, training boolean, chunk bigint")
+    counted = stored(rows.mapInArrow(_count_batches, "chunk bigint, word bigint, count bigint, code int, block int, data binary"), "words")
+    asked = counted.where("word IS NOT NULL")
+    counts = stored(asked.groupBy("word").agg(F.sum("count").alias("count"), F.min("code").alias("code")).where("count > 0"), "counts")
+    by_code = counts.groupBy("code").agg(F.sum("count").alias("mass"), F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("count") == 1).alias("once")).collect()
+    masses = np.zeros(CODES)
+    for r in by_code:
+        masses[r["code"]] = r["mass"]
+    blocks = counted.where("block IS NOT NULL").select("block", "data").repartition("block").mapInArrow(_block_sums, "block int, data binary").toArrow()
+    seen = np.zeros((PLACES // BLOCK, BLOCK))
+    for block, data in zip(blocks["block"].to_pylist(), blocks["data"]):
+        seen[block] = np.frombuffer(data.as_buffer(), np.int64)
+    mixer = Mixer.of(seen.ravel(), masses, sum(r["kinds"] for r in by_code), sum(r["once"] for r in by_code))
 
     def scores(texts: pa.Table, words: pa.Table) -> pa.Table:
-        return _scores(mixer, total, kinds, texts, words)
+        return _scores(mixer, texts, words)
 
-    told = asked.select("chunk", "word").join(counts, "word").select("chunk", "word", "count", "seen")
+    told = asked.select("chunk", "word").join(counts.select("word", "count"), "word")
     scored = rows.select("chunk", "id", "text").groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
         scores, f"id {kind}, n_tokens bigint, n_known bigint, n_bytes bigint, base_score double, score double"
     )
     bits = F.try_divide(-F.col("score") * float(np.log2(10)), F.col("n_bytes"))
     return scored.select(
-        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(mixer.total).cast("long").alias("train_tokens"), "base_score", "score",
         bits.alias("bits_per_byte"),
     )

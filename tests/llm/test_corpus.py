@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -245,6 +246,41 @@ def test_language_model_learns_from_every_text(spark):
 
     rows = [(i, text(i // 6000)) for i in (*range(1, 1000), *range(5000, 5020), *range(6000, 6020))]
     table = stored(spark.createDataFrame(rows, "doc_id bigint, text string"), "pairs")
-    got = {r.doc_id: r.score / r.n_tokens for r in mixing.score_texts(table, table.doc_id < 5000, most=10).collect()}
+    got = {r.doc_id: r.score / r.n_tokens for r in mixing.score_texts(table, table.doc_id < 5000).collect()}
     usual, opposite = (np.mean([got[i] for i in range(first, first + 20)]) for first in (5000, 6000))
     assert usual > opposite + 0.2
+
+
+def test_next_token_probabilities_add_up_to_one_at_most(spark):
+    # After the same beginning, every known word and the end are tried as the next token.
+    rows = [(i, sentence(i, 40)) for i in range(200)]
+    start = "market lantern stone market"
+    tries = [(1000 + i, f"{start} {w}") for i, w in enumerate(WORDS)] + [(1900, f"{start} zzq"), (2000, start)]
+    table = stored(spark.createDataFrame(rows + tries, "doc_id bigint, text string"), "next")
+    got = {r.doc_id: 10**r.score for r in mixing.score_texts(table, table.doc_id < 1000).collect()}
+    # Texts that go on with a word also hold the probability of their end, so each is a separate outcome.
+    assert sum(got[i] for i, _ in tries) <= 1
+    tokens = mixing.Tokens(next(mixing.slices(pa.array([t for _, t in tries[:-1]]))))
+    counts = np.full(len(tokens.hashes), 1)
+    masses = np.bincount(tokens.codes[tokens.at[1:] - 2][:-1], minlength=mixing.CODES) + 0.0
+    end = tokens.codes[-1]
+    masses[end] += 1
+    masses[masses == 0] = 1
+    usual = np.random.default_rng(0).normal(size=mixing.CODES + mixing.CONTEXTS * mixing.TABLE).astype(np.float32)
+    model = mixing.Mixer(usual, masses, np.full((1 << mixing.SPELLING_BITS, 256), -np.log(256), np.float32), 100, 16, 0.1)
+    counts[tokens.at[-1] - 2] = 0  # the word that the corpus lacks
+    each = np.exp(mixing.log_probabilities(tokens, counts, model))
+    following = each[tokens.at[1:] - 2]
+    ended = mixing.Tokens(next(mixing.slices(pa.array([start]))))
+    total = following.sum() + np.exp(mixing.log_probabilities(ended, np.ones(5, int), model))[-1]
+    assert 0 < total <= 1 + 1e-6
+
+
+def test_scores_of_odd_texts(spark, docs):
+    table = stored(docs, "odd")
+    got = mixing.score_texts(table, table.doc_id != 3).collect()
+    assert len(got) == docs.count() and all(np.isfinite(r.score) and r.score < 0 for r in got)
+    repeated = [r for r in got if r.doc_id == 7]
+    assert len(repeated) == 2 and repeated[0] == repeated[1]
+    empty = stored(docs.limit(0), "empty")
+    assert mixing.score_texts(empty, empty.doc_id > 0).collect() == []
