@@ -43,6 +43,7 @@ MIX_BLOCK = 32  # tokens between two changes of the weights
 START_WEIGHTS = np.array([-0.4, 0.5, 0.7, 0.4], np.float32)  # no context, then one for each context
 LEAN = 5  # observations that the usual odds are worth
 RATE = 0.015
+SLICE_BYTES = 1 << 19  # scored at once: every bit of every token has its own numbers
 LN10 = np.log(10)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,17 +58,20 @@ class Tokens:
     def __init__(self, texts: Texts):
         starts, ends, at = texts.words()
         self.texts, self.starts, self.ends = texts, starts, ends
-        self.hashes = np.insert(texts.span_hashes(starts, ends), at[1:], END)
+        whole = np.insert(texts.span_hashes(starts, ends), at[1:], END)
         self.at = at + np.arange(len(at))
         self.text = np.repeat(np.arange(texts.count), np.diff(self.at))
-        self.place = np.arange(len(self.hashes)) - self.at[self.text]
+        self.place = np.arange(len(whole)) - self.at[self.text]
         data = LOWER[texts.data].astype(np.int64)
         more = ends - starts > 1
         first = data[starts] * 256 + data[starts + more] * more
         self._last = np.insert(data[ends - 1] * 256 + data[ends - 1 - more] * more, at[1:], 0)
         half = CODE_BITS // 2
-        own = (self.hashes >> np.uint64(20)).astype(np.int64) & ((1 << half) - 1)
+        own = (whole >> np.uint64(20)).astype(np.int64) & ((1 << half) - 1)
         self.codes = np.insert(_hashed(first, CODE_BITS - half), at[1:], 0) << half | own
+        # A token's hash starts with its code.
+        self.hashes = self.codes.astype(np.uint64) << np.uint64(64 - CODE_BITS) | whole >> np.uint64(CODE_BITS)
+        self.is_end = whole == END
 
     def earlier(self, values: np.ndarray, empty: int) -> np.ndarray:
         """The value of the token before, in the same text."""
@@ -81,8 +85,7 @@ class Tokens:
         second = self.earlier(before, END)
         last = self.earlier(self._last, 0)
         endings = _hashed(last << 16 | self.earlier(last, 0), CONTEXT_BITS)
-        top = np.uint64(64 - CONTEXT_BITS)
-        return [(before >> top).astype(np.int64), endings, (second >> top).astype(np.int64)]
+        return [_hashed(before, CONTEXT_BITS), endings, _hashed(second, CONTEXT_BITS)]
 
     def repeats(self) -> tuple[np.ndarray, np.ndarray]:
         """Whether the token before occurred earlier in the text, and whether the same token followed."""
@@ -190,7 +193,7 @@ def log_probabilities(tokens: Tokens, counts: np.ndarray, mixer: Mixer) -> np.nd
     fresh = np.flatnonzero(new)
     if len(fresh):
         word = fresh - tokens.text[fresh]  # every earlier text has an end among the tokens
-        is_end = tokens.hashes[fresh] == END
+        is_end = tokens.is_end[fresh]
         out[fresh] += np.log(share[fresh])
         fresh, word = fresh[~is_end], word[~is_end]
         letter, context, at = _letters(tokens.texts, tokens.starts[word], tokens.ends[word])
@@ -215,17 +218,16 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The distinct tokens of each chunk with their training counts; at the end what followed each context."""
     seen = np.zeros(PLACES, np.uint32)
     current, found = None, []
-    names = ["chunk", "word", "count", "code", "block", "data"]
+    names = ["chunk", "word", "count", "block", "data"]
 
     def merged() -> pa.RecordBatch:
-        words, first, which = np.unique(np.concatenate([f[0] for f in found]), return_index=True, return_inverse=True)
+        words, which = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
         counts = np.bincount(which, np.concatenate([f[1] for f in found])).astype(np.int64)
-        codes = np.concatenate([f[2] for f in found])[first].astype(np.int32)
         n = len(words)
-        columns = [pa.array(np.full(n, current)), pa.array(words.view(np.int64)), pa.array(counts), pa.array(codes)]
+        columns = [pa.array(np.full(n, current)), pa.array(words.view(np.int64)), pa.array(counts)]
         return pa.RecordBatch.from_arrays([*columns, pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
 
-    for batch in batches:
+    for batch in _chunks(batches):
         chunks = batch.column("chunk").to_numpy()
         training = batch.column("training").to_numpy(zero_copy_only=False).astype(np.int64)
         edges = np.flatnonzero(np.append(True, chunks[1:] != chunks[:-1])) if len(chunks) else []
@@ -239,12 +241,12 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 used = training[a + texts.first + tokens.text]
                 words, first, which = np.unique(tokens.hashes, return_index=True, return_inverse=True)
                 counts = np.bincount(which, used)
-                found.append((words, counts, tokens.codes[first]))
+                found.append((words, counts))
                 learnt = np.flatnonzero(used)
                 for k, context in enumerate(tokens.contexts()):
                     place = k * TABLE + context[learnt] * CODES + tokens.codes[learnt]
                     np.add.at(seen, place, np.uint32(1))
-                spelt = first[(counts > 0) & (words != END)]
+                spelt = first[(counts > 0) & ~tokens.is_end[first]]
                 spelt -= tokens.text[spelt]
                 letter, context, _ = _letters(texts, tokens.starts[spelt], tokens.ends[spelt])
                 np.add.at(seen, CONTEXTS * TABLE + context * 256 + letter, np.uint32(1))
@@ -254,7 +256,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     filled = np.flatnonzero(blocks.any(1))
     for some in np.array_split(filled, len(filled) // 256 + 1):
         data = pa.array([pa.compress(blocks[i].tobytes(), "lz4_raw", asbytes=True) for i in some], pa.binary())
-        empty = [pa.nulls(len(some), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int32())]
+        empty = [pa.nulls(len(some), t) for t in (pa.int64(), pa.int64(), pa.int64())]
         yield pa.RecordBatch.from_arrays([*empty, pa.array(some.astype(np.int32)), data], names=names)
 
 
@@ -274,7 +276,7 @@ def _scores(mixer: Mixer, texts: pa.Table, told: pa.Table) -> pa.Table:
     order = np.argsort(words)
     words, counts = np.append(words[order], END), np.append(told["count"].to_numpy()[order], 0)
     rows = []
-    for part in slices(texts["text"].combine_chunks()):
+    for part in slices(texts["text"].combine_chunks(), SLICE_BYTES):
         tokens = Tokens(part)
         place = np.searchsorted(words[:-1], tokens.hashes)
         c = np.where(words[place] == tokens.hashes, counts[place], 0)
@@ -304,11 +306,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    rows = rows.mapInArrow(_chunks, f"id {kind}, text string, training boolean, chunk bigint")
-    counted = stored(rows.mapInArrow(_count_batches, "chunk bigint, word bigint, count bigint, code int, block int, data binary"), "words")
-    asked = counted.where("word IS NOT NULL")
-    counts = stored(asked.groupBy("word").agg(F.sum("count").alias("count"), F.min("code").alias("code")).where("count > 0"), "counts")
-    by_code = counts.groupBy("code").agg(F.sum("count").alias("mass"), F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("count") == 1).alias("once")).collect()
+    counted = stored(rows.mapInArrow(_count_batches, "chunk bigint, word bigint, count bigint, block int, data binary"), "words")
+    # One shuffle by word serves the sums and the way back to the chunks.
+    asked = counted.where("word IS NOT NULL").select("chunk", "word", "count").repartition("word")
+    counts = asked.groupBy("word").agg(F.sum("count").alias("total")).where("total > 0")
+    code = F.shiftrightunsigned("word", 64 - CODE_BITS)
+    sizes = [F.sum("total").alias("mass"), F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("total") == 1).alias("once")]
+    by_code = counts.groupBy(code.alias("code")).agg(*sizes).collect()
     masses = np.zeros(CODES)
     for r in by_code:
         masses[r["code"]] = r["mass"]
@@ -321,8 +325,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def scores(texts: pa.Table, words: pa.Table) -> pa.Table:
         return _scores(mixer, texts, words)
 
-    told = asked.select("chunk", "word").join(counts.select("word", "count"), "word")
-    scored = rows.select("chunk", "id", "text").groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
+    told = asked.join(counts, "word").select("chunk", "word", F.col("total").alias("count"))
+    texts = rows.mapInArrow(_chunks, f"id {kind}, text string, training boolean, chunk bigint").select("chunk", "id", "text")
+    scored = texts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
         scores, f"id {kind}, n_tokens bigint, n_known bigint, n_bytes bigint, base_score double, score double"
     )
     bits = F.try_divide(-F.col("score") * float(np.log2(10)), F.col("n_bytes"))

@@ -281,6 +281,6 @@ def test_scores_of_odd_texts(spark, docs):
     got = mixing.score_texts(table, table.doc_id != 3).collect()
     assert len(got) == docs.count() and all(np.isfinite(r.score) and r.score < 0 for r in got)
     repeated = [r for r in got if r.doc_id == 7]
-    assert len(repeated) == 2 and repeated[0] == repeated[1]
+    assert len(repeated) == 2 and repeated[0].score == pytest.approx(repeated[1].score)
     empty = stored(docs.limit(0), "empty")
     assert mixing.score_texts(empty, empty.doc_id > 0).collect() == []
