@@ -180,6 +180,36 @@ def merge_current(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return merged.withColumn("first_seen", F.col("_earliest")).select(*CURRENT_COLUMNS)
 
 
+STATE_COLUMNS = ["price_lenient", "size_numeric", "bedrooms_numeric", "bathrooms_numeric"]
+PERIOD_COLUMNS = [*ADVERT, "valid_from", "valid_to", "days_seen", *STATE_COLUMNS]
+
+
+def merge_history(stored: DataFrame | None, obs: DataFrame) -> DataFrame:
+    """Merge observations into adverts' periods without a change of price, size or rooms.
+
+    A period keeps the days and ids of its ``records``, so a late day can split
+    it.  An advert's record of a day is the one with the smallest record_id.
+    The merge depends neither on the order of days nor on repeated ones.
+    """
+    columns = [*ADVERT, "scrape_date", "record_id", *STATE_COLUMNS]
+    rows = obs.select(*columns)
+    if stored is not None:
+        rows = stored.select(*ADVERT, *STATE_COLUMNS, F.inline("records")).select(*columns).unionByName(rows)
+    daily = keep_first(rows, [*ADVERT, "scrape_date"], [F.col("record_id")])
+    in_time = Window.partitionBy(*ADVERT).orderBy("scrape_date")
+    state = F.struct(*STATE_COLUMNS)
+    changed = daily.withColumn("_new", (~state.eqNullSafe(F.lag(state).over(in_time))).cast("int"))
+    numbered = changed.withColumn("_period", F.sum("_new").over(in_time))
+    periods = numbered.groupBy(*ADVERT, "_period").agg(
+        F.min("scrape_date").alias("valid_from"),
+        F.count(F.lit(1)).alias("days_seen"),
+        *[F.min(c).alias(c) for c in STATE_COLUMNS],  # all equal
+        F.array_sort(F.collect_list(F.struct("scrape_date", "record_id"))).alias("records"),
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy(*ADVERT).orderBy("valid_from"))
+    return periods.withColumn("valid_to", F.date_sub(next_start, 1)).select(*PERIOD_COLUMNS, "records")
+
+
 RELIST_KEY = ["listing_type", "area", "size_numeric", "bedrooms_numeric", "bathrooms_numeric"]
 RELIST_PRICE_TOLERANCE = 0.15
 RELIST_MIN_TITLE_OVERLAP = 0.5

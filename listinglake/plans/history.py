@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,8 +98,8 @@ CURRENT_LISTINGS_SQL = (
 )
 
 
-def upsert_current_listings(spark: SparkSession, table_dir: str, incoming: DataFrame) -> DataFrame:
-    """Merge observations into the stored current-state table and return it.
+def _next_version(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Write what ``merge`` makes of a stored table's last version (None at first) and return it.
 
     Each merge writes a version next to the earlier ones, so a failed merge
     leaves the last good version readable.  The merge does not depend on
@@ -108,12 +109,48 @@ def upsert_current_listings(spark: SparkSession, table_dir: str, incoming: DataF
     version = 0 if stored is None else stored.count()
     state = spark.read.parquet(f"{table_dir}/version={version - 1:06d}") if version else None
     path = f"{table_dir}/version={version:06d}"
-    history.merge_current(state, history.as_current_rows(incoming)).write.mode("overwrite").parquet(path)
+    merge(state).write.mode("overwrite").parquet(path)
     # A version counts once it is complete.
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table_dir}/_versions")
     return spark.read.parquet(path)
 
 
+def upsert_current_listings(spark: SparkSession, table_dir: str, incoming: DataFrame) -> DataFrame:
+    """Merge observations into the stored current-state table and return it."""
+    return _next_version(spark, table_dir, lambda state: history.merge_current(state, history.as_current_rows(incoming)))
+
+
+LISTING_HISTORY_SQL = (
+    "WITH " + Q.SILVER_CTE + ", o AS (SELECT listing_type, " + Q.fn(Q.LISTING_ID, "url") + " AS listing_id, record_id, scrape_date, "
+    + Q.fn(Q.PRICE_LENIENT, "price") + " AS price_lenient, size_numeric, bedrooms_numeric, bathrooms_numeric FROM silver), "
+    "d AS (SELECT * FROM o WHERE listing_id <> '' QUALIFY row_number() OVER (PARTITION BY listing_type, listing_id, scrape_date "
+    "ORDER BY record_id) = 1), "
+    "c AS (SELECT *, row_number() OVER w = 1 OR price_lenient IS DISTINCT FROM lag(price_lenient) OVER w "
+    "OR size_numeric IS DISTINCT FROM lag(size_numeric) OVER w OR bedrooms_numeric IS DISTINCT FROM lag(bedrooms_numeric) OVER w "
+    "OR bathrooms_numeric IS DISTINCT FROM lag(bathrooms_numeric) OVER w AS changed FROM d "
+    "WINDOW w AS (PARTITION BY listing_type, listing_id ORDER BY scrape_date)), "
+    "n AS (SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY listing_type, listing_id ORDER BY scrape_date) AS period FROM c) "
+    "SELECT listing_type, listing_id, min(scrape_date) AS valid_from, CAST(lead(min(scrape_date)) OVER (PARTITION BY listing_type, "
+    "listing_id ORDER BY period) - 1 AS DATE) AS valid_to, count(*) AS days_seen, min(price_lenient) AS price_lenient, "
+    "min(size_numeric) AS size_numeric, min(bedrooms_numeric) AS bedrooms_numeric, min(bathrooms_numeric) AS bathrooms_numeric "
+    "FROM n GROUP BY listing_type, listing_id, period"
+)
+
+
+def merge_listing_history(spark: SparkSession, table_dir: str, incoming: DataFrame) -> DataFrame:
+    """Merge observations into the stored history table and return it."""
+    return _next_version(spark, table_dir, lambda stored: history.merge_history(stored, incoming))
+
+
+def listing_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Each advert's periods without a change, so that its price and details on any past day can be looked up.
+
+    Run again on the same folder, it adds what is new; late days may split periods.
+    """
+    table_dir = table_dir or new_dir(spark, "listing_history")
+    return merge_listing_history(spark, table_dir, _observations(spark, data_dir)).select(*history.PERIOD_COLUMNS)
+
+
 def current_listings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Current-state table of adverts, brought up to date in one merge.
 

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import os
 
-TABLES = ["bronze_listings", "result_pages", "search_targets", "labelled_titles"]
+TABLES = ["bronze_listings", "result_pages", "search_targets", "labelled_titles", "seller_adverts"]
 
 
 def data_root() -> str:
