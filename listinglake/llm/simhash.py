@@ -142,7 +142,8 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
         place = F.when(F.bit_count(part) <= 1, bit).otherwise(place)
     same = (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
     near = (F.col("a.bits") < F.col("b.bits")) & (F.bit_count(differ) <= distance) & (place == F.col("a.bit"))
-    return a.join(b, same & near).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
+    # Each fingerprint has become 64 rows, so the size of its file says nothing about what a broadcast would hold.
+    return a.join(b.hint("merge"), same & near).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
 
 
 def near_duplicates(
@@ -164,12 +165,12 @@ def near_duplicates(
     prints = stored(source.mapInArrow(partial(_fingerprint_batches, shingle), f"id {kind}, bits bigint"), "fingerprints")
     nodes = stored(prints.groupBy("bits").agg(F.min("id").alias("first")), "nodes")
     found = components(close_pairs(nodes, distance))
-    joined = nodes.join(found, nodes.bits == found.node)
+    joined = nodes.join(found.hint("merge"), nodes.bits == found.node)
     smallest = joined.groupBy("component").agg(F.min("first").alias("smallest"))
-    linked = joined.join(smallest, "component").select(F.col("bits").alias("_bits"), "smallest")
-    groups = nodes.join(linked, nodes.bits == linked["_bits"], "left")
+    linked = joined.join(smallest.hint("merge"), "component").select(F.col("bits").alias("_bits"), "smallest")
+    groups = nodes.join(linked.hint("merge"), nodes.bits == linked["_bits"], "left")
     groups = stored(groups.select("bits", F.coalesce("smallest", "first").alias("component_id")), "groups")
-    return prints.join(groups, "bits").select(F.col("id").alias(id_col), "bits", "component_id")
+    return prints.join(groups.hint("merge"), "bits").select(F.col("id").alias(id_col), "bits", "component_id")
 
 
 def drop_near_duplicates(

@@ -74,6 +74,14 @@ def test_close_pairs_against_all_pairs(spark):
     assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
 
 
+def test_growing_tables_are_not_broadcast(spark, docs, capsys):
+    """Sixty-four rows of each fingerprint don't fit where its small file does."""
+    prints = stored(spark.createDataFrame([(b,) for b in range(9)], "bits bigint"), "bits")
+    simhash.close_pairs(prints).explain()
+    simhash.near_duplicates(docs).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_components_of_a_long_path(spark):
     order = np.random.default_rng(5).permutation(40).tolist()
     links = [*zip(order, order[1:]), (100, 101), (50, 50)]
