@@ -84,5 +84,5 @@ def without(df: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
     members = repeated_filter(gone.select(F.xxhash64("_gone").alias("_key")), "_key", least=1)
     keyed = df.select(whole_row(df), F.col(id_col).alias("_id"), F.xxhash64(id_col).alias("_key"))
     asked = maybe_in(keyed, "_key", members, "_maybe")
-    checked = asked.where("_maybe").join(gone, F.col("_id") == F.col("_gone"), "left_anti")
+    checked = asked.where("_maybe").join(gone.hint("merge"), F.col("_id") == F.col("_gone"), "left_anti")
     return asked.where("NOT _maybe").select("_row.*").unionByName(checked.select("_row.*"))

@@ -12,7 +12,7 @@ import xxhash
 
 from listinglake.llm import exact_dedup, language_mix, lattice, mixing, packing, quality, simhash, toxicity, vectors, wrappers
 from listinglake.llm.components import components
-from listinglake.llm.tables import stored
+from listinglake.llm.tables import stored, without
 
 WORDS = "the of and harbour window stone river quiet market lantern bridge cloud paper orange sentence".split()
 
@@ -82,6 +82,12 @@ def test_growing_tables_are_not_broadcast(spark, docs, capsys):
     assert "BroadcastHashJoin" not in capsys.readouterr().out
 
 
+def test_dropped_documents_are_not_broadcast(spark, docs, capsys):
+    without(docs, docs.select("doc_id").where("doc_id > 2"), "doc_id").explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_components_of_a_long_path(spark):
     order = np.random.default_rng(5).permutation(40).tolist()
     links = [*zip(order, order[1:]), (100, 101), (50, 50)]
