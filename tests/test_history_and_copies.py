@@ -39,3 +39,11 @@ def test_near_copies_of_titles(spark):
     got = copies.near_duplicate_titles(spark.createDataFrame(rows, "advert_id bigint, seller_id bigint, title string"))
     assert sorted(map(tuple, got.collect())) == [(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 2, 1), (9, 2, 1), (10, 1, 1), (11, 1, 1)]
     assert copies.near_duplicate_titles(spark.createDataFrame([], "advert_id bigint, seller_id bigint, title string")).count() == 0
+
+
+def test_titles_are_not_broadcast(spark, capsys):
+    titles = [(n, n, f"Made-up flat number {n} near the river") for n in range(9)]
+    texts = spark.createDataFrame(titles, "advert_id bigint, seller_id bigint, title string")
+    copies.near_duplicate_titles(texts).explain()
+    copies.linked_texts(texts.selectExpr("advert_id AS text_id", "split(title, ' ') AS words")).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
