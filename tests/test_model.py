@@ -119,3 +119,11 @@ def test_cross_validation_picks_and_refits_the_best(spark):
     assert best[0]["cv_rmse"] == min(r["cv_rmse"] for r in grid)
     assert best[0]["test_r2"] > 0
     assert all(r["test_rmse"] is None for r in grid if not r["is_best"])
+
+
+def test_cross_validation_grows_one_forest_per_fold(spark, monkeypatch):
+    fit, grown = model.val.fit_price_model, []
+    monkeypatch.setattr(model.val, "fit_price_model", lambda train, *size: grown.append(size) or fit(train, *size))
+    grid = model.cross_validate_price_model(spark, scale_dir("sf0.001"), (2, 3), (2, 4), folds=2).collect()
+    best = next(r for r in grid if r.is_best)
+    assert len(grid) == 4 and grown == [(3, 4), (3, 4), (best.num_trees, best.max_depth)]
