@@ -72,6 +72,13 @@ def test_rental_homes_are_valued_by_the_saved_model(spark, tmp_path, monkeypatch
     assert known and all(math.isclose(r.gross_yield_percent, r.annual_rent / r.estimated_value * 100) for r in known)
 
 
+def test_valuing_rental_homes_cleans_the_listings_once(spark, tmp_path, monkeypatch):
+    cleaned, silver = [], model.silver
+    monkeypatch.setattr(model, "silver", lambda *args, **options: cleaned.append(args) or silver(*args, **options))
+    model.value_rental_homes(spark, scale_dir("sf0.001"), str(tmp_path))
+    assert len(cleaned) == 1
+
+
 def test_backtest_counts_against_plain_sql(spark, duck):
     got = model.backtest_price_model(spark, scale_dir(SF), trees=10, depth=8).collect()
     assert [str(r.month) for r in got] == ["2026-04-01", "2026-05-01"] and all(r.r2 > 0 for r in got)
