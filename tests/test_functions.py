@@ -113,3 +113,13 @@ def test_utc_date_ignores_session_zone(session):
         assert str(df.select(LF.utc_date("ts")).first()[0]) == "2026-03-01"
     finally:
         session.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_each_raw_field_is_searched_once(spark):
+    """Parsing is most of the work of cleaning, so no field may be searched twice."""
+    raw = spark.createDataFrame([("120 m²", "3", "1,500,000", "new-area-west-street-5")], "size string, rooms string, price string, slug string")
+    fields = [LF.parse_size("size"), LF.parse_rooms("rooms"), LF.parse_price_lenient("price"), LF.location_detail_of("slug")]
+    parsed = raw.select(*[field.alias(f"f{i}") for i, field in enumerate(fields)])
+    assert [*parsed.first()] == [120, 3, 1_500_000.0, "street-5"]
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_") == 3 and "RLIKE" not in plan.upper()
