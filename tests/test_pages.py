@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from table_checks import scale_dir
 from listinglake.operators import crawl
 from listinglake.plans import crawl as crawl_plans
+from listinglake.sources import pages as html_pages
 from listinglake.sources.pages import page_facts
 from listinglake.sources.schemas import RESULT_PAGES, SEARCH_TARGETS
 
@@ -175,3 +176,15 @@ def test_text_pieces_are_stripped_one_by_one():
     item = '<li><i class="size-icon"></i><span>150 <!-- x --> m² </u> net</span></li>'
     facts = page_facts(f'<article class="listing-card"><ul>{item}</ul></article>', BASE)
     assert facts["card_rows"][0]["size"] == "150m²net"
+
+
+def test_plain_tags_are_read_in_one_step(monkeypatch):
+    """Both ways of reading a tag give the same facts; the slower one is left for unusual tags."""
+    plain = '<article class="listing-card"><a href="/en/listing/1-x/"><h2 title="Flat">Flat</h2></a><data value="5">5</data></article>'
+    unusual = plain.replace('"', "'").replace("article", "ARTICLE")
+    slow = []
+    read = html_pages.HTMLParser.parse_starttag
+    monkeypatch.setattr(html_pages.HTMLParser, "parse_starttag", lambda self, i: slow.append(i) or read(self, i))
+    facts = html_pages.page_facts(plain, "https://listings.example")
+    assert facts["cards"] == 1 and facts["card_rows"][0]["title"] == "Flat" and not slow
+    assert html_pages.page_facts(unusual, "https://listings.example") == facts and len(slow) == 4
